@@ -24,7 +24,7 @@ _TYPES = {
 }
 
 
-def _struct(columns: str) -> T.StructType:
+def struct_of(columns: str) -> T.StructType:
     """Build an all-nullable schema from "name type, name type, ..." text."""
     fields = []
     for part in columns.split(","):
@@ -34,13 +34,13 @@ def _struct(columns: str) -> T.StructType:
 
 
 # Records of the shopper-event topic as a broker hands them over.
-BROKER_RECORD = _struct(
+BROKER_RECORD = struct_of(
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestamp_type int"
 )
 
 # The JSON payload of one shopper event.
-EVENT_PAYLOAD = _struct(
+EVENT_PAYLOAD = struct_of(
     "user_id string, session_id string, product_id string, product_name string, "
     "category string, price double, quantity int, event_type string, timestamp timestamp"
 )
@@ -59,47 +59,47 @@ DEDUP_KEY = ["user_id", "session_id", "event_type", "event_timestamp"]
 # The rest of the payload, in the order that picks the surviving duplicate.
 SURVIVOR_ORDER = ["product_id", "product_name", "category", "price", "quantity"]
 
-BRONZE = _struct(
+BRONZE = struct_of(
     "raw_event string, offset bigint, partition int, kafka_timestamp timestamp, "
     "ingestion_timestamp timestamp, pipeline_layer string, ingestion_date date"
 )
 
-PARSED_EVENTS = _struct(
+PARSED_EVENTS = struct_of(
     "partition int, offset bigint, kafka_timestamp timestamp, raw_event string, "
     "user_id string, session_id string, product_id string, product_name string, "
     "category string, price double, quantity int, event_type string, "
     "event_timestamp timestamp"
 )
 
-SILVER = _struct(
+SILVER = struct_of(
     "user_id string, session_id string, product_id string, product_name string, "
     "category string, price double, quantity int, event_type string, "
     "event_timestamp timestamp, pipeline_layer string, processed_at timestamp"
 )
 
-ABANDONED_CARTS = _struct(
+ABANDONED_CARTS = struct_of(
     "session_id string, user_id string, cart_value double, item_count bigint, "
     "first_add_time timestamp, last_event_time timestamp, minutes_inactive double, "
     "recovery_sent boolean, abandoned_at timestamp"
 )
 
-HOURLY_STATS = _struct(
+HOURLY_STATS = struct_of(
     "hour int, total_sessions bigint, abandoned_sessions bigint, converted_sessions bigint, "
     "abandonment_rate double, revenue_lost double"
 )
 
 # The warehouse copy of the hourly table keeps the hour as a 64-bit integer.
-HOURLY_STATS_WAREHOUSE = _struct(
+HOURLY_STATS_WAREHOUSE = struct_of(
     "hour bigint, total_sessions bigint, abandoned_sessions bigint, converted_sessions bigint, "
     "abandonment_rate double, revenue_lost double"
 )
 
-RECOVERY_LEDGER = _struct(
+RECOVERY_LEDGER = struct_of(
     "session_id string, user_id string, cart_value double, tier string, channel string, "
     "message string, sent_at timestamp, run_id string"
 )
 
-ENGAGEMENT = _struct(
+ENGAGEMENT = struct_of(
     "callback_id string, session_id string, user_id string, channel string, kind string, "
     "ts timestamp, user_agent string, link_url string"
 )
