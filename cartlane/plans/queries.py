@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlane.functions.payload import encode_payload
-from cartlane.operators import clean, recovery, reports, sessions, visits
+from cartlane.operators import clean, propensity, recovery, reports, sessions, visits
 from cartlane.operators.ingest import raw_sample as sample_records
 from cartlane.plans import jobs
 from cartlane.sources.tables import Target, overwrite, read_input
@@ -244,3 +244,12 @@ def channel_escalation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recovery_engagement_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recovery.engagement_rates(ledger_history(spark, tables_dir), engagement(spark, tables_dir))
+
+
+def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each open cart's modelled chance of converting."""
+    events = silver(spark, tables_dir)
+    return propensity.conversion_propensity(
+        events, sessions.abandoned_carts(events), ledger_history(spark, tables_dir),
+        engagement(spark, tables_dir),
+    )

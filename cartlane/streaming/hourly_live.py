@@ -71,11 +71,13 @@ COUNTERS = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-_ZERO = F.lit(0).cast("decimal(38,6)")
+
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(38,6)")
 
 
 def _amount(row: Column) -> Column:
-    return F.coalesce(line_amount(row["price"], row["quantity"]), _ZERO)
+    return F.coalesce(line_amount(row["price"], row["quantity"]), _zero())
 
 
 def _contribution(prefix: str, exists: Column, hour: Column) -> dict[str, Column]:
@@ -85,7 +87,7 @@ def _contribution(prefix: str, exists: Column, hour: Column) -> dict[str, Column
         "total": F.when(exists, 1).otherwise(0),
         "abandoned": F.when(abandoned, 1).otherwise(0),
         "converted": F.when(exists & hour.isNotNull() & done, 1).otherwise(0),
-        "lost": F.when(abandoned, value).otherwise(_ZERO),
+        "lost": F.when(abandoned, value).otherwise(_zero()),
     }
 
 
@@ -148,7 +150,7 @@ class LiveHourly:
         ).agg(
             F.bool_or(F.col("_new") & (F.col("event_type") == ADD)).alias("d_add"),
             F.bool_or(F.col("_new") & (F.col("event_type") == COMPLETE)).alias("d_done"),
-            F.coalesce(F.sum("_change"), _ZERO).cast("decimal(38,6)").alias("d_value"),
+            F.coalesce(F.sum("_change"), _zero()).cast("decimal(38,6)").alias("d_value"),
         ).persist()
         try:
             touched = delta.select("session_id", "hour")
@@ -160,7 +162,7 @@ class LiveHourly:
             old_state = p.join(t, hit, "left_semi").groupBy("session_id", "hour").agg(
                 F.bool_or("has_add").alias("o_add"),
                 F.bool_or("has_complete").alias("o_done"),
-                F.coalesce(F.sum("value_change"), _ZERO).alias("o_value"),
+                F.coalesce(F.sum("value_change"), _zero()).alias("o_value"),
             ).withColumn("o_exists", F.lit(True))
 
             d, s = delta.alias("d"), old_state.alias("s")
@@ -171,7 +173,7 @@ class LiveHourly:
                 F.coalesce("s.o_exists", F.lit(False)).alias("o_exists"),
                 F.coalesce("s.o_add", F.lit(False)).alias("o_add"),
                 F.coalesce("s.o_done", F.lit(False)).alias("o_done"),
-                F.coalesce("s.o_value", _ZERO).alias("o_value"),
+                F.coalesce("s.o_value", _zero()).alias("o_value"),
             ).withColumns({
                 "n_add": F.col("o_add") | F.col("d_add"),
                 "n_done": F.col("o_done") | F.col("d_done"),
@@ -202,7 +204,7 @@ class LiveHourly:
                 *[(F.coalesce(F.col("v." + k + "_sessions"), F.lit(0))
                    + F.coalesce(F.col("x.c_" + k), F.lit(0))).cast("bigint").alias(k + "_sessions")
                   for k in ("total", "abandoned", "converted")],
-                (F.coalesce("v.lost_exact", _ZERO) + F.coalesce("x.c_lost", _ZERO))
+                (F.coalesce("v.lost_exact", _zero()) + F.coalesce("x.c_lost", _zero()))
                 .cast("decimal(38,6)").alias("lost_exact"),
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
             ).filter(F.col("total_sessions") > 0)
