@@ -18,12 +18,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlane.functions.money import line_amount
@@ -101,28 +99,43 @@ def held_out(features: DataFrame, share_pct: int = 20) -> tuple[DataFrame, DataF
 
 @dataclass
 class PropensityModel:
-    model: PipelineModel
+    """Fitted coefficients of the logistic regression over `FEATURES`.
+
+    Scoring is a plain column expression, 1 / (1 + exp(-(b + w . x))), so it
+    runs inside whole-stage code generation with no model object shipped to
+    the tasks.
+    """
+
+    intercept: float
+    weights: dict[str, float]
 
     @classmethod
     def fit(cls, training: DataFrame, reg_param: float = 0.01) -> PropensityModel:
-        pipeline = Pipeline(stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-            LogisticRegression(featuresCol="features", labelCol="converted",
-                               regParam=reg_param, maxIter=50),
-        ])
-        return cls(pipeline.fit(training))
+        assembled = VectorAssembler(
+            inputCols=FEATURES, outputCol="features", handleInvalid="keep"
+        ).transform(training)
+        lr = LogisticRegression(featuresCol="features", labelCol="converted",
+                                regParam=reg_param, maxIter=50)
+        fitted = lr.fit(assembled)
+        weights = dict(zip(FEATURES, (float(w) for w in fitted.coefficients)))
+        return cls(float(fitted.intercept), weights)
+
+    def margin(self) -> Column:
+        total = F.lit(self.intercept)
+        for name, weight in self.weights.items():
+            total = total + F.lit(weight) * F.coalesce(F.col(name), F.lit(0.0))
+        return total
 
     def score(self, features: DataFrame) -> DataFrame:
-        scored = self.model.transform(features)
-        return scored.withColumn(
-            "conversion_score", vector_to_array(F.col("probability")).getItem(1)
+        return features.withColumn(
+            "conversion_score", F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))
         )
 
     def auc(self, labelled: DataFrame) -> float:
         evaluator = BinaryClassificationEvaluator(
-            labelCol="converted", rawPredictionCol="rawPrediction", metricName="areaUnderROC"
+            labelCol="converted", rawPredictionCol="conversion_score", metricName="areaUnderROC"
         )
-        return evaluator.evaluate(self.model.transform(labelled))
+        return evaluator.evaluate(self.score(labelled))
 
 
 def conversion_propensity(events: DataFrame, carts: DataFrame, ledger: DataFrame,
