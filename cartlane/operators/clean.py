@@ -47,14 +47,12 @@ def parse_events(raw: DataFrame, raw_column: str = "raw_event") -> DataFrame:
     """Add the nine typed payload columns parsed from `raw_column`.
 
     Every input row is kept; records that fail to parse get NULL fields.
+    The parsed struct is emitted through a generator so that filters on its
+    fields stay above it: otherwise the optimizer would copy the JSON parse
+    into every pushed-down predicate and parse each record several times.
     """
-    parsed = raw.withColumn("_evt", parse_payload(F.col(raw_column)))
-    fields = [F.col("_evt." + name).alias(name) for name in EVENT_COLUMNS[:-1]]
-    return parsed.select(
-        *[c for c in raw.columns],
-        *fields,
-        F.col("_evt.timestamp").alias("event_timestamp"),
-    )
+    parsed = raw.select(*raw.columns, F.inline(F.array(parse_payload(F.col(raw_column)))))
+    return parsed.withColumnRenamed("timestamp", "event_timestamp")
 
 
 def has_required_fields() -> Column:
