@@ -24,7 +24,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlane.functions.money import line_amount
+from cartlane.functions.money import line_amount, money
 from cartlane.operators.sessions import ADD, COMPLETE, SESSION_KEY
 
 FEATURES = [
@@ -54,6 +54,7 @@ def cart_features(events: DataFrame, ledger: DataFrame, engagement: DataFrame) -
         F.min(F.when(before, F.col("event_timestamp"))).alias("_first"),
         F.max(F.when(before, F.col("event_timestamp"))).alias("_last"),
         F.bool_or(F.col("event_type") == COMPLETE).alias("_done"),
+        F.sum(amount).alias("_value"),
     )
     shoppers = per_session.groupBy("user_id").agg(F.count(F.lit(1)).alias("_sessions"))
 
@@ -88,6 +89,7 @@ def cart_features(events: DataFrame, ledger: DataFrame, engagement: DataFrame) -
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in
           ("messages_received", "messages_opened", "messages_clicked")],
         F.col("_done").cast("double").alias("converted"),
+        money(F.col("_value")).alias("cart_value"),
     )
 
 
@@ -138,16 +140,16 @@ class PropensityModel:
         return evaluator.evaluate(self.score(labelled))
 
 
-def conversion_propensity(events: DataFrame, carts: DataFrame, ledger: DataFrame,
+def conversion_propensity(events: DataFrame, ledger: DataFrame,
                           engagement: DataFrame) -> DataFrame:
-    """Score each open cart's chance of converting, most promising first."""
+    """Score each open cart's chance of converting, most promising first.
+
+    Open carts are the abandoned ones: an add to cart and no checkout.
+    """
     features = cart_features(events, ledger, engagement).cache()
     training, _ = held_out(features)
     model = PropensityModel.fit(training)
     scored = model.score(features.filter(F.col("converted") == 0))
-    features.unpersist()
-    return (
-        carts.select(*SESSION_KEY, "cart_value")
-        .join(scored.select(*SESSION_KEY, "conversion_score"), SESSION_KEY, "inner")
-        .orderBy(F.desc("conversion_score"), "session_id", "user_id")
+    return scored.select(*SESSION_KEY, "cart_value", "conversion_score").orderBy(
+        F.desc("conversion_score"), "session_id", "user_id"
     )

@@ -38,13 +38,14 @@ def ledger_keys(ledger: DataFrame) -> DataFrame:
     return ledger.select(*CART_KEY).distinct()
 
 
-def pending_carts(carts: DataFrame, ledger: DataFrame) -> DataFrame:
+def pending_carts(carts: DataFrame, ledger: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Carts the ledger holds no message for, most valuable first.
 
     Keys compare as exact text; a ledger row without a user matches nothing.
+    `keep` names further cart columns to carry along.
     """
     pending = carts.join(ledger.select(*CART_KEY), CART_KEY, "left_anti")
-    return pending.select(*PENDING_COLUMNS).orderBy(*priority_order())
+    return pending.select(*PENDING_COLUMNS, *keep).orderBy(*priority_order())
 
 
 def assign_actions(pending: DataFrame, rules: RecoveryRules = DEFAULT_RULES) -> DataFrame:
@@ -104,14 +105,13 @@ def recovery_summary(actions: DataFrame) -> DataFrame:
     )
 
 
-def checkout_dropoff(pending: DataFrame, started: DataFrame,
-                     rules: RecoveryRules = DEFAULT_RULES) -> DataFrame:
+def checkout_dropoff(pending: DataFrame, rules: RecoveryRules = DEFAULT_RULES) -> DataFrame:
     """Pending carts whose shopper started checkout get a help email first.
 
-    `started` has the cart key and a boolean `checkout_started` per cart.
-    Other carts keep their value tier.
+    `pending` carries a boolean `checkout_started` per cart. Other carts keep
+    their value tier.
     """
-    joined = pending.join(started, CART_KEY, "left").withColumn(
+    joined = pending.withColumn(
         "checkout_started", F.coalesce(F.col("checkout_started"), F.lit(False))
     )
     tier = F.when(F.col("checkout_started"), F.lit("help")).otherwise(

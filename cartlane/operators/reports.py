@@ -21,7 +21,7 @@ from cartlane.functions.timecols import (
     utc_hour,
     utc_hour_start,
 )
-from cartlane.operators.sessions import ADD, COMPLETE, FUNNEL_STEPS
+from cartlane.operators.sessions import ADD, COMPLETE, FUNNEL_STEPS, is_abandoned
 
 HOURLY_COLUMNS = [
     "total_sessions",
@@ -111,27 +111,29 @@ def hourly_report(hourly: DataFrame) -> DataFrame:
     ).orderBy(F.col("hour").asc_nulls_first())
 
 
-def run_summary(events: DataFrame, carts: DataFrame) -> DataFrame:
-    """Headline figures of a gold run, one row.
+def run_summary(totals: DataFrame) -> DataFrame:
+    """Headline figures of a gold run, one row, from the per-session totals.
 
+    abandoned_sessions counts the abandoned-cart rows (session and user);
     converted_sessions is total minus abandoned, so browse-only sessions
-    count as converted; completed_sessions counts actual checkouts. The rate
-    rounds ties to even. With no events every figure is 0.
+    count as converted; completed_sessions counts session ids with a
+    checkout. The rate rounds ties to even. With no events every figure is 0.
     """
-    per_session = events.groupBy("session_id").agg(
-        F.bool_or(F.col("event_type") == COMPLETE).alias("_done")
+    per_session = totals.groupBy("session_id").agg(
+        F.count_if(is_abandoned()).alias("_abandoned"),
+        F.bool_or(F.col("checkout_count") > 0).alias("_done"),
     )
-    sessions = per_session.agg(
+    figures = per_session.agg(
         F.count(F.lit(1)).alias("total_sessions"),
+        F.coalesce(F.sum("_abandoned"), F.lit(0)).cast("bigint").alias("abandoned_sessions"),
         F.count_if(F.col("_done")).alias("completed_sessions"),
     )
-    abandoned = carts.agg(F.count(F.lit(1))).scalar()
-    total = F.col("total_sessions")
-    return sessions.withColumn("abandoned_sessions", abandoned).select(
-        "total_sessions",
-        "abandoned_sessions",
-        (total - F.col("abandoned_sessions")).alias("converted_sessions"),
-        percentage(F.col("abandoned_sessions"), total, ties_to_even=True).alias("abandonment_rate"),
+    total, abandoned = F.col("total_sessions"), F.col("abandoned_sessions")
+    return figures.select(
+        total,
+        abandoned,
+        (total - abandoned).alias("converted_sessions"),
+        percentage(abandoned, total, ties_to_even=True).alias("abandonment_rate"),
         "completed_sessions",
     )
 

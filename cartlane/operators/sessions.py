@@ -94,7 +94,13 @@ def abandoned_carts(events: DataFrame, basis: str = "events",
     span is then dropped. `extra` names per-session totals (such as
     checkout_start_count) to carry along after the table's own columns.
     """
-    totals = session_totals(events).filter(is_abandoned())
+    return carts_from_totals(session_totals(events), basis, min_span_minutes, extra)
+
+
+def carts_from_totals(totals: DataFrame, basis: str = "events", min_span_minutes: float = 0,
+                      extra: tuple[str, ...] = ()) -> DataFrame:
+    """The abandoned-carts table from already computed `session_totals`."""
+    totals = totals.filter(is_abandoned())
     if basis == "events":
         value, items, first = F.col("value_exact"), F.col("event_count"), F.col("first_event_time")
     elif basis == "adds":
@@ -140,11 +146,6 @@ def idle_carts(carts: DataFrame, as_of: Column, minutes: float = 30) -> DataFram
     )
 
 
-def latest_event_time(events: DataFrame) -> DataFrame:
-    """One row, one column `as_of`: the latest event time of the clean events."""
-    return events.agg(F.max("event_timestamp").alias("as_of"))
-
-
 def first_sessions(events: DataFrame) -> DataFrame:
     """Each user's first session: by start time (NULL last), then session id.
 

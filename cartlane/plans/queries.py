@@ -16,12 +16,12 @@ from cartlane.functions.payload import encode_payload
 from cartlane.operators import clean, propensity, recovery, reports, sessions, visits
 from cartlane.operators.ingest import raw_sample as sample_records
 from cartlane.plans import jobs
-from cartlane.sources.tables import Target, overwrite, read_input
+from cartlane.sources.tables import Target, overwrite, read_input, read_messages
 from cartlane.sources.workspace import Workspace
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_input(spark, tables_dir, "cart_messages")
+    return read_messages(spark, tables_dir)
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_sample(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first n records of the topic by offset."""
-    return sample_records(messages(spark, tables_dir), n)
+    return sample_records(read_input(spark, tables_dir, "cart_messages"), n)
 
 
 def events_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,10 +115,14 @@ def abandoned_carts_adds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def idle_carts(spark: SparkSession, tables_dir: str, minutes: float = 30) -> DataFrame:
-    """Carts idle for `minutes` at the latest event time seen."""
-    events = silver(spark, tables_dir)
-    as_of = sessions.latest_event_time(events).scalar()
-    return sessions.idle_carts(sessions.abandoned_carts(events), as_of, minutes)
+    """Carts idle for `minutes` at the latest event time seen.
+
+    The latest event time is the maximum of the sessions' last events, so the
+    moment and the carts come from the same per-session rollup.
+    """
+    totals = sessions.session_totals(silver(spark, tables_dir))
+    as_of = totals.agg(F.max("last_event_time")).scalar()
+    return sessions.idle_carts(sessions.carts_from_totals(totals), as_of, minutes)
 
 
 def top_carts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -145,8 +149,7 @@ def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = silver(spark, tables_dir)
-    return reports.run_summary(events, sessions.abandoned_carts(events))
+    return reports.run_summary(sessions.session_totals(silver(spark, tables_dir)))
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,11 +234,10 @@ def recovery_dispatch(spark: SparkSession, tables_dir: str, run_id: str | None =
 
 def checkout_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     carts = sessions.abandoned_carts(silver(spark, tables_dir), extra=("checkout_start_count",))
-    started = carts.select(
-        *recovery.CART_KEY, (F.col("checkout_start_count") > 0).alias("checkout_started")
-    )
-    pending = recovery.pending_carts(carts, ledger_history(spark, tables_dir))
-    return recovery.checkout_dropoff(pending, started)
+    flagged = carts.withColumn("checkout_started", F.col("checkout_start_count") > 0)
+    pending = recovery.pending_carts(flagged, ledger_history(spark, tables_dir),
+                                     keep=("checkout_started",))
+    return recovery.checkout_dropoff(pending)
 
 
 def channel_escalation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,8 +250,6 @@ def recovery_engagement_rates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each open cart's modelled chance of converting."""
-    events = silver(spark, tables_dir)
     return propensity.conversion_propensity(
-        events, sessions.abandoned_carts(events), ledger_history(spark, tables_dir),
-        engagement(spark, tables_dir),
+        silver(spark, tables_dir), ledger_history(spark, tables_dir), engagement(spark, tables_dir)
     )

@@ -29,6 +29,26 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_records(records: DataFrame) -> DataFrame:
+    """Spread broker records over every core before the CPU-heavy JSON parse.
+
+    A topic dump written as a few large row groups scans as a few tasks; when
+    the scan has fewer partitions than the cluster has cores, the records are
+    hash-partitioned by their position (partition, offset), which keeps the
+    assignment deterministic for retried tasks. Large inputs already scan in
+    many tasks and pass through unchanged.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "partition", "offset")
+
+
+def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shopper-event topic's broker records from a folder of Parquet tables."""
+    return spread_records(read_input(spark, tables_dir, "cart_messages"))
+
+
 @dataclass(frozen=True)
 class Target:
     """One place a table is published to: a path or table name, a format, options."""

@@ -112,7 +112,7 @@ def test_hourly_report_drops_converted(silver):
 
 
 def test_run_summary(silver):
-    row = reports.run_summary(silver, sessions.abandoned_carts(silver)).first()
+    row = reports.run_summary(sessions.session_totals(silver)).first()
     assert tuple(row) == (12, 9, 3, 75.0, 3)
 
 
@@ -151,12 +151,11 @@ def test_pending_excludes_ledger_keys_and_null_users(spark, silver):
 
 
 def test_checkout_dropoff_gets_help_email(spark, silver):
-    carts = sessions.abandoned_carts(silver, extra=("checkout_start_count",))
-    started = carts.select("session_id", "user_id",
-                           (F.col("checkout_start_count") > 0).alias("checkout_started"))
+    carts = sessions.abandoned_carts(silver, extra=("checkout_start_count",)).withColumn(
+        "checkout_started", F.col("checkout_start_count") > 0)
     empty_ledger = spark.createDataFrame([], "session_id string, user_id string")
-    out = by_key(recovery.checkout_dropoff(recovery.pending_carts(carts, empty_ledger), started),
-                 "session_id")
+    pending = recovery.pending_carts(carts, empty_ledger, keep=("checkout_started",))
+    out = by_key(recovery.checkout_dropoff(pending), "session_id")
     assert (out[("s03",)]["tier"], out[("s03",)]["channel"]) == ("help", "email")
     assert out[("s01",)]["tier"] == "standard"
 
@@ -177,7 +176,7 @@ def test_rounding_of_rates(spark):
     events = clean.clean_events(records(spark, payloads))
     hourly = reports.hourly_stats(events).first()
     assert hourly.abandonment_rate == 3.13
-    summary = reports.run_summary(events, sessions.abandoned_carts(events)).first()
+    summary = reports.run_summary(sessions.session_totals(events)).first()
     assert summary.abandonment_rate == 3.12
 
 
@@ -185,7 +184,7 @@ def test_empty_input(spark):
     events = clean.clean_events(records(spark, []))
     assert sessions.abandoned_carts(events).count() == 0
     assert reports.hourly_stats(events).count() == 0
-    assert tuple(reports.run_summary(events, sessions.abandoned_carts(events)).first()) == (
+    assert tuple(reports.run_summary(sessions.session_totals(events)).first()) == (
         0, 0, 0, 0.0, 0)
     audit = clean.cleaning_audit(records(spark, [])).first()
     assert tuple(audit) == (0, 0, 0, 0, 0, 0)
