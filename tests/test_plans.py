@@ -25,4 +25,7 @@ def test_hourly_stats_reads_the_topic_once(spark, small_tables):
 
 def test_scan_reads_only_needed_columns(spark, small_tables):
     text = plan_text(queries.session_rollup(spark, small_tables))
-    assert "ReadSchema: struct<value:binary>" in text
+    schema = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert schema.startswith("struct<value:binary")
+    for unused in ("key:", "topic:", "timestamp_type:", "timestamp:"):
+        assert unused not in schema
