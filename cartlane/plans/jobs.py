@@ -12,10 +12,11 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartlane.operators import clean, recovery
+from cartlane.operators import clean, recovery, reports, sessions
 from cartlane.schemas import (
     ABANDONED_CARTS,
     HOURLY_STATS,
@@ -122,6 +123,30 @@ def publish_hourly(spark: SparkSession, hourly: DataFrame, targets: GoldTargets)
     return lake.orderBy(F.col("hour").asc_nulls_first())
 
 
+def run_gold(spark: SparkSession, silver: DataFrame, targets: GoldTargets,
+             min_span_minutes: float = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The gold job: both gold tables from one clean table, then the run summary.
+
+    Only the six columns the gold tables use are kept in memory, once, for the
+    two publishes; they are released when both are written. Returns the
+    published carts, the published hourly table and the summary row.
+    """
+    used = silver.select(
+        "session_id", "user_id", "event_type", "event_timestamp", "price", "quantity"
+    ).persist()
+    try:
+        carts = publish_carts(
+            spark, sessions.abandoned_carts(used, min_span_minutes=min_span_minutes), targets
+        )
+        hourly = publish_hourly(spark, reports.hourly_stats(used), targets)
+        summary = reports.run_summary(sessions.session_totals(used))
+        summary_row = summary.first()
+        log.info("gold run summary: %s", summary_row.asDict() if summary_row else {})
+    finally:
+        used.unpersist()
+    return carts, hourly, spark.createDataFrame([summary_row], summary.schema)
+
+
 # --- recovery ---------------------------------------------------------------
 
 
@@ -144,8 +169,9 @@ class Outbox:
     def read(self, spark: SparkSession) -> DataFrame:
         """Every committed run's rows, or an empty ledger when nothing was sent."""
         try:
-            df = spark.read.format(self.format).option("basePath", self.root).load(self.root)
-        except Exception as err:
+            df = (spark.read.format(self.format).schema(RECOVERY_LEDGER)
+                  .option("basePath", self.root).load(self.root))
+        except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
             return spark.createDataFrame([], RECOVERY_LEDGER)
@@ -196,6 +222,18 @@ def dispatch(spark: SparkSession, carts: DataFrame, history: DataFrame, outbox:
     return outbox.read_run(spark, run_id), counts
 
 
+def recovery_run(spark: SparkSession, carts: Target, history: Target, outbox: Outbox,
+                 run_id: str, sent_at: dt.datetime | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """A scheduled recovery run against the published tables.
+
+    Reads the abandoned carts from the warehouse (or lake) target and the
+    ledger history from its own target, then dispatches as `dispatch` does.
+    """
+    published = carts.read(spark, ABANDONED_CARTS)
+    ledger = history.read(spark, RECOVERY_LEDGER)
+    return dispatch(spark, published, ledger, outbox, run_id, sent_at)
+
+
 def _dispatch_counts(rows: DataFrame) -> dict[str, int]:
     row = rows.agg(
         F.count(F.lit(1)).alias("total"),

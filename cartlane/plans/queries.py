@@ -17,6 +17,7 @@ from cartlane.operators import clean, propensity, recovery, reports, sessions, v
 from cartlane.operators.ingest import raw_sample as sample_records
 from cartlane.plans import jobs
 from cartlane.sources.tables import Target, overwrite, read_input, read_messages
+from cartlane.sources.topic import publish
 from cartlane.sources.workspace import Workspace
 
 
@@ -82,7 +83,7 @@ def events_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).alias("value")
     )
     out = ws.path("messages")
-    encoded.write.mode("overwrite").text(out)
+    publish(encoded, out)
     return spark.read.text(out)
 
 
@@ -156,9 +157,7 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh silver, then both gold tables from it, and count all three."""
     ws = Workspace.fresh(spark, "table_row_counts")
     table, _ = jobs.refresh_silver(spark, messages(spark, tables_dir), Target(ws.path("silver")))
-    targets = jobs.GoldTargets.in_workspace(ws)
-    carts = jobs.publish_carts(spark, sessions.abandoned_carts(table), targets)
-    hourly = jobs.publish_hourly(spark, reports.hourly_stats(table), targets)
+    carts, hourly, _ = jobs.run_gold(spark, table, jobs.GoldTargets.in_workspace(ws))
     return reports.table_row_counts(table, carts, hourly)
 
 

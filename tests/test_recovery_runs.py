@@ -45,3 +45,12 @@ def test_engagement_rates_between_zero_and_one(spark, small_tables):
     for r in rates:
         assert 0 <= r.opened <= r.sessions and 0 <= r.clicked <= r.sessions
         assert r.open_rate == r.opened / r.sessions
+
+
+def test_numeric_looking_run_ids_stay_text(spark, small_tables, scratch):
+    outbox = jobs.Outbox(os.path.join(scratch, "outbox"))
+    history = read_input(spark, small_tables, "recovery_log")
+    carts = sessions.abandoned_carts(queries.silver(spark, small_tables))
+    jobs.dispatch(spark, carts, history, outbox, "0000123", dt.datetime(2026, 3, 2, 6))
+    ids = {r.run_id for r in outbox.read(spark).select("run_id").distinct().collect()}
+    assert ids == {"0000123"}
