@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlane.functions.payload import encode_payload
-from cartlane.operators import clean, propensity, recovery, reports, sessions, visits
+from cartlane.operators import attribution, clean, propensity, recovery, reports, sessions, visits
 from cartlane.operators.ingest import raw_sample as sample_records
 from cartlane.plans import jobs
 from cartlane.sources.tables import Target, overwrite, read_input, read_messages
@@ -252,3 +252,15 @@ def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return propensity.conversion_propensity(
         silver(spark, tables_dir), ledger_history(spark, tables_dir), engagement(spark, tables_dir)
     )
+
+
+def recovery_attribution(spark: SparkSession, tables_dir: str, window_days: int = 7) -> DataFrame:
+    """Per tier and channel, the carts whose shopper checked out within a week of a message."""
+    return attribution.recovery_attribution(
+        ledger_history(spark, tables_dir), silver(spark, tables_dir), window_days
+    )
+
+
+def category_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Abandonment and the value left in carts per product category."""
+    return attribution.category_abandonment(silver(spark, tables_dir))

@@ -430,6 +430,47 @@ SELECT tier, channel, CAST(count(*) AS BIGINT) AS sessions,
        count(*) FILTER (WHERE c) / count(*) AS click_rate
 FROM flags GROUP BY tier, channel ORDER BY tier, channel"""
 
+RECOVERY_ATTRIBUTION_SQL = "WITH " + _SILVER + """,
+msgs AS (
+    SELECT DISTINCT session_id, user_id, tier, channel, run_id,
+           timezone('UTC', sent_at) AS sent_at
+    FROM recovery_log
+),
+checkouts AS (
+    SELECT user_id, event_timestamp AS t FROM silver
+    WHERE event_type = 'checkout_complete' AND event_timestamp IS NOT NULL
+),
+flagged AS (
+    SELECT m.*, EXISTS (SELECT 1 FROM checkouts c
+                        WHERE c.user_id = m.user_id AND c.t > m.sent_at
+                          AND c.t <= m.sent_at + INTERVAL 7 DAY) AS won
+    FROM msgs m
+),
+per_cart AS (
+    SELECT tier, channel, session_id, user_id, count(*) AS n, bool_or(won) AS won
+    FROM flagged GROUP BY tier, channel, session_id, user_id
+)
+SELECT tier, channel, CAST(sum(n) AS BIGINT) AS messages, CAST(count(*) AS BIGINT) AS carts,
+       CAST(count(*) FILTER (WHERE won) AS BIGINT) AS won_back,
+       CAST(round(CAST(count(*) FILTER (WHERE won) AS DECIMAL(20,0)) * 100 / count(*), 2)
+            AS DOUBLE) AS win_rate
+FROM per_cart GROUP BY tier, channel ORDER BY tier, channel"""
+
+CATEGORY_ABANDONMENT_SQL = "WITH " + _CARTS + """,
+adds AS (
+    SELECT session_id, user_id, category, sum(amount) AS v FROM silver
+    WHERE event_type = 'add_to_cart' GROUP BY session_id, user_id, category
+)
+SELECT a.category, CAST(count(*) AS BIGINT) AS carts,
+       CAST(count(*) FILTER (WHERE s.add_count > 0 AND s.checkout_count = 0) AS BIGINT)
+           AS abandoned_carts,
+       CAST(round(CAST(count(*) FILTER (WHERE s.add_count > 0 AND s.checkout_count = 0)
+                       AS DECIMAL(20,0)) * 100 / count(*), 2) AS DOUBLE) AS abandonment_rate,
+       CAST(coalesce(round(sum(a.v) FILTER (WHERE s.add_count > 0 AND s.checkout_count = 0), 2),
+                     0) AS DOUBLE) AS value_left
+FROM adds a JOIN sess s USING (session_id, user_id)
+GROUP BY a.category"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 BY_QUERY = {
     "events_parsed": EVENTS_PARSED_SQL,
@@ -460,4 +501,6 @@ BY_QUERY = {
     "checkout_dropoff": CHECKOUT_DROPOFF_SQL,
     "channel_escalation": CHANNEL_ESCALATION_SQL,
     "recovery_engagement_rates": RECOVERY_ENGAGEMENT_RATES_SQL,
+    "recovery_attribution": RECOVERY_ATTRIBUTION_SQL,
+    "category_abandonment": CATEGORY_ABANDONMENT_SQL,
 }
