@@ -1,30 +1,39 @@
 """Keeping the hourly abandonment table current from the topic stream.
 
-The hourly table is maintained by deltas, one micro-batch at a time, from
-three append-only tables that each batch writes under its own batch id:
-
-* survivors: for each event key, the candidate rows that became its
-  survivor (smallest product id, name, category, price, quantity), pruned
-  by the event's UTC date when read back;
-* session-hour partials: per (session, hour of day), the flags and value
-  change that the batch brought (OR-able flags, summable decimal);
-* hourly versions: the full hourly counters after the batch (25 rows).
-
-A batch looks up the earlier state of the keys and session-hours it touches,
-derives how each session-hour's contribution to its hour changed (a new
-session, abandoned becoming converted, a survivor with another price), and
-adds the difference to the previous version. Reads only see earlier batch
-ids and each batch overwrites only its own folders, so a batch replayed after
-a failure produces the same version again: nothing is counted twice. No
-record is dropped for being late.
+Two streaming queries, chained through an append-only table:
+
+1. The event stage reads the topic. Each micro-batch is parsed, filtered
+   and deduplicated within itself; its rows are compared with the survivors
+   already recorded for the same event keys (a table partitioned by event
+   date, read only for the dates in the batch). A key that is new, or whose
+   new copy becomes the survivor (smallest product id, name, category,
+   price, quantity), is a winner. The batch writes its winners and, per
+   (session, hour of day), the change they bring: flags of new event types
+   and the value difference. Each batch writes its own folders once; a
+   replayed batch finds them committed and writes nothing again.
+2. The session-hour stage streams those changes. Spark's state store keeps
+   one small row per (session, hour): whether it has an add, a completion,
+   and its exact value. For every session-hour it touches, a batch emits how
+   its contribution to its hour changed (a new session, abandoned becoming
+   converted, a new value), and the 25-row hourly counters are advanced by
+   those differences into a new version. State restores with the checkpoint,
+   so a replayed batch produces the same version again.
+
+A batch therefore costs what it touches: the dates of its events and the
+session-hours they fall in. No record is dropped for being late.
 """
 
 from __future__ import annotations
 
+import decimal
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartlane.functions.money import line_amount, money
 from cartlane.functions.timecols import utc_hour
@@ -53,15 +62,21 @@ SURVIVORS = T.StructType([
     T.StructField("event_date", T.DateType()),
 ])
 
-PARTIALS = T.StructType([
+CHANGES = T.StructType([
     T.StructField("session_id", T.StringType()),
     T.StructField("hour", T.IntegerType()),
     T.StructField("has_add", T.BooleanType()),
     T.StructField("has_complete", T.BooleanType()),
     T.StructField("value_change", T.DecimalType(38, 6)),
-    T.StructField("batch_id", T.LongType()),
 ])
 
+# State of one (session, hour): the value is exact decimal text.
+SESSION_HOUR_STATE = "has_add boolean, has_complete boolean, value string"
+
+# How one session-hour's contribution to its hour changed.
+HOUR_CHANGES = ("hour int, d_total bigint, d_abandoned bigint, d_converted bigint, "
+                "d_lost string")
+
 COUNTERS = T.StructType([
     T.StructField("hour", T.IntegerType()),
     T.StructField("total_sessions", T.LongType()),
@@ -80,15 +95,52 @@ def _amount(row: Column) -> Column:
     return F.coalesce(line_amount(row["price"], row["quantity"]), _zero())
 
 
-def _contribution(prefix: str, exists: Column, hour: Column) -> dict[str, Column]:
-    add, done, value = (F.col(prefix + n) for n in ("add", "done", "value"))
-    abandoned = exists & hour.isNotNull() & add & ~done
-    return {
-        "total": F.when(exists, 1).otherwise(0),
-        "abandoned": F.when(abandoned, 1).otherwise(0),
-        "converted": F.when(exists & hour.isNotNull() & done, 1).otherwise(0),
-        "lost": F.when(abandoned, value).otherwise(_zero()),
-    }
+def _contribution(exists: bool, hour, has_add: bool, has_complete: bool,
+                  value: decimal.Decimal) -> tuple[int, int, int, decimal.Decimal]:
+    """(sessions, abandoned, converted, revenue lost) that one session-hour adds to its hour."""
+    if not exists:
+        return 0, 0, 0, decimal.Decimal(0)
+    timed = hour is not None
+    abandoned = timed and has_add and not has_complete
+    converted = timed and has_complete
+    return 1, int(abandoned), int(converted), value if abandoned else decimal.Decimal(0)
+
+
+def session_hour_update(key: tuple, frames: Iterator[pd.DataFrame],
+                        state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold a session-hour's new changes into its state; emit its contribution change."""
+    _, hour = key
+    if hour is not None and pd.isna(hour):
+        hour = None
+    if state.exists:
+        has_add, has_complete, text = state.get
+        value, existed = decimal.Decimal(text), True
+    else:
+        has_add, has_complete, value, existed = False, False, decimal.Decimal(0), False
+    before = _contribution(existed, hour, has_add, has_complete, value)
+    for frame in frames:
+        has_add = has_add or bool(frame["has_add"].fillna(False).any())
+        has_complete = has_complete or bool(frame["has_complete"].fillna(False).any())
+        for change in frame["value_change"]:
+            if change is not None and not pd.isna(change):
+                value += decimal.Decimal(change)
+    after = _contribution(True, hour, has_add, has_complete, value)
+    state.update((has_add, has_complete, str(value)))
+    yield pd.DataFrame({
+        "hour": pd.array([hour], dtype="Int32"),
+        "d_total": [after[0] - before[0]],
+        "d_abandoned": [after[1] - before[1]],
+        "d_converted": [after[2] - before[2]],
+        "d_lost": [str(after[3] - before[3])],
+    })
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a write job has committed the folder at `path`."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
 
 
 class LiveHourly:
@@ -97,23 +149,39 @@ class LiveHourly:
     def __init__(self, root: str):
         self.root = root
         self.survivors = f"{root}/survivors"
-        self.partials = f"{root}/session_hours"
+        self.changes = f"{root}/session_hour_changes"
         self.versions = f"{root}/hourly"
 
     def _earlier(self, spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
         return read_or_empty(spark, path, schema).filter(F.col("batch_id") < F.lit(batch_id))
 
+    # --- event stage ---------------------------------------------------------
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Event stage, one micro-batch of broker records."""
         spark = batch.sparkSession
+        survivors_out = f"{self.survivors}/batch_id={batch_id}"
+        changes_out = f"{self.changes}/batch_id={batch_id}"
+        if _committed(spark, survivors_out) and _committed(spark, changes_out):
+            return
         cand = batch_events(batch).select(
             *DEDUP_KEY, "event_date", F.struct(*SURVIVOR_ORDER).alias("row")
         ).persist()
         try:
-            self._apply(spark, cand, batch_id)
+            winners = self._winners(spark, cand, batch_id).persist()
+            try:
+                if not _committed(spark, survivors_out):
+                    (winners.select(*DEDUP_KEY, "row",
+                                    F.lit(batch_id).cast("bigint").alias("batch_id"), "event_date")
+                     .write.mode("overwrite").partitionBy("event_date").parquet(survivors_out))
+                self._session_hour_changes(winners).write.mode("overwrite").parquet(changes_out)
+            finally:
+                winners.unpersist()
         finally:
             cand.unpersist()
 
-    def _apply(self, spark: SparkSession, cand: DataFrame, batch_id: int) -> None:
+    def _winners(self, spark: SparkSession, cand: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of the batch that are new event keys or new survivors of known keys."""
         dates = [r[0] for r in cand.select("event_date").distinct().collect()]
         known = [d for d in dates if d is not None]
         on_dates = F.col("event_date").isin(known) if known else F.lit(False)
@@ -129,88 +197,60 @@ class LiveHourly:
         joined = c.join(o, cond, "left").select("c.*", "o.old_row")
         is_new = F.col("old_row").isNull()
         changed = is_new | (F.col("row") < F.col("old_row"))
-        winners = joined.filter(changed).withColumns({
+        return joined.filter(changed).withColumns({
             "_new": is_new,
             "_change": F.when(is_new, _amount(F.col("row"))).otherwise(
                 _amount(F.col("row")) - _amount(F.col("old_row"))),
-        }).persist()
-        try:
-            self._write_batch(spark, winners, batch_id)
-        finally:
-            winners.unpersist()
+        })
 
-    def _write_batch(self, spark: SparkSession, winners: DataFrame, batch_id: int) -> None:
-        (winners.select(*DEDUP_KEY, "row", F.lit(batch_id).cast("bigint").alias("batch_id"),
-                        "event_date")
-         .write.mode("overwrite").partitionBy("event_date")
-         .parquet(f"{self.survivors}/batch_id={batch_id}"))
-
-        delta = winners.groupBy(
+    @staticmethod
+    def _session_hour_changes(winners: DataFrame) -> DataFrame:
+        """Per (session, hour): event types first seen in this batch and the value change."""
+        return winners.groupBy(
             "session_id", utc_hour(F.col("event_timestamp")).alias("hour")
         ).agg(
-            F.bool_or(F.col("_new") & (F.col("event_type") == ADD)).alias("d_add"),
-            F.bool_or(F.col("_new") & (F.col("event_type") == COMPLETE)).alias("d_done"),
-            F.coalesce(F.sum("_change"), _zero()).cast("decimal(38,6)").alias("d_value"),
-        ).persist()
-        try:
-            touched = delta.select("session_id", "hour")
-            prior = self._earlier(spark, self.partials, PARTIALS, batch_id)
-            t = touched.alias("t")
-            p = prior.alias("p")
-            hit = [F.col("p.session_id") == F.col("t.session_id"),
-                   F.col("p.hour").eqNullSafe(F.col("t.hour"))]
-            old_state = p.join(t, hit, "left_semi").groupBy("session_id", "hour").agg(
-                F.bool_or("has_add").alias("o_add"),
-                F.bool_or("has_complete").alias("o_done"),
-                F.coalesce(F.sum("value_change"), _zero()).alias("o_value"),
-            ).withColumn("o_exists", F.lit(True))
-
-            d, s = delta.alias("d"), old_state.alias("s")
-            link = [F.col("d.session_id") == F.col("s.session_id"),
-                    F.col("d.hour").eqNullSafe(F.col("s.hour"))]
-            both = d.join(s, link, "left").select(
-                "d.session_id", "d.hour", "d.d_add", "d.d_done", "d.d_value",
-                F.coalesce("s.o_exists", F.lit(False)).alias("o_exists"),
-                F.coalesce("s.o_add", F.lit(False)).alias("o_add"),
-                F.coalesce("s.o_done", F.lit(False)).alias("o_done"),
-                F.coalesce("s.o_value", _zero()).alias("o_value"),
-            ).withColumns({
-                "n_add": F.col("o_add") | F.col("d_add"),
-                "n_done": F.col("o_done") | F.col("d_done"),
-                "n_value": F.col("o_value") + F.col("d_value"),
-            })
-            hour = F.col("hour")
-            before = _contribution("o_", F.col("o_exists"), hour)
-            after = _contribution("n_", F.lit(True), hour)
-            changes = both.groupBy("hour").agg(
-                *[F.sum(after[k] - before[k]).alias("c_" + k) for k in ("total", "abandoned",
-                                                                          "converted")],
-                F.sum(after["lost"] - before["lost"]).alias("c_lost"),
-            )
-
-            (delta.select("session_id", "hour", F.col("d_add").alias("has_add"),
-                          F.col("d_done").alias("has_complete"),
-                          F.col("d_value").alias("value_change"),
-                          F.lit(batch_id).cast("bigint").alias("batch_id"))
-             .write.mode("overwrite").parquet(f"{self.partials}/batch_id={batch_id}"))
-
-            previous = self._earlier(spark, self.versions, COUNTERS, batch_id)
-            latest = previous.agg(F.max("batch_id")).scalar()
-            prev = previous.filter(F.col("batch_id") == latest).alias("v")
-            ch = changes.alias("x")
-            merged = prev.join(ch, F.col("v.hour").eqNullSafe(F.col("x.hour")), "full_outer")
-            version = merged.select(
-                F.coalesce("v.hour", "x.hour").alias("hour"),
-                *[(F.coalesce(F.col("v." + k + "_sessions"), F.lit(0))
-                   + F.coalesce(F.col("x.c_" + k), F.lit(0))).cast("bigint").alias(k + "_sessions")
-                  for k in ("total", "abandoned", "converted")],
-                (F.coalesce("v.lost_exact", _zero()) + F.coalesce("x.c_lost", _zero()))
-                .cast("decimal(38,6)").alias("lost_exact"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-            ).filter(F.col("total_sessions") > 0)
-            version.write.mode("overwrite").parquet(f"{self.versions}/batch_id={batch_id}")
-        finally:
-            delta.unpersist()
+            F.bool_or(F.col("_new") & (F.col("event_type") == ADD)).alias("has_add"),
+            F.bool_or(F.col("_new") & (F.col("event_type") == COMPLETE)).alias("has_complete"),
+            F.coalesce(F.sum("_change"), _zero()).cast("decimal(38,6)").alias("value_change"),
+        )
+
+    # --- session-hour stage --------------------------------------------------
+
+    def hour_changes(self, spark: SparkSession) -> DataFrame:
+        """Stream of per-hour contribution changes, from the session-hour state."""
+        changes = spark.readStream.schema(CHANGES).parquet(self.changes)
+        return changes.groupBy("session_id", "hour").applyInPandasWithState(
+            session_hour_update,
+            outputStructType=HOUR_CHANGES,
+            stateStructType=SESSION_HOUR_STATE,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+
+    def advance(self, changes: DataFrame, batch_id: int) -> None:
+        """Add one batch of contribution changes to the previous hourly version."""
+        spark = changes.sparkSession
+        summed = changes.groupBy("hour").agg(
+            F.sum("d_total").alias("c_total"),
+            F.sum("d_abandoned").alias("c_abandoned"),
+            F.sum("d_converted").alias("c_converted"),
+            F.sum(F.col("d_lost").cast("decimal(38,6)")).alias("c_lost"),
+        )
+        previous = self._earlier(spark, self.versions, COUNTERS, batch_id)
+        latest = previous.agg(F.max("batch_id")).scalar()
+        prev = previous.filter(F.col("batch_id") == latest).alias("v")
+        merged = prev.join(summed.alias("x"), F.col("v.hour").eqNullSafe(F.col("x.hour")),
+                           "full_outer")
+        version = merged.select(
+            F.coalesce("v.hour", "x.hour").alias("hour"),
+            *[(F.coalesce(F.col("v." + k + "_sessions"), F.lit(0))
+               + F.coalesce(F.col("x.c_" + k), F.lit(0))).cast("bigint").alias(k + "_sessions")
+              for k in ("total", "abandoned", "converted")],
+            (F.coalesce("v.lost_exact", _zero()) + F.coalesce("x.c_lost", _zero()))
+            .cast("decimal(38,6)").alias("lost_exact"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        ).filter(F.col("total_sessions") > 0)
+        version.write.mode("overwrite").parquet(f"{self.versions}/batch_id={batch_id}")
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The hourly table as of the last committed batch."""
@@ -228,14 +268,50 @@ class LiveHourly:
         return conform(table, HOURLY_STATS).orderBy(F.col("hour").asc_nulls_first())
 
 
-def start_hourly_live(spark: SparkSession, source: TopicSource, root: str, checkpoint: str,
+def _trigger(writer, interval: str, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=interval
+    )
+
+
+def start_event_stage(spark: SparkSession, source: TopicSource, root: str, checkpoint: str,
                       interval: str = "30 seconds", available_now: bool = False) -> StreamingQuery:
-    """Start keeping the live hourly table under `root` current."""
+    """Start the event stage: topic records to survivors and session-hour changes."""
     live = LiveHourly(root)
     writer = source.read_stream(spark).writeStream.foreachBatch(live.process).option(
         "checkpointLocation", checkpoint
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=interval
+    return _trigger(writer, interval, available_now).start()
+
+
+def start_hour_stage(spark: SparkSession, root: str, checkpoint: str,
+                     interval: str = "30 seconds", available_now: bool = False) -> StreamingQuery:
+    """Start the session-hour stage: session-hour changes to hourly versions."""
+    live = LiveHourly(root)
+    writer = live.hour_changes(spark).writeStream.outputMode("append").foreachBatch(
+        live.advance
+    ).option("checkpointLocation", checkpoint)
+    return _trigger(writer, interval, available_now).start()
+
+
+def start_hourly_live(spark: SparkSession, source: TopicSource, root: str, checkpoint: str,
+                      interval: str = "30 seconds") -> tuple[StreamingQuery, StreamingQuery]:
+    """Start both stages of the live hourly table, running continuously."""
+    return (
+        start_event_stage(spark, source, root, f"{checkpoint}/events", interval),
+        start_hour_stage(spark, root, f"{checkpoint}/session_hours", interval),
     )
-    return writer.start()
+
+
+def catch_up(spark: SparkSession, source: TopicSource, root: str, checkpoint: str) -> None:
+    """Run both stages until everything available is in the hourly table, then stop."""
+    for query in (
+        start_event_stage(spark, source, root, f"{checkpoint}/events", available_now=True),
+        None,
+    ):
+        if query is None:
+            query = start_hour_stage(spark, root, f"{checkpoint}/session_hours",
+                                     available_now=True)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()

@@ -65,25 +65,58 @@ def test_live_hourly_equals_batch_hourly(spark, request, scratch, tables):
     tables_dir = request.getfixturevalue(tables)
     source = split_topic(spark, tables_dir, os.path.join(scratch, "topic"), pieces=5)
     root, checkpoint = os.path.join(scratch, "live"), os.path.join(scratch, "ck")
-    hourly_live.start_hourly_live(spark, source, root, checkpoint,
-                                  available_now=True).awaitTermination()
+    hourly_live.catch_up(spark, source, root, checkpoint)
     live = [tuple(r) for r in hourly_live.LiveHourly(root).current(spark).collect()]
     batch = reports.hourly_stats(clean.clean_events(read_input(spark, tables_dir, "cart_messages")))
     assert live == [tuple(r) for r in batch.collect()]
 
 
 def test_live_hourly_replayed_batch_counts_once(spark, small_tables, scratch):
-    source = split_topic(spark, small_tables, os.path.join(scratch, "topic"), pieces=2)
+    split_topic(spark, small_tables, os.path.join(scratch, "topic"), pieces=2)
     root = os.path.join(scratch, "live")
     live = hourly_live.LiveHourly(root)
     pieces = [spark.read.parquet(os.path.join(scratch, "topic", f"part{i}")) for i in range(2)]
     live.process(pieces[0], 0)
     live.process(pieces[1], 1)
-    first = [tuple(r) for r in live.current(spark).collect()]
     live.process(pieces[1], 1)
-    assert [tuple(r) for r in live.current(spark).collect()] == first
+    checkpoint = os.path.join(scratch, "ck")
+    hourly_live.start_hour_stage(spark, root, checkpoint, available_now=True).awaitTermination()
+    first = [tuple(r) for r in live.current(spark).collect()]
     batch = reports.hourly_stats(clean.clean_events(read_input(spark, small_tables, "cart_messages")))
     assert first == [tuple(r) for r in batch.collect()]
+    hourly_live.start_hour_stage(spark, root, checkpoint, available_now=True).awaitTermination()
+    assert [tuple(r) for r in live.current(spark).collect()] == first
+
+
+def test_session_hour_state_emits_contribution_changes():
+    import decimal
+
+    import pandas as pd
+
+    class State:
+        def __init__(self):
+            self.value, self.exists = None, False
+
+        @property
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value, self.exists = value, True
+
+    state = State()
+    first = pd.DataFrame({"has_add": [True], "has_complete": [False],
+                          "value_change": [decimal.Decimal("12.50")]})
+    out = next(hourly_live.session_hour_update(("s", 10), iter([first]), state))
+    assert out.iloc[0][["d_total", "d_abandoned", "d_converted"]].tolist() == [1, 1, 0]
+    assert out.iloc[0]["d_lost"] == "12.50"
+    done = pd.DataFrame({"has_add": [False], "has_complete": [True],
+                         "value_change": [decimal.Decimal("1.00")]})
+    out = next(hourly_live.session_hour_update(("s", 10), iter([done]), state))
+    assert out.iloc[0][["d_total", "d_abandoned", "d_converted"]].tolist() == [0, -1, 1]
+    assert decimal.Decimal(out.iloc[0]["d_lost"]) == decimal.Decimal("-12.50")
+    untimed = next(hourly_live.session_hour_update(("s", None), iter([first]), State()))
+    assert untimed.iloc[0][["d_total", "d_abandoned", "d_converted"]].tolist() == [1, 0, 0]
 
 
 def _write_piece(spark, folder, name, payloads):
