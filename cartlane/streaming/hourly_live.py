@@ -26,14 +26,12 @@ session-hours they fall in. No record is dropped for being late.
 from __future__ import annotations
 
 import decimal
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cartlane.functions.money import line_amount, money
 from cartlane.functions.timecols import utc_hour
@@ -95,44 +93,50 @@ def _amount(row: Column) -> Column:
     return F.coalesce(line_amount(row["price"], row["quantity"]), _zero())
 
 
-def _contribution(exists: bool, hour, has_add: bool, has_complete: bool,
-                  value: decimal.Decimal) -> tuple[int, int, int, decimal.Decimal]:
-    """(sessions, abandoned, converted, revenue lost) that one session-hour adds to its hour."""
-    if not exists:
-        return 0, 0, 0, decimal.Decimal(0)
-    timed = hour is not None
-    abandoned = timed and has_add and not has_complete
-    converted = timed and has_complete
-    return 1, int(abandoned), int(converted), value if abandoned else decimal.Decimal(0)
-
-
-def session_hour_update(key: tuple, frames: Iterator[pd.DataFrame],
-                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a session-hour's new changes into its state; emit its contribution change."""
-    _, hour = key
-    if hour is not None and pd.isna(hour):
-        hour = None
-    if state.exists:
-        has_add, has_complete, text = state.get
-        value, existed = decimal.Decimal(text), True
-    else:
-        has_add, has_complete, value, existed = False, False, decimal.Decimal(0), False
-    before = _contribution(existed, hour, has_add, has_complete, value)
-    for frame in frames:
-        has_add = has_add or bool(frame["has_add"].fillna(False).any())
-        has_complete = has_complete or bool(frame["has_complete"].fillna(False).any())
-        for change in frame["value_change"]:
-            if change is not None and not pd.isna(change):
-                value += decimal.Decimal(change)
-    after = _contribution(True, hour, has_add, has_complete, value)
-    state.update((has_add, has_complete, str(value)))
-    yield pd.DataFrame({
-        "hour": pd.array([hour], dtype="Int32"),
-        "d_total": [after[0] - before[0]],
-        "d_abandoned": [after[1] - before[1]],
-        "d_converted": [after[2] - before[2]],
-        "d_lost": [str(after[3] - before[3])],
-    })
+def _session_hour_updater():
+    """Build the state function; it is self-contained so that it ships to Python workers by value."""
+
+    def contribution(exists, hour, has_add, has_complete, value):
+        # (sessions, abandoned, converted, revenue lost) one session-hour adds to its hour.
+        if not exists:
+            return 0, 0, 0, decimal.Decimal(0)
+        timed = hour is not None
+        abandoned = timed and has_add and not has_complete
+        converted = timed and has_complete
+        return 1, int(abandoned), int(converted), value if abandoned else decimal.Decimal(0)
+
+    def update(key, frames, state):
+        _, hour = key
+        if hour is not None and pd.isna(hour):
+            hour = None
+        if state.exists:
+            has_add, has_complete, text = state.get
+            value, existed = decimal.Decimal(text), True
+        else:
+            has_add, has_complete, value, existed = False, False, decimal.Decimal(0), False
+        before = contribution(existed, hour, has_add, has_complete, value)
+        for frame in frames:
+            has_add = has_add or bool(frame["has_add"].fillna(False).any())
+            has_complete = has_complete or bool(frame["has_complete"].fillna(False).any())
+            for change in frame["value_change"]:
+                if change is not None and not pd.isna(change):
+                    value += decimal.Decimal(change)
+        after = contribution(True, hour, has_add, has_complete, value)
+        state.update((has_add, has_complete, str(value)))
+        yield pd.DataFrame({
+            "hour": pd.array([hour], dtype="Int32"),
+            "d_total": [after[0] - before[0]],
+            "d_abandoned": [after[1] - before[1]],
+            "d_converted": [after[2] - before[2]],
+            "d_lost": [str(after[3] - before[3])],
+        })
+
+    return update
+
+
+# Fold a session-hour's new changes into its state and emit how its
+# contribution to its hour changed: (key, frames, state) -> one-row frames.
+session_hour_update = _session_hour_updater()
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
@@ -173,6 +177,7 @@ class LiveHourly:
                 if not _committed(spark, survivors_out):
                     (winners.select(*DEDUP_KEY, "row",
                                     F.lit(batch_id).cast("bigint").alias("batch_id"), "event_date")
+                     .repartition("event_date")
                      .write.mode("overwrite").partitionBy("event_date").parquet(survivors_out))
                 self._session_hour_changes(winners).write.mode("overwrite").parquet(changes_out)
             finally:

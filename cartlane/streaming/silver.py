@@ -71,7 +71,7 @@ def append_new(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
             {"pipeline_layer": F.lit("silver"), "processed_at": F.current_timestamp()}
         )
         fresh = conform(fresh, STREAMED_SILVER).persist()
-        fresh.write.mode("append").partitionBy("event_date").parquet(path)
+        fresh.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(path)
         return fresh
     finally:
         events.unpersist()
