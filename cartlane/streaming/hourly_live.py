@@ -116,15 +116,14 @@ def _session_hour_updater():
             has_add, has_complete, value, existed = False, False, decimal.Decimal(0), False
         before = contribution(existed, hour, has_add, has_complete, value)
         for frame in frames:
-            has_add = has_add or bool(frame["has_add"].fillna(False).any())
-            has_complete = has_complete or bool(frame["has_complete"].fillna(False).any())
-            for change in frame["value_change"]:
-                if change is not None and not pd.isna(change):
-                    value += decimal.Decimal(change)
+            has_add = has_add or bool(frame["has_add"].any())
+            has_complete = has_complete or bool(frame["has_complete"].any())
+            for change in frame["value_change"].dropna():
+                value += decimal.Decimal(change)
         after = contribution(True, hour, has_add, has_complete, value)
         state.update((has_add, has_complete, str(value)))
         yield pd.DataFrame({
-            "hour": pd.array([hour], dtype="Int32"),
+            "hour": [hour],
             "d_total": [after[0] - before[0]],
             "d_abandoned": [after[1] - before[1]],
             "d_converted": [after[2] - before[2]],
