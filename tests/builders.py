@@ -1,4 +1,7 @@
-"""Builders of small broker-record tables for tests."""
+"""Builders of small broker-record tables for tests.
+
+Every shopper, session and event built here is made up for the tests.
+"""
 
 from __future__ import annotations
 
