@@ -30,6 +30,11 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_micros(_floor_to(F.unix_micros(ts), MICROS_PER_HOUR))
 
 
+def hours_since_epoch(ts: Column) -> Column:
+    """Whole hours since 1970-01-01 00:00 UTC: a calendar-hour number for partitioning."""
+    return (_floor_to(F.unix_micros(ts), MICROS_PER_HOUR) / F.lit(MICROS_PER_HOUR)).cast("bigint")
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of `ts` in UTC."""
     days = (_floor_to(F.unix_micros(ts), MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int")

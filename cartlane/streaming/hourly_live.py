@@ -4,8 +4,9 @@ Two streaming queries, chained through an append-only table:
 
 1. The event stage reads the topic. Each micro-batch is parsed, filtered
    and deduplicated within itself; its rows are compared with the survivors
-   already recorded for the same event keys (a table partitioned by event
-   date, read only for the dates in the batch). A key that is new, or whose
+   already recorded for the same event keys (a table partitioned by the
+   event's hour, read only for the hours in the batch, sorted by session so
+   row-group statistics narrow the scan further). A key that is new, or whose
    new copy becomes the survivor (smallest product id, name, category,
    price, quantity), is a winner. The batch writes its winners and, per
    (session, hour of day), the change they bring: flags of new event types
@@ -19,7 +20,7 @@ Two streaming queries, chained through an append-only table:
    those differences into a new version. State restores with the checkpoint,
    so a replayed batch produces the same version again.
 
-A batch therefore costs what it touches: the dates of its events and the
+A batch therefore costs what it touches: the hours of its events and the
 session-hours they fall in. No record is dropped for being late.
 """
 
@@ -34,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cartlane.functions.money import line_amount, money
-from cartlane.functions.timecols import utc_hour
+from cartlane.functions.timecols import hours_since_epoch, utc_hour
 from cartlane.operators.reports import percentage
 from cartlane.operators.sessions import ADD, COMPLETE
 from cartlane.schemas import DEDUP_KEY, HOURLY_STATS, SURVIVOR_ORDER, conform
@@ -57,7 +58,7 @@ SURVIVORS = T.StructType([
     T.StructField("event_timestamp", T.TimestampType()),
     T.StructField("row", _ROW),
     T.StructField("batch_id", T.LongType()),
-    T.StructField("event_date", T.DateType()),
+    T.StructField("event_hour", T.LongType()),
 ])
 
 CHANGES = T.StructType([
@@ -168,16 +169,18 @@ class LiveHourly:
         if _committed(spark, survivors_out) and _committed(spark, changes_out):
             return
         cand = batch_events(batch).select(
-            *DEDUP_KEY, "event_date", F.struct(*SURVIVOR_ORDER).alias("row")
+            *DEDUP_KEY,
+            hours_since_epoch(F.col("event_timestamp")).alias("event_hour"),
+            F.struct(*SURVIVOR_ORDER).alias("row"),
         ).persist()
         try:
             winners = self._winners(spark, cand, batch_id).persist()
             try:
                 if not _committed(spark, survivors_out):
                     (winners.select(*DEDUP_KEY, "row",
-                                    F.lit(batch_id).cast("bigint").alias("batch_id"), "event_date")
-                     .repartition("event_date")
-                     .write.mode("overwrite").partitionBy("event_date").parquet(survivors_out))
+                                    F.lit(batch_id).cast("bigint").alias("batch_id"), "event_hour")
+                     .repartition("event_hour").sortWithinPartitions("session_id")
+                     .write.mode("overwrite").partitionBy("event_hour").parquet(survivors_out))
                 self._session_hour_changes(winners).write.mode("overwrite").parquet(changes_out)
             finally:
                 winners.unpersist()
@@ -186,18 +189,18 @@ class LiveHourly:
 
     def _winners(self, spark: SparkSession, cand: DataFrame, batch_id: int) -> DataFrame:
         """Rows of the batch that are new event keys or new survivors of known keys."""
-        dates = [r[0] for r in cand.select("event_date").distinct().collect()]
-        known = [d for d in dates if d is not None]
-        on_dates = F.col("event_date").isin(known) if known else F.lit(False)
-        if any(d is None for d in dates):
-            on_dates = on_dates | F.col("event_date").isNull()
-        earlier = self._earlier(spark, self.survivors, SURVIVORS, batch_id).filter(on_dates)
-        old = earlier.groupBy(*DEDUP_KEY, "event_date").agg(F.min("row").alias("old_row"))
+        hours = [r[0] for r in cand.select("event_hour").distinct().collect()]
+        known = [h for h in hours if h is not None]
+        on_hours = F.col("event_hour").isin(known) if known else F.lit(False)
+        if any(h is None for h in hours):
+            on_hours = on_hours | F.col("event_hour").isNull()
+        earlier = self._earlier(spark, self.survivors, SURVIVORS, batch_id).filter(on_hours)
+        old = earlier.groupBy(*DEDUP_KEY, "event_hour").agg(F.min("row").alias("old_row"))
 
         c, o = cand.alias("c"), old.alias("o")
         cond = [F.col("c." + k) == F.col("o." + k) for k in ("user_id", "session_id", "event_type")]
         cond += [F.col("c.event_timestamp").eqNullSafe(F.col("o.event_timestamp")),
-                 F.col("c.event_date").eqNullSafe(F.col("o.event_date"))]
+                 F.col("c.event_hour").eqNullSafe(F.col("o.event_hour"))]
         joined = c.join(o, cond, "left").select("c.*", "o.old_row")
         is_new = F.col("old_row").isNull()
         changed = is_new | (F.col("row") < F.col("old_row"))

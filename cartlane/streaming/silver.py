@@ -1,14 +1,16 @@
 """Keeping the clean table current from the topic stream.
 
-Every micro-batch is parsed, filtered and deduplicated like the batch
-rebuild, then anti-joined against the rows already in the streamed table, so
-each event key is written once however late its copies arrive. The table is
-partitioned by the event's UTC date and the anti-join reads only the dates
-present in the batch, so a batch costs what it touches, not the whole table.
-
-The table itself is the deduplication state: a batch that is replayed after
-a failure finds its own rows already written and adds nothing. No state
-store grows with the number of distinct events.
+Records are parsed and filtered like the batch rebuild, then deduplicated by
+Spark's streaming deduplication on the event key (user, session, event type,
+event time; two NULL times are equal). The state store remembers every key
+it has written, so a copy that arrives hours or weeks later is still dropped,
+and no record is dropped for being late. A batch looks up only its own keys
+in the state (RocksDB on a cluster), not the table. Which copy of a key
+survives is the first one seen.
+
+The file sink and the checkpoint commit each batch together: a restart
+writes no key twice and loses none. The table is partitioned by the event's
+UTC date.
 """
 
 from __future__ import annotations
@@ -20,73 +22,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlane.functions.timecols import utc_date
 from cartlane.operators.clean import dedupe_events, drop_incomplete, parse_events, raw_records
-from cartlane.schemas import DEDUP_KEY, SILVER, conform
+from cartlane.schemas import DEDUP_KEY, EVENT_COLUMNS, SILVER, conform
 from cartlane.sources.files import read_or_empty
 from cartlane.sources.topic import TopicSource
 
 STREAMED_SILVER = T.StructType([*SILVER.fields, T.StructField("event_date", T.DateType())])
 
 
-def key_match(left: DataFrame, right: DataFrame) -> list:
-    """Event-key equality, with two NULL times equal."""
-    conds = [left[c] == right[c] for c in DEDUP_KEY if c != "event_timestamp"]
-    conds.append(left["event_timestamp"].eqNullSafe(right["event_timestamp"]))
-    conds.append(left["event_date"].eqNullSafe(right["event_date"]))
-    return conds
-
-
 def batch_events(batch: DataFrame) -> DataFrame:
     """One micro-batch of broker records as deduplicated events with their date."""
     events = dedupe_events(drop_incomplete(parse_events(raw_records(batch))))
     return events.withColumn("event_date", utc_date(F.col("event_timestamp")))
 
 
-def rows_on_dates(spark: SparkSession, path: str, dates: list) -> DataFrame:
-    """Rows of the streamed table on the given event dates (NULL for undated rows)."""
-    table = read_or_empty(spark, path, STREAMED_SILVER)
-    known = [d for d in dates if d is not None]
-    cond = F.col("event_date").isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("event_date").isNull()
-    return table.filter(cond)
-
-
-def new_events(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
-    """The events of a batch whose key is not in the streamed table yet.
-
-    The distinct event dates of the batch are collected to prune the table
-    scan; they are bounded by the days a batch spans, not by its size.
-    """
-    dates = [r[0] for r in events.select("event_date").distinct().collect()]
-    existing = rows_on_dates(spark, path, dates).select(*DEDUP_KEY, "event_date")
-    return events.join(existing, key_match(events, existing), "left_anti")
-
-
-def append_new(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Append a batch's new events to the streamed table; returns what was appended."""
-    spark = batch.sparkSession
-    events = batch_events(batch).persist()
-    try:
-        fresh = new_events(spark, events, path).withColumns(
-            {"pipeline_layer": F.lit("silver"), "processed_at": F.current_timestamp()}
-        )
-        fresh = conform(fresh, STREAMED_SILVER).persist()
-        fresh.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(path)
-        return fresh
-    finally:
-        events.unpersist()
+def streamed_events(records: DataFrame) -> DataFrame:
+    """Stream of clean events, each event key once, with lineage and date columns."""
+    events = drop_incomplete(parse_events(raw_records(records))).select(*EVENT_COLUMNS)
+    unique = events.dropDuplicates(DEDUP_KEY)
+    return conform(
+        unique.withColumns({
+            "pipeline_layer": F.lit("silver"),
+            "processed_at": F.current_timestamp(),
+            "event_date": utc_date(F.col("event_timestamp")),
+        }),
+        STREAMED_SILVER,
+    )
 
 
 def start_silver_stream(spark: SparkSession, source: TopicSource, path: str, checkpoint: str,
                         interval: str = "30 seconds", available_now: bool = False) -> StreamingQuery:
     """Start keeping the streamed clean table at `path` current."""
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch, batch_id, path).unpersist()
-
     writer = (
-        source.read_stream(spark).writeStream.foreachBatch(each_batch)
+        streamed_events(source.read_stream(spark)).writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", path)
         .option("checkpointLocation", checkpoint)
+        .partitionBy("event_date")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval

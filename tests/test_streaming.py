@@ -51,7 +51,9 @@ def test_streamed_silver_has_the_batch_keys(spark, request, scratch, tables):
     tables_dir = request.getfixturevalue(tables)
     source = split_topic(spark, tables_dir, os.path.join(scratch, "topic"))
     path, checkpoint = os.path.join(scratch, "silver"), os.path.join(scratch, "ck")
-    silver.start_silver_stream(spark, source, path, checkpoint, available_now=True).awaitTermination()
+    for _ in range(2):
+        silver.start_silver_stream(spark, source, path, checkpoint,
+                                   available_now=True).awaitTermination()
     streamed = silver.read_streamed_silver(spark, path)
     batch = clean.clean_events(read_input(spark, tables_dir, "cart_messages"))
     keys = lambda df: Counter(tuple(r) for r in df.select(*DEDUP_KEY).collect())
