@@ -58,8 +58,21 @@ def refresh_silver(spark: SparkSession, messages: DataFrame, target: Target,
     kept by the required-field rule, kept after dedup), all observed during
     the single write job.
     """
+    return _refresh(spark, clean.raw_records(messages), target, processed_at)
+
+
+def refresh_silver_from_bronze(spark: SparkSession, bronze: DataFrame, target: Target,
+                               processed_at: dt.datetime | None = None
+                               ) -> tuple[DataFrame, dict[str, int]]:
+    """Rebuild the clean table from the landed bronze table (its `raw_event` text)."""
+    raw = bronze.select("partition", "offset", "kafka_timestamp", "raw_event")
+    return _refresh(spark, raw, target, processed_at)
+
+
+def _refresh(spark: SparkSession, raw: DataFrame, target: Target,
+             processed_at: dt.datetime | None) -> tuple[DataFrame, dict[str, int]]:
     stamp = processed_at or utc_now()
-    parsed = clean.parse_events(clean.raw_records(messages))
+    parsed = clean.parse_events(raw)
     seen = Observation("silver_parsed")
     parsed = parsed.observe(
         seen,
