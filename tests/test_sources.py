@@ -20,6 +20,9 @@ def test_kafka_source_starts_at_earliest_and_tolerates_expired_offsets():
     assert opts["failOnDataLoss"] == "false"
     override = TopicSource("b:1", format="kafka", topic="t", options={"maxOffsetsPerTrigger": "10"})
     assert override.kafka_options()["maxOffsetsPerTrigger"] == "10"
+    assert source.kafka_options(parallelism=64)["minPartitions"] == "64"
+    pinned = TopicSource("b:1", format="kafka", topic="t", options={"minPartitions": "8"})
+    assert pinned.kafka_options(parallelism=64)["minPartitions"] == "8"
 
 
 def test_gold_job_publishes_both_tables_and_summary(spark, small_tables, scratch):
