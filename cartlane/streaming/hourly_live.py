@@ -179,7 +179,7 @@ class LiveHourly:
                 if not _committed(spark, survivors_out):
                     (winners.select(*DEDUP_KEY, "row",
                                     F.lit(batch_id).cast("bigint").alias("batch_id"), "event_hour")
-                     .repartition("event_hour").sortWithinPartitions("session_id")
+                     .sortWithinPartitions("event_hour", "session_id")
                      .write.mode("overwrite").partitionBy("event_hour").parquet(survivors_out))
                 self._session_hour_changes(winners).write.mode("overwrite").parquet(changes_out)
             finally:
