@@ -5,8 +5,10 @@ Two streaming queries, chained through an append-only table:
 1. The event stage reads the topic. Each micro-batch is parsed, filtered
    and deduplicated within itself; its rows are compared with the survivors
    already recorded for the same event keys (a table partitioned by the
-   event's hour, read only for the hours in the batch, sorted by session so
-   row-group statistics narrow the scan further). A key that is new, or whose
+   event's hour, with only the folders of the batch's hours listed and read,
+   sorted by session so row-group statistics narrow the scan further). Winners are range-split by
+   (hour, session) before writing, so a busy hour is written by several tasks
+   and each task writes only a few hour folders. A key that is new, or whose
    new copy becomes the survivor (smallest product id, name, category,
    price, quantity), is a winner. The batch writes its winners and, per
    (session, hour of day), the change they bring: flags of new event types
@@ -57,8 +59,8 @@ SURVIVORS = T.StructType([
     T.StructField("event_type", T.StringType()),
     T.StructField("event_timestamp", T.TimestampType()),
     T.StructField("row", _ROW),
-    T.StructField("batch_id", T.LongType()),
     T.StructField("event_hour", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 CHANGES = T.StructType([
@@ -139,12 +141,17 @@ def _session_hour_updater():
 session_hour_update = _session_hour_updater()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists in the session's file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(target))
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
     """True when a write job has committed the folder at `path`."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    return _exists(spark, path + "/_SUCCESS")
 
 
 class LiveHourly:
@@ -164,9 +171,9 @@ class LiveHourly:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Event stage, one micro-batch of broker records."""
         spark = batch.sparkSession
-        survivors_out = f"{self.survivors}/batch_id={batch_id}"
+        marker = f"{self.survivors}/_batches/batch_id={batch_id}"
         changes_out = f"{self.changes}/batch_id={batch_id}"
-        if _committed(spark, survivors_out) and _committed(spark, changes_out):
+        if _committed(spark, marker) and _committed(spark, changes_out):
             return
         cand = batch_events(batch).select(
             *DEDUP_KEY,
@@ -176,25 +183,42 @@ class LiveHourly:
         try:
             winners = self._winners(spark, cand, batch_id).persist()
             try:
-                if not _committed(spark, survivors_out):
-                    (winners.select(*DEDUP_KEY, "row",
-                                    F.lit(batch_id).cast("bigint").alias("batch_id"), "event_hour")
+                if not _committed(spark, marker):
+                    # A retried batch may append its survivors again; repeated
+                    # survivor rows change no minimum, so that is harmless.
+                    (winners.select(*DEDUP_KEY, "row", "event_hour",
+                                    F.lit(batch_id).cast("bigint").alias("batch_id"))
+                     .repartitionByRange("event_hour", "session_id")
                      .sortWithinPartitions("event_hour", "session_id")
-                     .write.mode("overwrite").partitionBy("event_hour").parquet(survivors_out))
+                     .write.mode("append").partitionBy("event_hour", "batch_id")
+                     .parquet(self.survivors))
+                    spark.createDataFrame([], "batch_id bigint").write.mode("overwrite").parquet(
+                        marker)
                 self._session_hour_changes(winners).write.mode("overwrite").parquet(changes_out)
             finally:
                 winners.unpersist()
         finally:
             cand.unpersist()
 
+    def _survivors_of_hours(self, spark: SparkSession, hours: list, batch_id: int) -> DataFrame:
+        """Survivors recorded by earlier batches for the given event hours.
+
+        Only the folders of those hours are listed and read, so the cost does
+        not grow with the number of hours the table holds.
+        """
+        names = ["__HIVE_DEFAULT_PARTITION__" if h is None else str(h) for h in hours]
+        paths = [f"{self.survivors}/event_hour={n}" for n in names]
+        present = [p for p in paths if _exists(spark, p)]
+        if not present:
+            return spark.createDataFrame([], SURVIVORS)
+        table = (spark.read.schema(SURVIVORS).option("basePath", self.survivors)
+                 .parquet(*present))
+        return table.filter(F.col("batch_id") < F.lit(batch_id))
+
     def _winners(self, spark: SparkSession, cand: DataFrame, batch_id: int) -> DataFrame:
         """Rows of the batch that are new event keys or new survivors of known keys."""
         hours = [r[0] for r in cand.select("event_hour").distinct().collect()]
-        known = [h for h in hours if h is not None]
-        on_hours = F.col("event_hour").isin(known) if known else F.lit(False)
-        if any(h is None for h in hours):
-            on_hours = on_hours | F.col("event_hour").isNull()
-        earlier = self._earlier(spark, self.survivors, SURVIVORS, batch_id).filter(on_hours)
+        earlier = self._survivors_of_hours(spark, hours, batch_id)
         old = earlier.groupBy(*DEDUP_KEY, "event_hour").agg(F.min("row").alias("old_row"))
 
         c, o = cand.alias("c"), old.alias("o")
