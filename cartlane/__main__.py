@@ -13,7 +13,6 @@ Paths may be any Hadoop-compatible location. Use it with spark-submit, e.g.
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 import json
 import logging
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from builders import event, records
 from cartlane.operators import clean, reports
 from cartlane.plans.jobs import Outbox
-from cartlane.schemas import BROKER_RECORD, DEDUP_KEY
+from cartlane.schemas import DEDUP_KEY
 from cartlane.sources.tables import read_input
 from cartlane.sources.topic import TopicSource, exact_glob
 from cartlane.streaming import abandonment, bronze, hourly_live, silver
