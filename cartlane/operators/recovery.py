@@ -10,7 +10,7 @@ measured size is under the broadcast threshold and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlane.functions.tiers import (
@@ -176,3 +176,21 @@ def engagement_rates(ledger: DataFrame, engagement: DataFrame) -> DataFrame:
         (F.col("opened") / F.col("sessions")).alias("open_rate"),
         (F.col("clicked") / F.col("sessions")).alias("click_rate"),
     ).orderBy("tier", "channel")
+
+
+def ledger_duplicates(ledger: DataFrame) -> DataFrame:
+    """Per recovery run: ledger rows, carts, copies of rows and carts sent again.
+
+    copies counts rows that repeat a (run, session, user) already written by
+    the same run (a retried append); resent_carts counts carts that an
+    earlier run (smaller run id) had already sent. A missing user is one key.
+    """
+    per_cart = ledger.groupBy("run_id", *CART_KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    first_run = F.min("run_id").over(Window.partitionBy(*CART_KEY))
+    marked = per_cart.withColumn("_resent", F.col("run_id") > first_run)
+    return marked.groupBy("run_id").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("carts"),
+        (F.sum("_rows") - F.count(F.lit(1))).cast("bigint").alias("copies"),
+        F.count_if(F.col("_resent")).alias("resent_carts"),
+    ).orderBy("run_id")

@@ -264,3 +264,8 @@ def recovery_attribution(spark: SparkSession, tables_dir: str, window_days: int
 def category_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Abandonment and the value left in carts per product category."""
     return attribution.category_abandonment(silver(spark, tables_dir))
+
+
+def ledger_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recovery run, copies written by retried appends and carts sent again."""
+    return recovery.ledger_duplicates(ledger_history(spark, tables_dir))

@@ -471,6 +471,22 @@ SELECT a.category, CAST(count(*) AS BIGINT) AS carts,
 FROM adds a JOIN sess s USING (session_id, user_id)
 GROUP BY a.category"""
 
+LEDGER_DUPLICATES_REPORT_SQL = """
+WITH per_cart AS (
+    SELECT run_id, session_id, user_id, count(*) AS n FROM recovery_log
+    GROUP BY run_id, session_id, user_id
+),
+firsts AS (
+    SELECT session_id, user_id, min(run_id) AS first_run FROM per_cart
+    GROUP BY session_id, user_id
+)
+SELECT p.run_id, CAST(sum(p.n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS carts,
+       CAST(sum(p.n) - count(*) AS BIGINT) AS copies,
+       CAST(count(*) FILTER (WHERE p.run_id > f.first_run) AS BIGINT) AS resent_carts
+FROM per_cart p JOIN firsts f
+  ON p.session_id = f.session_id AND p.user_id IS NOT DISTINCT FROM f.user_id
+GROUP BY p.run_id ORDER BY p.run_id"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 BY_QUERY = {
     "events_parsed": EVENTS_PARSED_SQL,
@@ -503,4 +519,5 @@ BY_QUERY = {
     "recovery_engagement_rates": RECOVERY_ENGAGEMENT_RATES_SQL,
     "recovery_attribution": RECOVERY_ATTRIBUTION_SQL,
     "category_abandonment": CATEGORY_ABANDONMENT_SQL,
+    "ledger_duplicates_report": LEDGER_DUPLICATES_REPORT_SQL,
 }

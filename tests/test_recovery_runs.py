@@ -54,3 +54,20 @@ def test_numeric_looking_run_ids_stay_text(spark, small_tables, scratch):
     jobs.dispatch(spark, carts, history, outbox, "0000123", dt.datetime(2026, 3, 2, 6))
     ids = {r.run_id for r in outbox.read(spark).select("run_id").distinct().collect()}
     assert ids == {"0000123"}
+
+
+def test_ledger_duplicates_counts_copies_and_resends(spark):
+    from cartlane.operators.recovery import ledger_duplicates
+
+    sent = dt.datetime(2026, 2, 3, 6, 0)
+    # A made-up ledger: run A writes c1 twice (a retried append) and c2; run B resends c1
+    # and sends a cart without a user twice.
+    rows = [("c1", "u1", "A"), ("c1", "u1", "A"), ("c2", "u2", "A"),
+            ("c1", "u1", "B"), ("c3", None, "B"), ("c3", None, "B")]
+    ledger = spark.createDataFrame(
+        [(s, u, 10.0, "standard", "email", "m", sent, r) for s, u, r in rows],
+        "session_id string, user_id string, cart_value double, tier string, channel string, "
+        "message string, sent_at timestamp, run_id string",
+    )
+    got = [tuple(r) for r in ledger_duplicates(ledger).collect()]
+    assert got == [("A", 3, 2, 1, 0), ("B", 3, 2, 1, 1)]
