@@ -48,9 +48,12 @@ def _args(argv=None) -> argparse.Namespace:
     gold.add_argument("--silver", required=True, help="clean table location")
     gold.add_argument("--lake", required=True, help="folder of the lake gold tables")
     gold.add_argument("--warehouse", required=True, help="folder or dataset of warehouse tables")
-    gold.add_argument("--warehouse-format", default="parquet")
-    gold.add_argument("--warehouse-option", action="append", default=[], metavar="KEY=VALUE")
-    gold.add_argument("--min-span-minutes", type=float, default=0)
+    gold.add_argument("--warehouse-format", default="parquet",
+                      help="format of the warehouse copies, e.g. bigquery")
+    gold.add_argument("--warehouse-option", action="append", default=[], metavar="KEY=VALUE",
+                      help="option passed to the warehouse writer; repeatable")
+    gold.add_argument("--min-span-minutes", type=float, default=0,
+                      help="keep only carts whose session lasted at least this long")
 
     rec = stages.add_parser("recovery", help="dispatch recovery messages")
     rec.add_argument("--carts", required=True, help="published abandoned-carts table")
