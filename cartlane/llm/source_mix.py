@@ -8,8 +8,9 @@ documents: it moves probabilities along directions that change neither total unt
 reach 0 or 1. At most two documents of a group stay undecided.
 
 The flight runs in bounded groups of documents in parallel. What stays undecided meets in
-new groups, far fewer each time, until one small group per source is left; its last two or
-three documents are landed on the side that brings the words nearest to the target.
+new groups, far fewer each time, until one small group per source is left. Its last two
+documents are landed on the side that brings the words nearest to the target, and a few
+swaps within the group close what gap remains.
 
 Defined cases: NULL and blank texts have size 0 and take nothing; a NULL source is a
 source of its own, last in order; repeated rows count each time; an empty table gives an
@@ -102,12 +103,35 @@ def land(sizes: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return p
 
 
+def exchange(sizes: np.ndarray, taken: np.ndarray, words: float, swaps: int = 20) -> np.ndarray:
+    """Swap taken documents for others, one for one, while that brings the total nearer to `words`."""
+    taken = taken.copy()
+    for _ in range(swaps):
+        inside, outside = np.flatnonzero(taken == 1), np.flatnonzero(taken == 0)
+        if not len(inside) or not len(outside):
+            break
+        miss = words - taken @ sizes
+        outside = outside[np.argsort(sizes[outside], kind="stable")]
+        # For each taken document, the two others nearest to the size that would be exact.
+        at = np.searchsorted(sizes[outside], sizes[inside] + miss)
+        near = np.clip(np.stack([at - 1, at]), 0, len(outside) - 1)
+        left = np.abs(miss - (sizes[outside][near] - sizes[inside]))
+        side, i = np.unravel_index(np.argmin(left), left.shape)
+        if left[side, i] >= abs(miss):
+            break
+        taken[inside[i]], taken[outside[near[side, i]]] = 0, 1
+    return taken
+
+
 def _flight(last: bool):
     def fly(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["mix", "doc_id", "size"], kind="stable")
         sizes = group["size"].to_numpy(float)
-        p = balance(sizes, group["share"].to_numpy())
-        return group.assign(share=land(sizes, p) if last else p)
+        shares = group["share"].to_numpy()
+        p = balance(sizes, shares)
+        if last:
+            p = exchange(sizes, land(sizes, p), shares @ sizes) if (shares > 0).any() else p
+        return group.assign(share=p)
     return fly
 
 
