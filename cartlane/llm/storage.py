@@ -10,10 +10,18 @@ from pyspark.sql import DataFrame
 
 from cartlane.sources.workspace import Workspace
 
+# With this setting Spark deletes a write's shuffle files once the write is done.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet under the session's workspace and read it back."""
     spark = df.sparkSession
     path = Workspace.fresh(spark, "llm").path(name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
