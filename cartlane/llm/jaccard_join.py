@@ -46,6 +46,8 @@ class JoinSettings:
     common: int = 100_000      # shingles known to be common; more or fewer change only speed
     common_share: float = 0.002
     chunk: int = 1000          # documents compared together
+    bucket: int = 500_000      # rare shingles matched together
+    bitmap_words: int = 1 << 20
 
 
 def shingles(text: bytes, hashes: WordHashes, words: int = 5) -> np.ndarray:
@@ -104,18 +106,33 @@ def _summaries(docs: DataFrame, s: JoinSettings) -> DataFrame:
                               "near array<long>, first binary"), "summaries")
 
 
+def _bitmap(ids: DataFrame, words: int) -> np.ndarray:
+    """Bits set for the hashes of the ids in column `id`, in a map of fixed size."""
+    place = F.pmod(F.xxhash64("id"), F.lit(64 * words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    table = ids.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(words, np.uint64)
+    bits[table.column("word").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
+    return bits
+
+
 def _distances(docs: DataFrame, pairs: DataFrame, s: JoinSettings) -> DataFrame:
     """a, b, distance and linked for every pair (a, b) of documents."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
+    # The bitmap lets nearly only the wanted documents through, so that texts need no shuffle.
+    bits = _bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")), s.bitmap_words)
     hashes = WordHashes()
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        place = batch.column("place").to_numpy()
+        wanted = pa.array((bits[place // 64] >> (place % 64).astype(np.uint64)) & np.uint64(1) == 1)
+        batch = batch.filter(wanted)
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"),
              pa.array([shingles(text, hashes, s.words).tobytes() for text in texts(batch)], pa.binary())],
             names=["id", "set"])
-    texts_wanted = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id")).drop("_id")
-    sets = stored(map_batches(texts_wanted, run, "id long, set binary"), "sets")
+    rows = docs.where("doc_id IS NOT NULL").select(
+        "doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(64 * s.bitmap_words)).alias("place"))
+    sets = stored(map_batches(rows, run, "id long, set binary"), "sets")
     # A pivot's pairs are dealt out in chunks, each with one copy of the pivot's set.
     sizes = pairs.groupBy(F.col("a").alias("_a")).agg(F.count(F.lit(1)).alias("n"))
     chunk = F.pmod(F.xxhash64("b"), F.floor(F.col("n") / s.chunk) + 1)
@@ -144,64 +161,76 @@ def _distances(docs: DataFrame, pairs: DataFrame, s: JoinSettings) -> DataFrame:
     return rows.groupBy("group").applyInPandas(compare, "a long, b long, distance double, linked boolean")
 
 
-def _touching(members: DataFrame, s: JoinSettings) -> DataFrame:
+_COLUMNS = (("shingle", np.uint64), ("region", np.int64), ("least", np.int32), ("rest", np.int32))
+
+
+def _pairs(table: dict[str, np.ndarray], percent: int) -> np.ndarray:
+    """Pairs of regions that share a shingle and are alike enough in size.
+
+    `table` is sorted by shingle. Each step compares rows that lie one further apart within a
+    run of equal shingles.
+    """
+    value, region, least, rest = (table[name] for name, _ in _COLUMNS)
+    found, step, left = [np.zeros((0, 2), np.int64)], 1, np.arange(len(value))
+    while True:
+        left = left[left + step < len(value)]
+        left = left[value[left] == value[left + step]]
+        if not len(left):
+            return np.unique(np.sort(np.concatenate(found), 1), axis=0)
+        right = left + step
+        most = np.minimum(rest[left], rest[right]).astype(np.int64)
+        total = least[left].astype(np.int64) + least[right] - most
+        fits = (region[left] != region[right]) & (100 * most >= percent * total)
+        found.append(np.stack([region[left][fits], region[right][fits]], 1))
+        step += 1
+
+
+def _touching(members: DataFrame, buckets: int, s: JoinSettings) -> DataFrame:
     """Pairs (a, b) of regions that may hold a link, found through shared rare shingles.
 
-    `members` has region, n_shingles and first.
+    `members` has region, n_shingles and first. Shingles travel as packed columns, one row for
+    each bucket of a batch.
     """
     def spread(batches):
         for batch in batches:
             firsts = [np.frombuffer(v.as_py(), np.uint64) for v in batch.column("first")]
-            lengths = [len(first) for first in firsts]
-            if not sum(lengths):
+            lengths = np.array([len(first) for first in firsts], np.int64)
+            if not lengths.sum():
                 continue
             n = np.repeat(batch.column("n_shingles").to_numpy(), lengths)
             table = pd.DataFrame({
-                "shingle": np.concatenate(firsts).view(np.int64),
-                "region": np.repeat(batch.column("region").to_numpy(), lengths), "least": n,
-                # Shingles from this one on: more than these cannot be shared if it is the first shared one.
-                "rest": n - np.concatenate([np.arange(k) for k in lengths])})
-            if table["region"].iloc[0] is not None and batch.column("region").to_pandas().duplicated().any():
-                table = table.groupby(["shingle", "region"], sort=False, as_index=False).agg(
+                "shingle": np.concatenate(firsts), "region": np.repeat(batch.column("region").to_numpy(), lengths),
+                "least": n,
+                # Shingles from this one on: no more are shared if this is the first shared one.
+                "rest": n - np.arange(lengths.sum()) + np.repeat(np.cumsum(lengths) - lengths, lengths)})
+            own = np.unique(batch.column("region").to_numpy(), return_counts=True)
+            crowded = table["region"].isin(own[0][own[1] > 1])
+            if crowded.any():  # copies in one region bring each shingle once
+                merged = table[crowded].groupby(["shingle", "region"], as_index=False).agg(
                     {"least": "min", "rest": "max"})
-            yield pa.RecordBatch.from_pandas(table.astype({"least": np.int32, "rest": np.int32}),
-                                             preserve_index=False)
-    rows = members.select("region", "n_shingles", "first").mapInArrow(
-        spread, "shingle long, region long, least int, rest int")
-    ordered = rows.repartition("shingle").sortWithinPartitions("shingle")
-
-    def pairs(table: dict[str, np.ndarray]) -> pd.DataFrame:
-        """Pairs within each run of equal shingles, one step of distance in the run after the other."""
-        found, step = [], 1
-        value, region, least, rest = (table[c] for c in ("shingle", "region", "least", "rest"))
-        left = np.arange(len(value) - 1)
-        while len(left):
-            left = left[left + step < len(value)]
-            left = left[value[left] == value[left + step]]
-            right = left + step
-            most = np.minimum(rest[left], rest[right]).astype(np.int64)
-            total = least[left].astype(np.int64) + least[right] - most
-            fits = (region[left] != region[right]) & (100 * most >= s.percent * total)
-            found.append(np.stack([region[left][fits], region[right][fits]], 1))
-            step += 1
-        both = np.unique(np.sort(np.concatenate(found), 1), axis=0) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame(both, columns=["a", "b"])
-
-    def match(batches):
-        held = None
-        for batch in batches:
-            held = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-            value = held.column("shingle").to_numpy()
-            # The last shingle's run may go on in the next batch.
-            done = int(np.searchsorted(value, value[-1])) if len(value) else 0
-            if done:
-                yield pa.RecordBatch.from_pandas(
-                    pairs({c: held.column(c).to_numpy()[:done] for c in held.schema.names}), preserve_index=False)
-                held = held.slice(done)
-        if held is not None and held.num_rows:
-            yield pa.RecordBatch.from_pandas(
-                pairs({c: held.column(c).to_numpy() for c in held.schema.names}), preserve_index=False)
-    return stored(ordered.mapInArrow(match, "a long, b long").distinct(), "touching")
+                table = pd.concat([table[~crowded], merged])
+            bucket = (table["shingle"].to_numpy() >> np.uint64(20)) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            names, starts = np.unique(bucket[order], return_index=True)
+            columns = [table[name].to_numpy().astype(kind)[order] for name, kind in _COLUMNS]
+            parts = zip(*(np.split(column, starts[1:]) for column in columns))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names.astype(np.int64)), pa.array([b"".join(c.tobytes() for c in p) for p in parts], pa.binary())],
+                names=["bucket", "packed"])
+
+    def match(group: pd.DataFrame) -> pd.DataFrame:
+        columns: list[list[np.ndarray]] = [[] for _ in _COLUMNS]
+        for packed in group["packed"]:
+            n, at = len(packed) // 24, 0
+            for column, (_, kind) in zip(columns, _COLUMNS):
+                column.append(np.frombuffer(packed, kind, n, at))
+                at += n * np.dtype(kind).itemsize
+        table = {name: np.concatenate(column) for (name, _), column in zip(_COLUMNS, columns)}
+        order = np.argsort(table["shingle"])
+        return pd.DataFrame(_pairs({name: column[order] for name, column in table.items()}, s.percent),
+                            columns=["a", "b"])
+    packed = members.select("region", "n_shingles", "first").mapInArrow(spread, "bucket long, packed binary")
+    return stored(packed.groupBy("bucket").applyInPandas(match, "a long, b long").distinct(), "touching")
 
 
 def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -214,7 +243,7 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     copies = filled.select("doc_id", "same").join(same, "same").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     single = same.select(F.col("first_id").alias("_id"), F.col("same").alias("_same"))
     distinct = stored(filled.join(single, (F.col("doc_id") == F.col("_id")) & (F.col("same") == F.col("_same")))
-                      .drop("_id", "_same").dropDuplicates(["doc_id"]), "distinct")
+                      .select("doc_id", "near"), "distinct")
 
     # Voronoi regions: the earliest document with a common min-hash is the proposed pivot.
     hashed = distinct.select("doc_id", F.posexplode("near").alias("k", "hash"))
@@ -226,11 +255,15 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
         F.col("pivot").alias("a"), F.col("doc_id").alias("b")), s).where("linked"), "members")
     placed = distinct.join(members.select(F.col("b").alias("doc_id"), F.col("a").alias("pivot"), "distance"),
                            "doc_id", "left")
-    placed = stored(placed.select("doc_id", "n_shingles", "first", F.coalesce("pivot", "doc_id").alias("region"),
+    placed = stored(placed.select("doc_id", F.coalesce("pivot", "doc_id").alias("region"),
                                   F.coalesce("distance", F.lit(0.0)).alias("distance")), "regions")
+    rare = filled.select(F.col("doc_id").alias("_id"), "n_shingles", "first")
+    of_region = lambda docs: docs.join(rare, F.col("doc_id") == F.col("_id")).select("region", "n_shingles", "first")
+    total = filled.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = int(total * limit) // s.bucket + 1
 
     radius = members.groupBy(F.col("a").alias("_r")).agg(F.max("distance").alias("radius"))
-    between = stored(_distances(docs, _touching(placed, s), s), "between")
+    between = stored(_distances(docs, _touching(of_region(placed), buckets, s), s), "between")
     side = lambda c, name: radius.select(F.col("_r").alias(c), F.col("radius").alias(name))
     wide = between.where("NOT linked").join(side("a", "ra"), "a", "left").join(side("b", "rb"), "b", "left").fillna(0.0)
     # The tolerance covers the rounding of distances.
@@ -239,7 +272,7 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     near = wide.select(F.col("a").alias("region"), (F.col("distance") - limit - F.col("rb")).alias("from")).union(
         wide.select("b", F.col("distance") - limit - F.col("ra"))).groupBy("region").agg(F.min("from").alias("from"))
     border = placed.join(near, "region").where(F.col("distance") >= F.col("from") - 1e-9)
-    again = _touching(border.select(F.col("doc_id").alias("region"), "n_shingles", "first"), s)
+    again = _touching(of_region(border.select("doc_id", F.col("doc_id").alias("region"))), buckets, s)
     home = lambda c, name: placed.select(F.col("doc_id").alias(c), F.col("region").alias(name))
     again = again.join(home("a", "ha"), "a").join(home("b", "hb"), "b").select(
         "a", "b", F.least("ha", "hb").alias("_a"), F.greatest("ha", "hb").alias("_b"))
