@@ -14,7 +14,7 @@ A document is its set of five-word shingles; Jaccard distance obeys the triangle
    others, the documents near enough to the border join again, each as its own region.
 
 Members of a region are never paired with each other, so a group of thousands of near copies
-costs a comparison per copy. Shingles that many documents share come last in the order.
+costs one comparison per copy. Shingles that many documents share come last in the order.
 
 Defined cases: NULL, empty and blank texts have an empty set and no links; a text with fewer
 than five words is one shingle; rows that share a doc_id count as one document; a NULL doc_id
@@ -45,13 +45,12 @@ class JoinSettings:
     words: int = 5
     common: int = 100_000      # shingles known to be common; more or fewer change only speed
     common_share: float = 0.002
-    chunk: int = 1000          # documents compared together
     bucket: int = 500_000      # rare shingles matched together
     bitmap_words: int = 1 << 20
 
 
 def shingles(text: bytes, hashes: WordHashes, words: int = 5) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles."""
+    """Sorted distinct 48-bit hashes of a text's shingles."""
     found = hashes.of(text.lower().split())
     if 0 < len(found) < words:
         found = np.concatenate([found, np.zeros(words - len(found), np.uint64)])
@@ -59,7 +58,18 @@ def shingles(text: bytes, hashes: WordHashes, words: int = 5) -> np.ndarray:
     for k in range(words):
         value = (value ^ (value >> np.uint64(31))) * _MIX + found[k:k + len(value)]
     value = (value ^ (value >> np.uint64(29))) * _MIX
-    return np.unique(value ^ (value >> np.uint64(32)))
+    return np.unique(value >> np.uint64(16))
+
+
+def pack(values: np.ndarray) -> bytes:
+    """48-bit numbers in six bytes each."""
+    return values.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    values = np.zeros((len(packed) // 6, 8), np.uint8)
+    values[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return values.view(np.uint64).ravel()
 
 
 def _common_shingles(docs: DataFrame, s: JoinSettings) -> np.ndarray:
@@ -97,7 +107,7 @@ def _summaries(docs: DataFrame, s: JoinSettings) -> DataFrame:
                 at = np.minimum(np.searchsorted(sorted_common, own), len(common) - 1)
                 place = np.where(sorted_common[at] == own, by_value[at] + 1, 0)
             keep = len(own) * (100 - s.percent) // 100 + 1
-            first.append(own[np.lexsort((own, place))[:keep]].tobytes())
+            first.append(pack(own[np.lexsort((own, place))[:keep]]))
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(same, pa.binary()),
              pa.array(near, pa.list_(pa.int64())), pa.array(first, pa.binary())],
@@ -128,37 +138,25 @@ def _distances(docs: DataFrame, pairs: DataFrame, s: JoinSettings) -> DataFrame:
         batch = batch.filter(wanted)
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"),
-             pa.array([shingles(text, hashes, s.words).tobytes() for text in texts(batch)], pa.binary())],
+             pa.array([pack(shingles(text, hashes, s.words)) for text in texts(batch)], pa.binary())],
             names=["id", "set"])
-    rows = docs.where("doc_id IS NOT NULL").select(
+    rows = docs.where("doc_id IS NOT NULL" if bits.any() else "false").select(
         "doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(64 * s.bitmap_words)).alias("place"))
     sets = stored(map_batches(rows, run, "id long, set binary"), "sets")
-    # A pivot's pairs are dealt out in chunks, each with one copy of the pivot's set.
-    sizes = pairs.groupBy(F.col("a").alias("_a")).agg(F.count(F.lit(1)).alias("n"))
-    chunk = F.pmod(F.xxhash64("b"), F.floor(F.col("n") / s.chunk) + 1)
-    dealt = pairs.join(sizes, F.col("a") == F.col("_a")).select("a", "b", chunk.alias("chunk"))
-    ones = dealt.join(sets, F.col("b") == F.col("id")).select("a", "chunk", "b", "set")
-    pivots = dealt.select("a", "chunk").distinct().join(sets, F.col("a") == F.col("id"))
-    rows = ones.unionByName(pivots.select("a", "chunk", F.lit(None).cast("long").alias("b"), "set"))
-    groups = pairs.count() // s.chunk + 1
-    rows = rows.withColumn("group", F.pmod(F.xxhash64("a", "chunk"), F.lit(groups)))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        alone = group["b"].isna()
-        pivot = {key: np.frombuffer(v, np.uint64) for key, v in
-                 zip(zip(group["a"][alone], group["chunk"][alone]), group["set"][alone])}
-        rest = group[~alone]
-        shared, total = [], []
-        for a, part, value in zip(rest["a"], rest["chunk"], rest["set"]):
-            one, other = pivot[a, part], np.frombuffer(value, np.uint64)
-            both = len(np.intersect1d(one, other, assume_unique=True))
-            shared.append(both)
-            total.append(len(one) + len(other) - both)
-        shared, total = np.array(shared, np.int64), np.array(total, np.int64)
-        return pd.DataFrame({"a": rest["a"].astype(np.int64), "b": rest["b"].astype(np.int64),
-                             "distance": 1 - shared / np.maximum(total, 1),
-                             "linked": 100 * shared >= s.percent * total})
-    return rows.groupBy("group").applyInPandas(compare, "a long, b long, distance double, linked boolean")
+    side = lambda key: sets.select(F.col("id").alias(f"_{key}"), F.col("set").alias(f"set_{key}"))
+    both = (pairs.select("a", "b").join(side("b"), F.col("b") == F.col("_b"))
+            .join(side("a"), F.col("a") == F.col("_a")).select("a", "b", "set_a", "set_b"))
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        shared, total = np.zeros((2, batch.num_rows), np.int64)
+        for i, (one, other) in enumerate(zip(batch.column("set_a"), batch.column("set_b"))):
+            one, other = unpack(one.as_py()), unpack(other.as_py())
+            shared[i] = len(np.intersect1d(one, other, assume_unique=True))
+            total[i] = len(one) + len(other) - shared[i]
+        return pa.RecordBatch.from_arrays(
+            [batch.column("a"), batch.column("b"), pa.array(1 - shared / np.maximum(total, 1)),
+             pa.array(100 * shared >= s.percent * total)], names=["a", "b", "distance", "linked"])
+    return map_batches(both, compare, "a long, b long, distance double, linked boolean")
 
 
 _COLUMNS = (("shingle", np.uint64), ("region", np.int64), ("least", np.int32), ("rest", np.int32))
@@ -193,7 +191,7 @@ def _touching(members: DataFrame, buckets: int, s: JoinSettings) -> DataFrame:
     """
     def spread(batches):
         for batch in batches:
-            firsts = [np.frombuffer(v.as_py(), np.uint64) for v in batch.column("first")]
+            firsts = [unpack(v.as_py()) for v in batch.column("first")]
             lengths = np.array([len(first) for first in firsts], np.int64)
             if not lengths.sum():
                 continue
@@ -209,7 +207,7 @@ def _touching(members: DataFrame, buckets: int, s: JoinSettings) -> DataFrame:
                 merged = table[crowded].groupby(["shingle", "region"], as_index=False).agg(
                     {"least": "min", "rest": "max"})
                 table = pd.concat([table[~crowded], merged])
-            bucket = (table["shingle"].to_numpy() >> np.uint64(20)) % np.uint64(buckets)
+            bucket = table["shingle"].to_numpy() % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             names, starts = np.unique(bucket[order], return_index=True)
             columns = [table[name].to_numpy().astype(kind)[order] for name, kind in _COLUMNS]
