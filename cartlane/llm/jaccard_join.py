@@ -142,7 +142,8 @@ def _distances(docs: DataFrame, pairs: DataFrame, s: JoinSettings) -> DataFrame:
             names=["id", "set"])
     rows = docs.where("doc_id IS NOT NULL" if bits.any() else "false").select(
         "doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(64 * s.bitmap_words)).alias("place"))
-    sets = stored(map_batches(rows, run, "id long, set binary"), "sets")
+    # Both sides of the pairs read the same shuffle of the sets.
+    sets = map_batches(rows, run, "id long, set binary").repartition("id")
     side = lambda key: sets.select(F.col("id").alias(f"_{key}"), F.col("set").alias(f"set_{key}"))
     both = (pairs.select("a", "b").join(side("b"), F.col("b") == F.col("_b"))
             .join(side("a"), F.col("a") == F.col("_a")).select("a", "b", "set_a", "set_b"))
