@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for any realistic price with six decimals.
-PRICE_DECIMAL = "decimal(24,6)"
+# 19 digits before the point and 8 after it. Times a ten-digit quantity this fills the 38
+# digits a decimal can have, so no amount loses any.
+PRICE_DECIMAL = "decimal(27,8)"
 
 
 def line_amount(price: Column, quantity: Column) -> Column:

@@ -6,8 +6,8 @@ checkout given what happened before the outcome:
 
 * the session's behaviour without its completion events: steps reached
   (add, cart view, checkout start), events, value added, time spent;
-* the shopper's history: other sessions, and how earlier recovery messages
-  were received (sent, opened, clicked).
+* the shopper's history when the session began: earlier sessions, and the
+  recovery messages sent, opened and clicked by then.
 
 Open (abandoned) carts are then scored; a recovery run can aim messages at
 carts that are likely to convert with a nudge. Training rows are split by a
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlane.functions.money import line_amount, money
@@ -56,38 +56,40 @@ def cart_features(events: DataFrame, ledger: DataFrame, engagement: DataFrame) -
         F.bool_or(F.col("event_type") == COMPLETE).alias("_done"),
         F.sum(amount).alias("_value"),
     )
-    shoppers = per_session.groupBy("user_id").agg(F.count(F.lit(1)).alias("_sessions"))
-
     kinds = engagement.groupBy("session_id").agg(
-        F.bool_or(F.col("kind") == "open").alias("_opened"),
-        F.bool_or(F.col("kind") == "click").alias("_clicked"),
+        F.min(F.when(F.col("kind") == "open", F.col("ts"))).alias("_opened"),
+        F.min(F.when(F.col("kind") == "click", F.col("ts"))).alias("_clicked"),
     )
-    history = (
+    messages = (
         ledger.filter(F.col("user_id").isNotNull())
-        .select("session_id", "user_id").distinct()
+        .groupBy("session_id", "user_id").agg(F.min("sent_at").alias("_sent"))
         .join(kinds, "session_id", "left")
-        .groupBy("user_id")
-        .agg(
-            F.count(F.lit(1)).alias("messages_received"),
-            F.count_if(F.col("_opened")).alias("messages_opened"),
-            F.count_if(F.col("_clicked")).alias("messages_clicked"),
-        )
     )
+    # One timeline per shopper: what counts is what had happened when a session began.
+    happened = {"other_sessions": "_first", "messages_received": "_sent",
+                "messages_opened": "_opened", "messages_clicked": "_clicked"}
+    marks = lambda kind: [F.lit(int(name == kind)).alias(name) for name in happened]
+    timeline = per_session.select(*SESSION_KEY, F.col("_first").alias("_at"), *marks("other_sessions"))
+    for name in list(happened)[1:]:
+        at = F.col(happened[name])
+        timeline = timeline.unionByName(messages.filter(at.isNotNull()).select(
+            F.lit(None).cast("string").alias("session_id"), "user_id", at.alias("_at"), *marks(name)))
+    earlier = (Window.partitionBy("user_id").orderBy("_at", F.desc("other_sessions"), "session_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    history = timeline.select(
+        *SESSION_KEY, F.col("other_sessions").alias("_start"),
+        *[F.sum(name).over(earlier).alias(name) for name in happened],
+    ).filter("_start = 1").drop("_start")
+    carts = per_session.filter(F.col("adds") > 0).join(history, [*SESSION_KEY], "left")
     seconds = F.unix_seconds("_last") - F.unix_seconds("_first")
-    carts = (
-        per_session.filter(F.col("adds") > 0)
-        .join(shoppers, "user_id", "left")
-        .join(history, "user_id", "left")
-    )
     return carts.select(
         *SESSION_KEY,
         *[F.col(c).cast("double").alias(c) for c in
           ("events_before", "adds", "cart_views", "checkout_starts")],
         F.log1p(F.coalesce(F.col("_added").cast("double"), F.lit(0.0))).alias("log_value_added"),
         F.log1p(F.coalesce(seconds / 60.0, F.lit(0.0))).alias("log_minutes"),
-        (F.col("_sessions") - 1).cast("double").alias("other_sessions"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in
-          ("messages_received", "messages_opened", "messages_clicked")],
+          happened],
         F.col("_done").cast("double").alias("converted"),
         money(F.col("_value")).alias("cart_value"),
     )

@@ -33,7 +33,7 @@ log = logging.getLogger("cartlane")
 
 def utc_now() -> dt.datetime:
     """The run's clock time, taken once on the driver and used as a literal."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 # --- silver -----------------------------------------------------------------
@@ -226,7 +226,7 @@ def dispatch(spark: SparkSession, carts: DataFrame, history: DataFrame, outbox:
     (
         rows.drop("run_id")
         .write.format(outbox.format)
-        .mode("errorifexists")
+        .mode("overwrite")  # an earlier attempt under this id left no rows
         .partitionBy("channel")
         .save(outbox.run_location(run_id))
     )

@@ -30,6 +30,12 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.clean_events(messages(spark, tables_dir), jobs.utc_now())
 
 
+def complete_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events with all required fields, duplicates included: enough for distinct counts."""
+    raw = clean.raw_records(messages(spark, tables_dir))
+    return clean.drop_incomplete(clean.parse_events(raw))
+
+
 def ledger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_input(spark, tables_dir, "recovery_log")
 
@@ -115,15 +121,15 @@ def abandoned_carts_adds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.abandoned_carts(silver(spark, tables_dir), basis="adds")
 
 
-def idle_carts(spark: SparkSession, tables_dir: str, minutes: float = 30) -> DataFrame:
-    """Carts idle for `minutes` at the latest event time seen.
+def idle_carts(spark: SparkSession, tables_dir: str, minutes: float = 30, as_of=None) -> DataFrame:
+    """Carts idle for `minutes` at the time `as_of`, by default the latest event time seen.
 
     The latest event time is the maximum of the sessions' last events, so the
     moment and the carts come from the same per-session rollup.
     """
     totals = sessions.session_totals(silver(spark, tables_dir))
-    as_of = totals.agg(F.max("last_event_time")).scalar()
-    return sessions.idle_carts(sessions.carts_from_totals(totals), as_of, minutes)
+    moment = totals.agg(F.max("last_event_time")).scalar() if as_of is None else F.lit(as_of)
+    return sessions.idle_carts(sessions.carts_from_totals(totals), moment, minutes)
 
 
 def top_carts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -183,11 +189,11 @@ def returning_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sessions_per_hour_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sessions_per_hour_approx(silver(spark, tables_dir))
+    return reports.sessions_per_hour_approx(complete_events(spark, tables_dir))
 
 
 def shoppers_per_day_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.shoppers_per_day_approx(silver(spark, tables_dir))
+    return reports.shoppers_per_day_approx(complete_events(spark, tables_dir))
 
 
 def cart_value_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
