@@ -43,8 +43,8 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 class JoinSettings:
     percent: int = 75          # documents with at least this similarity are linked
     words: int = 5
-    common: int = 100_000      # shingles known to be common; more or fewer change only speed
-    common_share: float = 0.002
+    common: int = 1_000_000    # shingles known to be common; more or fewer change only speed
+    common_share: float = 0.0003
     bucket: int = 500_000      # rare shingles matched together
     bitmap_words: int = 1 << 20
 
@@ -79,7 +79,7 @@ def _common_shingles(docs: DataFrame, s: JoinSettings) -> np.ndarray:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingles(text, hashes, s.words) for text in texts(batch)]
         value, n = np.unique(np.concatenate(sets), return_counts=True)
-        often = n >= max(4, s.common_share * len(sets))
+        often = n >= max(3, s.common_share * len(sets))
         return pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(n[often])],
                                           names=["shingle", "n"])
     counts = map_batches(docs.select("text"), run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
