@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlane.llm import (
@@ -18,8 +18,10 @@ from cartlane.llm import (
 )
 from cartlane.sources.tables import read_input
 
-# Labels in this third of the documents, by a checksum of doc_id, are kept to measure the model.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+def held_out() -> Column:
+    """The third of the documents, by a checksum of doc_id, whose labels only measure the model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,9 +43,9 @@ def repeated_text_removed(spark: SparkSession, tables: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How good is each document, judged by a model of the labelled ones?"""
     docs, labels = (read_input(spark, tables, name) for name in ("documents", "labels"))
-    model = quality_model.fit(docs, labels.where(~HELD_OUT))
+    model = quality_model.fit(docs, labels.where(~held_out()))
     return quality_model.score_quality(docs, model).select(
-        "doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score",
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
