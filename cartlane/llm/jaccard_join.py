@@ -11,10 +11,11 @@ A document is its set of five-word shingles; Jaccard distance obeys the triangle
    pairs of regions to compare, without missing any.
 4. Regions whose pivots are linked are connected. By the triangle inequality, regions whose
    pivots are further apart than the link distance plus both radii are not. Between the
-   others, the documents near enough to the border join again, each as its own region.
+   others, the documents near enough to the border join again, each as its own region, unless
+   links found so far already connect them.
 
-Members of a region are never paired with each other, so a group of thousands of near copies
-costs one comparison per copy. Shingles that many documents share come last in the order.
+Documents known to be connected are never paired with each other, so a group of thousands of
+near copies costs one comparison per copy. Shingles that many documents share come last in the order.
 
 Defined cases: NULL, empty and blank texts have an empty set and no links; a text with fewer
 than five words is one shingle; rows that share a doc_id count as one document; a NULL doc_id
@@ -160,26 +161,32 @@ def _distances(docs: DataFrame, pairs: DataFrame, s: JoinSettings) -> DataFrame:
     return map_batches(both, compare, "a long, b long, distance double, linked boolean")
 
 
-_COLUMNS = (("shingle", np.uint64), ("region", np.int64), ("least", np.int32), ("rest", np.int32))
+_COLUMNS = [("shingle", np.uint64), ("region", np.int64), ("least", np.int32), ("rest", np.int32)]
 
 
 def _pairs(table: dict[str, np.ndarray], percent: int) -> np.ndarray:
-    """Pairs of regions that share a shingle and are alike enough in size.
+    """Pairs of regions of different parts that share a shingle and are alike enough in size.
 
-    `table` is sorted by shingle. Each step compares rows that lie one further apart within a
-    run of equal shingles.
+    Sorted by shingle and part, each row meets the rows of its shingle that lie beyond its own
+    part, one further with each step. Rows of one part never meet.
     """
-    value, region, least, rest = (table[name] for name, _ in _COLUMNS)
-    found, step, left = [np.zeros((0, 2), np.int64)], 1, np.arange(len(value))
+    part = table.get("part", table["region"])
+    order = np.lexsort((part, table["shingle"]))
+    part = part[order]
+    value, region, least, rest = (table[name][order] for name, _ in _COLUMNS)
+    ends = np.flatnonzero((value[1:] != value[:-1]) | (part[1:] != part[:-1])) + 1
+    ends = np.append(ends, len(value))
+    beyond = np.repeat(ends, np.diff(ends, prepend=0))
+    found, step, left = [np.zeros((0, 2), np.int64)], 0, np.arange(len(value))
     while True:
-        left = left[left + step < len(value)]
-        left = left[value[left] == value[left + step]]
+        left = left[beyond[left] + step < len(value)]
+        left = left[value[left] == value[beyond[left] + step]]
         if not len(left):
             return np.unique(np.sort(np.concatenate(found), 1), axis=0)
-        right = left + step
+        right = beyond[left] + step
         most = np.minimum(rest[left], rest[right]).astype(np.int64)
         total = least[left].astype(np.int64) + least[right] - most
-        fits = (region[left] != region[right]) & (100 * most >= percent * total)
+        fits = 100 * most >= percent * total
         found.append(np.stack([region[left][fits], region[right][fits]], 1))
         step += 1
 
@@ -187,9 +194,13 @@ def _pairs(table: dict[str, np.ndarray], percent: int) -> np.ndarray:
 def _touching(members: DataFrame, buckets: int, s: JoinSettings) -> DataFrame:
     """Pairs (a, b) of regions that may hold a link, found through shared rare shingles.
 
-    `members` has region, n_shingles and first. Shingles travel as packed columns, one row for
-    each bucket of a batch.
+    `members` has region, n_shingles and first, and may have part: regions of one part are not
+    paired. Shingles travel as packed columns, one row for each bucket of a batch.
     """
+    parts = "part" in members.columns
+    layout = _COLUMNS + [("part", np.int64)] * parts
+    width = sum(np.dtype(kind).itemsize for _, kind in layout)
+
     def spread(batches):
         for batch in batches:
             firsts = [unpack(v.as_py()) for v in batch.column("first")]
@@ -202,33 +213,33 @@ def _touching(members: DataFrame, buckets: int, s: JoinSettings) -> DataFrame:
                 "least": n,
                 # Shingles from this one on: no more are shared if this is the first shared one.
                 "rest": n - np.arange(lengths.sum()) + np.repeat(np.cumsum(lengths) - lengths, lengths)})
+            if parts:
+                table["part"] = np.repeat(batch.column("part").to_numpy(), lengths)
             own = np.unique(batch.column("region").to_numpy(), return_counts=True)
             crowded = table["region"].isin(own[0][own[1] > 1])
             if crowded.any():  # copies in one region bring each shingle once
-                merged = table[crowded].groupby(["shingle", "region"], as_index=False).agg(
+                merged = table[crowded].groupby(["shingle", "region"] + ["part"] * parts, as_index=False).agg(
                     {"least": "min", "rest": "max"})
                 table = pd.concat([table[~crowded], merged])
             bucket = table["shingle"].to_numpy() % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             names, starts = np.unique(bucket[order], return_index=True)
-            columns = [table[name].to_numpy().astype(kind)[order] for name, kind in _COLUMNS]
-            parts = zip(*(np.split(column, starts[1:]) for column in columns))
+            columns = [table[name].to_numpy().astype(kind)[order] for name, kind in layout]
+            pieces = zip(*(np.split(column, starts[1:]) for column in columns))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names.astype(np.int64)), pa.array([b"".join(c.tobytes() for c in p) for p in parts], pa.binary())],
+                [pa.array(names.astype(np.int64)), pa.array([b"".join(c.tobytes() for c in p) for p in pieces], pa.binary())],
                 names=["bucket", "packed"])
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
-        columns: list[list[np.ndarray]] = [[] for _ in _COLUMNS]
+        columns: list[list[np.ndarray]] = [[] for _ in layout]
         for packed in group["packed"]:
-            n, at = len(packed) // 24, 0
-            for column, (_, kind) in zip(columns, _COLUMNS):
+            n, at = len(packed) // width, 0
+            for column, (_, kind) in zip(columns, layout):
                 column.append(np.frombuffer(packed, kind, n, at))
                 at += n * np.dtype(kind).itemsize
-        table = {name: np.concatenate(column) for (name, _), column in zip(_COLUMNS, columns)}
-        order = np.argsort(table["shingle"])
-        return pd.DataFrame(_pairs({name: column[order] for name, column in table.items()}, s.percent),
-                            columns=["a", "b"])
-    packed = members.select("region", "n_shingles", "first").mapInArrow(spread, "bucket long, packed binary")
+        table = {name: np.concatenate(column) for (name, _), column in zip(layout, columns)}
+        return pd.DataFrame(_pairs(table, s.percent), columns=["a", "b"])
+    packed = members.mapInArrow(spread, "bucket long, packed binary")
     return stored(packed.groupBy("bucket").applyInPandas(match, "a long, b long").distinct(), "touching")
 
 
@@ -257,30 +268,34 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     placed = stored(placed.select("doc_id", F.coalesce("pivot", "doc_id").alias("region"),
                                   F.coalesce("distance", F.lit(0.0)).alias("distance")), "regions")
     rare = filled.select(F.col("doc_id").alias("_id"), "n_shingles", "first")
-    of_region = lambda docs: docs.join(rare, F.col("doc_id") == F.col("_id")).select("region", "n_shingles", "first")
+    of_region = lambda docs, *more: docs.join(rare, F.col("doc_id") == F.col("_id")).select(
+        "region", "n_shingles", "first", *more)
     total = filled.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = int(total * limit) // s.bucket + 1
 
     radius = members.groupBy(F.col("a").alias("_r")).agg(F.max("distance").alias("radius"))
     between = stored(_distances(docs, _touching(of_region(placed), buckets, s), s), "between")
+    known = smallest_reachable(copies.union(members.select("a", "b")).union(between.where("linked").select("a", "b")))
+    part = lambda c, name: known.select(F.col("node").alias(c), F.col("root").alias(name))
     side = lambda c, name: radius.select(F.col("_r").alias(c), F.col("radius").alias(name))
     wide = between.where("NOT linked").join(side("a", "ra"), "a", "left").join(side("b", "rb"), "b", "left").fillna(0.0)
     # The tolerance covers the rounding of distances.
     wide = stored(wide.where(F.col("distance") <= limit + F.col("ra") + F.col("rb") + 1e-9)
-                  .where("ra > 0 OR rb > 0"), "borders")
-    near = wide.select(F.col("a").alias("region"), (F.col("distance") - limit - F.col("rb")).alias("from")).union(
-        wide.select("b", F.col("distance") - limit - F.col("ra"))).groupBy("region").agg(F.min("from").alias("from"))
+                  .where("ra > 0 OR rb > 0").join(part("a", "pa"), "a", "left").join(part("b", "pb"), "b", "left")
+                  .withColumns({"pa": F.coalesce("pa", "a"), "pb": F.coalesce("pb", "b")}).where("pa != pb"), "borders")
+    near = wide.select(F.col("a").alias("region"), F.col("pa").alias("part"),
+                       (F.col("distance") - limit - F.col("rb")).alias("from")).union(
+        wide.select("b", "pb", F.col("distance") - limit - F.col("ra"))).groupBy("region", "part").agg(
+        F.min("from").alias("from"))
     border = placed.join(near, "region").where(F.col("distance") >= F.col("from") - 1e-9)
-    again = _touching(of_region(border.select("doc_id", F.col("doc_id").alias("region"))), buckets, s)
+    again = _touching(of_region(border.select("doc_id", F.col("doc_id").alias("region"), "part"), "part"), buckets, s)
     home = lambda c, name: placed.select(F.col("doc_id").alias(c), F.col("region").alias(name))
     again = again.join(home("a", "ha"), "a").join(home("b", "hb"), "b").select(
         "a", "b", F.least("ha", "hb").alias("_a"), F.greatest("ha", "hb").alias("_b"))
     open_pairs = wide.select(F.col("a").alias("_a"), F.col("b").alias("_b"))
     across = _distances(docs, stored(again.join(open_pairs, ["_a", "_b"], "left_semi").select("a", "b"), "across"), s)
 
-    links = copies.union(members.select("a", "b")).union(between.where("linked").select("a", "b")).union(
-        across.where("linked").select("a", "b"))
-    roots = smallest_reachable(links)
+    roots = smallest_reachable(known.toDF("a", "b").union(across.where("linked").select("a", "b")))
     return summaries.select("doc_id", "n_shingles").join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
