@@ -9,17 +9,31 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlane.functions.payload import encode_payload
-from cartlane.operators import attribution, clean, propensity, recovery, reports, sessions, visits
+from cartlane.operators import (
+    attribution,
+    clean,
+    monitoring,
+    outreach,
+    propensity,
+    recovery,
+    reports,
+    sessions,
+    visits,
+)
 from cartlane.operators.ingest import raw_sample as sample_records
 from cartlane.plans import jobs
 from cartlane.sources.tables import Target, overwrite, read_input, read_messages
 from cartlane.sources.topic import publish
 from cartlane.sources.workspace import Workspace
 
+log = logging.getLogger("cartlane")
+
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_messages(spark, tables_dir)
@@ -275,3 +289,48 @@ def category_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per recovery run, copies written by retried appends and carts sent again."""
     return recovery.ledger_duplicates(ledger_history(spark, tables_dir))
+
+
+def contact_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shoppers who must get no more messages on a channel; logs opt-outs of unknown shoppers."""
+    stops = outreach.opt_outs(engagement(spark, tables_dir), ledger_history(spark, tables_dir))
+    unknown = stops.filter(F.col("user_id").isNull()).select("callback_id").distinct().count()
+    log.info("contact suppression: %d opt-outs have no known shopper", unknown)
+    return outreach.contact_suppression(stops, recovery_actions(spark, tables_dir))
+
+
+def price_drop_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products in abandoned carts that have become cheaper since."""
+    return outreach.price_drop_offers(silver(spark, tables_dir))
+
+
+# --- monitoring --------------------------------------------------------------
+
+
+def dispatch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per streaming recovery run, the delay between a session's last event and its message."""
+    return monitoring.dispatch_latency(
+        read_input(spark, tables_dir, "stream_recovery_log"), complete_events(spark, tables_dir))
+
+
+def abandonment_alerts(spark: SparkSession, tables_dir: str, days: int = 7, limit: float = 3) -> DataFrame:
+    """Calendar hours in which far more sessions were abandoned than usual."""
+    return monitoring.abandonment_alerts(hourly_stats_by_timestamp(spark, tables_dir), days, limit)
+
+
+def payload_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types that producers really send, and what parsing loses of them."""
+    return monitoring.payload_drift(events_parsed(spark, tables_dir))
+
+
+def device_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far sessions get towards a purchase on each device."""
+    return monitoring.device_funnel(events_parsed(spark, tables_dir))
+
+
+def landing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition, the offsets never landed; every run of them is written to a table."""
+    records = read_input(spark, tables_dir, "cart_messages")
+    target = Target(Workspace.fresh(spark, "landing_gaps").path("missing_offsets"))
+    overwrite(monitoring.missing_offsets(records), target, count_as="missing_offsets")
+    return monitoring.landing_gaps(records, target.read(spark))

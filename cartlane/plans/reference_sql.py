@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the queries, used to check them independently.
 
 Each constant is one DuckDB query over views named after the input tables
-(`cart_messages`, `recovery_log`, `engagement_events`). They restate the
+(`cart_messages`, `recovery_log`, `engagement_events`, `stream_recovery_log`). They restate the
 rules in plain SQL, in a different shape from the Spark plans where that
 helps: the JSON rules are spelled out by JSON type, sessions are deduplicated
 with a window, and the hourly table is built from three aggregations joined
@@ -487,6 +487,116 @@ FROM per_cart p JOIN firsts f
   ON p.session_id = f.session_id AND p.user_id IS NOT DISTINCT FROM f.user_id
 GROUP BY p.run_id ORDER BY p.run_id"""
 
+CONTACT_SUPPRESSION_SQL = "WITH actions AS (" + RECOVERY_ACTIONS_SQL + """),
+stops AS (
+    SELECT DISTINCT callback_id, session_id, channel, user_id, kind, ts
+    FROM engagement_events WHERE kind IN ('unsubscribe', 'bounce')
+),
+known AS (
+    SELECT user_id, channel, kind, ts FROM stops WHERE user_id IS NOT NULL
+    UNION ALL
+    SELECT r.user_id, s.channel, s.kind, s.ts FROM stops s JOIN recovery_log r USING (session_id, channel)
+    WHERE s.user_id IS NULL AND r.user_id IS NOT NULL
+),
+held AS (
+    SELECT user_id, channel, bool_or(kind = 'unsubscribe') AS gone,
+           min(ts) FILTER (WHERE kind = 'unsubscribe') AS gone_at, min(ts) AS bounced_at
+    FROM known GROUP BY user_id, channel
+)
+SELECT user_id, channel, CASE WHEN gone THEN 'unsubscribe' ELSE 'bounce' END AS reason,
+       timezone('UTC', CASE WHEN gone THEN gone_at ELSE bounced_at END) AS since,
+       (SELECT count(*) FROM actions a WHERE a.user_id = h.user_id AND a.channel = h.channel) AS pending_carts
+FROM held h"""
+
+PRICE_DROP_OFFERS_SQL = "WITH " + _CARTS + """,
+priced AS (
+    SELECT * FROM silver
+    WHERE product_id IS NOT NULL AND t_us IS NOT NULL AND price > 0 AND isfinite(price)
+),
+items AS (
+    SELECT session_id, user_id, product_id, arg_max(price, t_us) AS cart_price
+    FROM priced WHERE event_type = 'add_to_cart' GROUP BY session_id, user_id, product_id
+),
+prices AS (
+    SELECT product_id, min(price) AS current_price FROM priced p
+    WHERE t_us = (SELECT max(t_us) FROM priced l WHERE l.product_id = p.product_id) GROUP BY product_id
+)
+SELECT session_id, user_id, product_id, cart_price, current_price,
+       CAST(round(CAST(cart_price AS DECIMAL(27,8)) - CAST(current_price AS DECIMAL(27,8)), 2) AS DOUBLE) AS saving
+FROM items JOIN prices USING (product_id) SEMI JOIN carts USING (session_id, user_id)
+WHERE current_price < cart_price"""
+
+DISPATCH_LATENCY_SQL = "WITH " + _SILVER + """,
+delays AS (
+    SELECT run_id, epoch_us(sent_at) - (SELECT max(t_us) FROM silver e WHERE e.session_id = s.session_id
+                                        AND e.t_us <= epoch_us(s.sent_at)) AS delay
+    FROM (SELECT DISTINCT * FROM stream_recovery_log) s
+)
+SELECT run_id, count(*) AS sends, count(*) FILTER (WHERE delay IS NULL) AS unmatched_sends,
+       quantile_disc(delay, 0.5) / 1000000 AS median_seconds, quantile_disc(delay, 0.95) / 1000000 AS p95_seconds,
+       max(delay) / 1000000 AS max_seconds
+FROM delays GROUP BY run_id"""
+
+ABANDONMENT_ALERTS_SQL = "WITH hours AS (" + HOURLY_STATS_BY_TIMESTAMP_SQL + """),
+expected AS (
+    SELECT h.hour_start, h.total_sessions, h.abandoned_sessions,
+           sum(b.abandoned_sessions) / sum(b.total_sessions) * 100 AS expected_rate
+    FROM hours h LEFT JOIN hours b
+      ON b.hour_start IN (SELECT h.hour_start - to_days(CAST(k AS INTEGER)) FROM range(1, 8) r(k))
+    WHERE h.hour_start IS NOT NULL GROUP BY ALL
+)
+SELECT *, coalesce(abandoned_sessions - total_sessions * expected_rate / 100
+                   > 3 * sqrt(total_sessions * expected_rate / 100 * (1 - expected_rate / 100)), false) AS alert
+FROM expected"""
+
+PAYLOAD_DRIFT_SQL = "WITH " + _PARSED + """,
+objects AS (
+    SELECT *, try_cast(raw_event AS JSON) AS j FROM typed
+    WHERE json_type(try_cast(raw_event AS JSON)) = 'OBJECT'
+),
+fields AS (SELECT *, unnest(json_keys(j)) AS field FROM objects),
+kinds AS (
+    SELECT *, CASE json_type(j, '$."' || field || '"')
+                  WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+                  WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+           CASE field WHEN 'user_id' THEN user_id IS NULL WHEN 'session_id' THEN session_id IS NULL
+                      WHEN 'product_id' THEN product_id IS NULL WHEN 'product_name' THEN product_name IS NULL
+                      WHEN 'category' THEN category IS NULL WHEN 'price' THEN price IS NULL
+                      WHEN 'quantity' THEN quantity IS NULL WHEN 'event_type' THEN event_type IS NULL
+                      WHEN 'timestamp' THEN event_timestamp IS NULL ELSE true END AS lost
+    FROM fields
+)
+SELECT field, json_type,
+       field IN ('user_id', 'session_id', 'product_id', 'product_name', 'category', 'price', 'quantity',
+                 'event_type', 'timestamp') AS declared,
+       count(*) AS records, count(*) FILTER (WHERE lost AND json_type <> 'null') AS lost_records,
+       min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen
+FROM kinds GROUP BY field, json_type"""
+
+DEVICE_FUNNEL_SQL = "WITH " + _PARSED + """,
+records AS (
+    SELECT session_id, event_type, CASE WHEN json_type(try_cast(raw_event AS JSON)->'device') = 'VARCHAR'
+                                        THEN try_cast(raw_event AS JSON)->>'device' END AS device
+    FROM typed WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND event_type IS NOT NULL
+),
+devices AS (SELECT DISTINCT session_id, device FROM records WHERE device IS NOT NULL),
+steps AS (
+    SELECT session_id, bool_or(event_type = 'add_to_cart') AS a, bool_or(event_type = 'cart_view') AS v,
+           bool_or(event_type = 'checkout_start') AS s, bool_or(event_type = 'checkout_complete') AS c
+    FROM records GROUP BY session_id
+)
+SELECT device, count(*) AS sessions, count(*) FILTER (WHERE a) AS added, count(*) FILTER (WHERE v) AS cart_viewed,
+       count(*) FILTER (WHERE s) AS checkout_started, count(*) FILTER (WHERE c) AS completed
+FROM steps LEFT JOIN devices USING (session_id) GROUP BY device"""
+
+LANDING_GAPS_SQL = """
+WITH places AS (SELECT DISTINCT "partition", "offset" AS o FROM cart_messages),
+steps AS (SELECT *, lead(o) OVER (PARTITION BY "partition" ORDER BY o) - o - 1 AS missing FROM places)
+SELECT "partition", min(o) AS first_offset, max(o) AS last_offset, count(*) AS records,
+       CAST(coalesce(sum(missing), 0) AS BIGINT) AS missing_offsets, count(*) FILTER (WHERE missing > 0) AS gaps,
+       coalesce(max(missing), 0) AS longest_gap
+FROM steps GROUP BY "partition\""""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 BY_QUERY = {
     "events_parsed": EVENTS_PARSED_SQL,
@@ -520,4 +630,11 @@ BY_QUERY = {
     "recovery_attribution": RECOVERY_ATTRIBUTION_SQL,
     "category_abandonment": CATEGORY_ABANDONMENT_SQL,
     "ledger_duplicates_report": LEDGER_DUPLICATES_REPORT_SQL,
+    "contact_suppression": CONTACT_SUPPRESSION_SQL,
+    "price_drop_offers": PRICE_DROP_OFFERS_SQL,
+    "dispatch_latency": DISPATCH_LATENCY_SQL,
+    "abandonment_alerts": ABANDONMENT_ALERTS_SQL,
+    "payload_drift": PAYLOAD_DRIFT_SQL,
+    "device_funnel": DEVICE_FUNNEL_SQL,
+    "landing_gaps": LANDING_GAPS_SQL,
 }

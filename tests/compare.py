@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("cart_messages", "recovery_log", "engagement_events")
+TABLES = ("cart_messages", "recovery_log", "engagement_events", "stream_recovery_log")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
