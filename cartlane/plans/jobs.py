@@ -204,14 +204,15 @@ def dispatch(spark: SparkSession, carts: DataFrame, history: DataFrame, outbox:
              rules=None) -> tuple[DataFrame, dict[str, int]]:
     """Send each pending priced cart its message once, recording it in the ledger.
 
-    A run id that already committed is not sent again: its rows are returned
-    as they were. Returns the run's rows and its counts by channel and tier.
+    Returns the rows sent now and their counts by channel and tier. A run id
+    that already committed sends and returns nothing.
     """
     sent_at = sent_at or utc_now()
     done = outbox.read_run(spark, run_id)
     if done.limit(1).count() > 0:
         log.info("recovery run %s already committed; nothing sent again", run_id)
-        return done, _dispatch_counts(done)
+        nothing = done.limit(0)
+        return nothing, _dispatch_counts(nothing)
     ledger = full_ledger(spark, history, outbox)
     pending = recovery.pending_carts(carts, ledger)
     actions = recovery.assign_actions(pending, *([rules] if rules else []))

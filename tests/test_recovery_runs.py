@@ -25,8 +25,9 @@ def test_dispatch_twice_sends_nothing_the_second_time(spark, small_tables, scrat
     second, counts2 = jobs.dispatch(spark, rebuilt, history, outbox, "run-2")
     assert second.count() == 0 and counts2["total"] == 0
 
-    again, _ = jobs.dispatch(spark, rebuilt, history, outbox, "run-1")
-    assert again.count() == n
+    again, counts3 = jobs.dispatch(spark, rebuilt, history, outbox, "run-1")
+    assert again.count() == 0 and counts3["total"] == 0
+    assert outbox.read(spark).count() == n
 
 
 def test_dispatch_matches_pending_priced_actions(spark, small_tables):
