@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from cartlane.llm.batches import WordHashes, map_batches, texts
 from cartlane.llm.components import smallest_reachable
-from cartlane.llm.storage import stored
+from cartlane.llm.storage import ROW, numbered, stored
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -301,6 +301,15 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
 
 def one_of_each(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest doc_id stays."""
-    groups = near_duplicates(docs, settings).where("component_id != doc_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(groups, F.col("doc_id") == F.col("_id"), "left_anti")
+    """One row of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows count one by one, so of a repeated row one stays, and different texts under one
+    doc_id, or under none, are judged apart.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows.withColumn("doc_id", F.col(ROW)), settings).select(
+        F.col("doc_id").alias("_id"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = rows.select("doc_id", ROW).join(groups, F.col(ROW) == F.col("_id")).groupBy("component_id").agg(
+        first.alias("first")).select(F.col(f"first.{ROW}").alias("_kept"))
+    return rows.join(kept, F.col(ROW) == F.col("_kept"), "left_semi").select(docs.columns)

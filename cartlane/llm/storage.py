@@ -7,13 +7,25 @@ also cuts the lineage: a lost executor costs the tasks it ran, not the whole pla
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartlane.sources.workspace import Workspace
 
 
+# Number of a row, for tables whose doc_id may be NULL or occur more than once.
+ROW = "_row"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet under the session's workspace and read it back."""
     spark = df.sparkSession
     path = Workspace.fresh(spark, "llm").path(name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number per row that every later read gives again; numbered rows keep theirs."""
+    if ROW in docs.columns:
+        return docs
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
