@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlane.llm.storage import stored
+from cartlane.llm.storage import ROW, numbered, stored
 from cartlane.llm.text_columns import word_count
 
 WEIGHTS = (1, 2, 3)
@@ -141,7 +141,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
     Returns doc_id, source, size, source_size, target and copies, plus the columns in `keep`.
     """
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *keep), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                           F.count(F.lit(1)).alias("n"))
     targets = stored(source_targets(sources, weights, max_repeats)
@@ -153,7 +153,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     rows = rows.withColumn("times", times).select(
         "doc_id", "source", "size", "source_size", "target",
         F.floor("times").alias("certain"), (F.col("times") - F.floor("times")).alias("share"),
-        F.xxhash64("doc_id").alias("mix"), "n")
+        F.xxhash64("doc_id").alias("mix"), *keep, "n")
     schema = rows.drop("n").schema
     decided, groups = [], F.floor(F.col("n") / GROUP).cast("int") + 1
     while True:
@@ -175,15 +175,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     for more in decided[1:]:
         result = result.unionByName(more)
     return result.select("doc_id", "source", "size", "source_size", "target",
-                         (F.col("certain") + F.col("share")).cast("long").alias("copies"))
+                         (F.col("certain") + F.col("share")).cast("long").alias("copies"), *keep)
 
 
 def _with_part(fly):
     return lambda group: fly(group).drop(columns="part")
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it is taken."""
-    taken = mix.where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    rows = docs.join(taken, docs.doc_id == F.col("_id")).drop("_id")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
+                     max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The documents of the mix, each row as often as it is taken."""
+    rows = numbered(docs)
+    taken = mix_sources(rows, weights, max_repeats, keep=(ROW,)).where("copies > 0").select(
+        F.col(ROW).alias("_taken"), "copies")
+    rows = rows.join(taken, F.col(ROW) == F.col("_taken"))
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        [name for name in docs.columns if name != ROW])

@@ -2,7 +2,8 @@
 
 Each stage reads what the one before wrote, so a failed run can start again from its last
 finished table. Stages take (spark, docs, tables) and return documents; the last returns the
-pieces of the packed sequences.
+pieces of the packed sequences. The first stage numbers the rows, so that each is judged by
+itself even where doc_id is NULL or occurs more than once.
 
     python corpus_pipeline.py <folder of tables>
 """
@@ -15,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlane.llm import jaccard_join, packing, quality_rules, repeated_text, source_mix
-from cartlane.llm.storage import stored
+from cartlane.llm.storage import ROW, numbered, stored
 from cartlane.sources.tables import read_input
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    poor = quality_rules.judge_quality(docs).where("NOT kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(poor, docs.doc_id.eqNullSafe(F.col("_id")), "left_anti")
+    rows = numbered(docs)
+    judged = quality_rules.judge_quality(rows.withColumn("doc_id", F.col(ROW)))
+    poor = judged.where("NOT kept").select(F.col("doc_id").alias("_id"))
+    return rows.join(poor, F.col(ROW) == F.col("_id"), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -38,7 +41,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often as the balanced mix of sources takes them."""
-    return source_mix.repeat_documents(docs, source_mix.mix_sources(docs))
+    return source_mix.repeat_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

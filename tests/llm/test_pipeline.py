@@ -33,3 +33,19 @@ def test_one_copy_of_a_repeated_row_stays(spark):
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = stored(stage(spark, docs, ""), "stage")
     assert Counter(r.text for r in docs.collect()) == Counter(texts)
+
+
+def test_a_poor_row_takes_no_other_along(spark):
+    rng = random.Random(2)
+    good = [invented_text(rng) for _ in range(4)]
+    docs = documents(spark, [(None, good[0]), (None, good[1]), (None, "poor"), (7, good[2]), (7, "poor"), (8, good[3])])
+    left = corpus_pipeline.drop_poor_documents(spark, docs, "")
+    assert sorted(r.text for r in left.collect()) == sorted(good)
+
+
+def test_the_mix_repeats_each_row_by_itself(spark):
+    rng = random.Random(3)
+    rows = [(None if i % 3 == 0 else i % 3, invented_text(rng, 50)) for i in range(30)]
+    # One source alone is taken whole, every row once.
+    mixed = corpus_pipeline.mix_to_weights(spark, documents(spark, rows), "")
+    assert Counter((r.doc_id, r.text) for r in mixed.collect()) == Counter(rows)
