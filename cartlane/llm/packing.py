@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 from dataclasses import dataclass
 from zlib import crc32
@@ -39,11 +40,13 @@ class PackingSettings:
 
 
 def load_vocabulary(path: str):
-    """The tokenizer of a tiktoken rank file; it treats all text as ordinary text."""
+    """The tokenizer of a tiktoken rank file, with the added tokens of the .json file beside it."""
     import tiktoken
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut(length: int, settings: PackingSettings) -> list[int]:
@@ -97,14 +100,15 @@ def pack_documents(docs: DataFrame, vocabulary: str,
                    settings: PackingSettings = PackingSettings()) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
 
-    `vocabulary` is the path of a tiktoken rank file that every executor can read.
+    `vocabulary` is the path of a tiktoken rank file that every executor can read, as it can the
+    .json file of the same name.
     """
     def tokenise(batches):
         encoder = load_vocabulary(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()),
+                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"),
                                 END_TOKEN).astype("<u4")
                 start = 0
                 for length in cut(len(ids), settings):

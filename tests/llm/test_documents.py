@@ -148,8 +148,11 @@ def test_mix_comes_near_its_targets(spark, empty):
     assert source_mix.mix_sources(empty).count() == 0
 
 
-def test_packing_places_every_token_once(docs, texts, empty):
+def test_packing_places_every_token_once(spark, texts, empty):
     path = packing.default_vocabulary()
+    # Made-up texts that hold the vocabulary's added token.
+    texts = [*texts, "one<|endoftext|>two", "<|endoftext|> <|endoftext|><|endoftext", "a <|endoftext|>\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(path), "byte_bpe_50k.json"))
     pieces = packing.pack_documents(docs, path).toPandas()
