@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame
 
 from cartlane.llm.batches import map_batches
 
-# Comments, declarations and elements whose content is never text.
+# Comments, declarations and elements whose content is never text. A head needs no rule of its
+# own: it may end without a tag, and all that it can hold is dropped or empty.
 _DROPPED = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*>"
-    r"|<(script|style|head|noscript|template|svg|math|iframe|object|canvas|audio|video|select|textarea|button)"
-    r"(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)",
+    r"|<(script|style|title|noscript|template|svg|math|iframe|object|canvas|audio|video|select|textarea|button)"
+    r"(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>",
     re.S | re.I)
+# Those that hold plain characters up to their closing tag, or to the end of the page.
+_RAW = frozenset("script style title noscript iframe textarea".split())
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -56,9 +59,27 @@ class Block:
     furniture: bool  # inside page furniture
 
 
+def without_dropped(html: str) -> str:
+    """The page without elements that hold no text; where one is never closed, only its tag goes."""
+    kept, at, unclosed = [], 0, set()
+    while found := _DROPPED.search(html, at):
+        kept.append(html[at:found.start()])
+        at = found.end()
+        name = (found[1] or "").lower()
+        if not name or name in unclosed or name in ("svg", "math") and found[0].endswith("/>"):
+            continue
+        if closing := re.compile(rf"</{name}\s*>", re.I).search(html, at):
+            at = closing.end()
+        elif name in _RAW:
+            at = len(html)
+        else:
+            unclosed.add(name)
+    return " ".join([*kept, html[at:]])
+
+
 def text_blocks(html: str) -> list[Block]:
     """Text blocks of a page in order, white space collapsed."""
-    html = _DROPPED.sub(" ", html)
+    html = without_dropped(html)
     blocks: list[Block] = []
     pieces: list[str] = []
     linked = 0

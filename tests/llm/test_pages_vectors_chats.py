@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlane.llm.chat_format import ChatWindows, chat_digests, format_chats
-from cartlane.llm.html_text import extract_pages
+from cartlane.llm.html_text import extract_pages, main_text, trained_tree
 from cartlane.llm.nearest import SearchSettings, nearest_by_product
 
 # A made-up page with the usual furniture around an article.
@@ -35,6 +35,16 @@ def test_article_text_without_furniture(spark):
     assert got[2].text == got[3].text == ""
 
 
+@pytest.mark.parametrize("old, new", [
+    ("</head><body>", "<body>"), ("</head><body>", ""), ("</style></head>", "</style><meta charset=utf-8>"),
+    ("<article>", '<article><svg class="icon" viewBox="0 0 1 1"/>'), ("<article>", "<article><math/>"),
+    ("<article>", "<article><video src=v>"), ("<p>Short.", "<svg/><p>Short.<svg><text>No</text></svg>")])
+def test_unclosed_elements_leave_the_article(old, new):
+    assert old in PAGE
+    tree = trained_tree()
+    assert main_text(PAGE.replace(old, new), tree) == main_text(PAGE, tree) != ""
+
+
 @pytest.mark.parametrize("settings", [SearchSettings(), SearchSettings(pivots=5, block_rows=40, query_rows=4)])
 def test_search_matches_brute_force(spark, settings):
     rng = np.random.default_rng(1)
