@@ -8,9 +8,10 @@ query is sent only to groups where that bound reaches the score it already has.
 
 Components are turned into whole numbers first, floor(256 x), so that scores are exact and
 ties are real. Vectors that are NULL or hold NULL or non-finite components take no part;
-shorter vectors count as padded with zeros. Equal scores go to the smaller vec_id, repeated
-rows count each time, extra columns are ignored, an empty table gives an empty result, and a
-query with fewer than k candidates gets them all.
+shorter vectors count as padded with zeros. Equal scores go to the smaller vec_id, extra
+columns are ignored, an empty table gives an empty result, and a query with fewer than k
+candidates gets them all. Repeated rows count each time as matches, but ask only once; each
+of several vectors under one vec_id asks for itself.
 """
 
 from __future__ import annotations
@@ -37,14 +38,17 @@ class SearchSettings:
 def best_matches(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k best rows of `data` for every query, the query's own vec_id left out.
 
-    Both have vec_id and vector; queries also have `least`, a score below which no match counts.
+    Both have vec_id and vector; queries also have `twin`, which tells vectors of one vec_id
+    apart, and `least`, a score below which no match counts. Repeated queries are answered once.
     """
+    queries = queries.drop_duplicates(["vec_id", "twin"])
     left, right = (np.stack([np.frombuffer(v) for v in side["vector"]]) for side in (queries, data))
     # Every partial sum of a product is a whole number below this bound; 2^24 is float32's.
     largest = np.sqrt((left ** 2).sum(1).max() * (right ** 2).sum(1).max())
     if largest < 2 ** 24:
         left, right = left.astype(np.float32), right.astype(np.float32)
     query_ids, ids, least = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy(), queries["least"].to_numpy()
+    twins = queries["twin"].to_numpy()
     found = []
     for start in range(0, len(left), 256):
         part = slice(start, start + 256)
@@ -54,10 +58,11 @@ def best_matches(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFr
         if scores.shape[1] > k:
             bar = np.maximum(bar, np.partition(scores, -k, axis=1)[:, -k])
         rows, columns = np.nonzero((scores >= bar[:, None]) & (scores > -np.inf))
-        found.append(pd.DataFrame({"query_id": query_ids[part][rows], "vec_id": ids[columns],
+        found.append(pd.DataFrame({"query_id": query_ids[part][rows], "twin": twins[part][rows], "vec_id": ids[columns],
                                    "score": scores[rows, columns].astype(np.int64)}))
-    table = pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-    return table.groupby("query_id").head(k)
+    table = pd.concat(found).sort_values(["query_id", "twin", "score", "vec_id"],
+                                        ascending=[True, True, False, True])
+    return table.groupby(["query_id", "twin"]).head(k)
 
 
 def whole_vectors(column: pa.ListArray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,15 +111,15 @@ def nearest_by_product(vectors: DataFrame, queries: Column, k: int = 5,
                              F.lit(0).cast("long").alias("score"))
     blocks = [-(-summary[c]["n"] // settings.block_rows) if c in summary else 1 for c in range(len(pivots))]
     block = F.pmod(F.xxhash64("vec_id"), F.get(F.array(*map(F.lit, blocks)), F.col("cell"))).cast("int")
-    placed = placed.withColumn("block", block)
-    matches = "query_id long, vec_id long, score long"
+    placed = placed.withColumn("block", block).withColumn("twin", F.xxhash64("vector"))
+    matches = "query_id long, twin long, vec_id long, score long"
+    none = pd.DataFrame({"query_id": [], "twin": [], "vec_id": [], "score": []}).astype(np.int64)
 
     def within(group: pd.DataFrame) -> pd.DataFrame:
         asking = group[group["asks"]].assign(least=-np.inf)
-        return best_matches(asking, group, k) if len(asking) else pd.DataFrame(
-            {"query_id": [], "vec_id": [], "score": []}).astype(np.int64)
+        return best_matches(asking, group, k) if len(asking) else none
     own = stored(placed.groupBy("cell", "block").applyInPandas(within, matches), "own")
-    reached = own.groupBy(F.col("query_id").alias("_q")).agg(
+    reached = own.groupBy(F.col("query_id").alias("_q"), F.col("twin").alias("_t")).agg(
         F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("least"))
 
     def send(batches):
@@ -135,20 +140,20 @@ def nearest_by_product(vectors: DataFrame, queries: Column, k: int = 5,
                 if go.any():
                     yield pa.RecordBatch.from_pandas(
                         asking[go].assign(cell=np.int32(cell), block=np.int32(part), least=least[go])
-                        [["vec_id", "vector", "least", "cell", "block", "part"]], preserve_index=False)
+                        [["vec_id", "twin", "vector", "least", "cell", "block", "part"]], preserve_index=False)
     parts = -(-sum(r["q"] for r in summary.values()) // settings.query_rows)
-    asking = placed.where("asks").join(reached, F.col("vec_id") == F.col("_q"), "left").drop("_q")
+    asking = placed.where("asks").join(
+        reached, (F.col("vec_id") == F.col("_q")) & (F.col("twin") == F.col("_t")), "left").drop("_q", "_t")
     asking = asking.withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(max(1, parts))).cast("int"))
-    sent = asking.select("vec_id", "vector", "least", "cell", "block", "part").mapInArrow(
-        send, "vec_id long, vector binary, least double, cell int, block int, part int")
+    sent = asking.select("vec_id", "twin", "vector", "least", "cell", "block", "part").mapInArrow(
+        send, "vec_id long, twin long, vector binary, least double, cell int, block int, part int")
     offered = placed.select("vec_id", "vector", "cell", "block",
                             F.explode(F.sequence(F.lit(0), F.lit(max(0, parts - 1)))).alias("part"))
 
     def across(asked: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
-        return best_matches(asked, data, k) if len(asked) and len(data) else pd.DataFrame(
-            {"query_id": [], "vec_id": [], "score": []}).astype(np.int64)
+        return best_matches(asked, data, k) if len(asked) and len(data) else none
     keys = ("cell", "block", "part")
     other = sent.groupBy(*keys).cogroup(offered.groupBy(*keys)).applyInPandas(across, matches)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "twin").orderBy(F.desc("score"), "vec_id")
     return (own.unionByName(other).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -61,6 +61,20 @@ def test_search_matches_brute_force(spark, settings):
     assert sorted(map(tuple, got)) == want
 
 
+@pytest.mark.parametrize("settings", [SearchSettings(), SearchSettings(pivots=4, block_rows=5, query_rows=2)])
+def test_repeated_queries_ask_once(spark, settings):
+    rng = np.random.default_rng(2)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.integers(-9, 9, (40, 4)).astype(float))]
+    rows += [rows[0]] * 4 + [rows[3]] * 2 + [(20, [1.0, 2.0, 3.0, 4.0])]
+    got = nearest_by_product(spark.createDataFrame(rows, "vec_id long, embedding array<float>"),
+                             F.col("vec_id") % 20 == 0, 5, settings).collect()
+    want = []
+    for q, vector in {(i, tuple(v)) for i, v in rows if i % 20 == 0}:
+        best = sorted((-int(256 * 256 * np.dot(v, vector)), i) for i, v in rows if i != q)[:5]
+        want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_search_in_an_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_by_product(empty, F.col("vec_id") % 50 == 0).count() == 0
