@@ -60,15 +60,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     return df.select("source", "source_size", target.alias("target"))
 
 
-def balance(sizes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+def balance(sizes: np.ndarray, shares: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Move probabilities to 0 or 1, keeping sum(p) and sum(p * size); two or fewer stay open.
 
-    Three open documents at a time span one direction that changes neither total.
+    Three open documents at a time span one direction that changes neither total. Going up or
+    down it with odds that favour the shorter way keeps every document's expectation.
     """
     p = shares.astype(float).tolist()
     size = sizes.astype(float).tolist()
     open_ = [i for i, x in enumerate(p) if 1e-9 < x < 1 - 1e-9]
     active, rest = open_[:3], open_[3:][::-1]
+    draws = iter(rng.random(len(open_)).tolist())  # every step decides a document at least
     while len(active) == 3:
         a, b, c = active
         move = (size[c] - size[b], size[a] - size[c], size[b] - size[a])
@@ -76,8 +78,7 @@ def balance(sizes: np.ndarray, shares: np.ndarray) -> np.ndarray:
             move = (1.0, -1.0, 0.0)
         up = min((1 - p[i] if m > 0 else p[i]) / abs(m) for i, m in zip(active, move) if m)
         down = min((p[i] if m > 0 else 1 - p[i]) / abs(m) for i, m in zip(active, move) if m)
-        # The shorter way is the likelier one in the cube method; taking it keeps reruns equal.
-        step = up if up <= down else -down
+        step = up if next(draws) * (up + down) < down else -down
         still = []
         for i, m in zip(active, move):
             p[i] = min(1.0, max(0.0, p[i] + step * m))
@@ -128,7 +129,8 @@ def _flight(last: bool):
         group = group.sort_values(["mix", "doc_id", "size"], kind="stable")
         sizes = group["size"].to_numpy(float)
         shares = group["share"].to_numpy()
-        p = balance(sizes, shares)
+        # Seeded by the hashes of the doc_ids, so that reruns agree.
+        p = balance(sizes, shares, np.random.default_rng(group["mix"].to_numpy(np.int64).view(np.uint32)))
         if last:
             p = exchange(sizes, land(sizes, p), shares @ sizes) if (shares > 0).any() else p
         return group.assign(share=p)

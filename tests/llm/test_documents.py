@@ -148,6 +148,14 @@ def test_mix_comes_near_its_targets(spark, empty):
     assert source_mix.mix_sources(empty).count() == 0
 
 
+def test_balance_is_fair_to_every_length():
+    rng = np.random.default_rng(4)
+    sizes = np.sort(rng.lognormal(5, 1, 1000).round())
+    taken = np.mean([source_mix.balance(sizes[order], np.full(1000, 0.3), rng)[np.argsort(order)]
+                     for order in (rng.permutation(1000) for _ in range(40))], axis=0)
+    assert np.abs(taken.reshape(10, 100).mean(1) - 0.3).max() < 0.04
+
+
 def test_packing_places_every_token_once(spark, texts, empty):
     path = packing.default_vocabulary()
     # Made-up texts that hold the vocabulary's added token.
