@@ -1,12 +1,18 @@
 """Language-model scores by masked pseudo-likelihood.
 
-A small network sees two words on each side of a masked word and predicts its class; within
-a class, words follow their corpus frequency. The sum of all words' conditional
+Every word is predicted from its neighbours, and the sum of all words' conditional
 log-probabilities scores a document, so fluent text scores higher per word than word salad.
 
-Word counts come from the whole corpus. The network trains on all documents: in each round
-every partition trains its own copy on the round's share, and the copies are averaged by
-the words they have seen.
+1. Every distinct word of the corpus is counted. The most frequent ones get a slot of their
+   own, all others share the remaining slots.
+2. A small network sees two words on each side of a masked word and predicts its slot, as a
+   series of turns in a Huffman tree. Untrained, it gives the slots' corpus frequencies.
+3. Words that share a slot are told apart by counts over the whole corpus: how often the word
+   follows the one before it, and how often it occurs at all. Texts meet these counts slot
+   by slot. Each pair counts once less than it occurs, so no word is foretold by itself.
+
+The network trains on all documents: in each round every partition trains its own copy on the
+round's share, and the copies are averaged by the words they have seen.
 
 Defined cases: NULL, empty and blank texts have no words, a sum of 0 and no score per word;
 repeated rows count and are scored each time; extra columns are ignored; an empty table
@@ -15,6 +21,8 @@ gives an empty result.
 
 from __future__ import annotations
 
+import heapq
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,99 +32,175 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlane.llm.batches import WordHashes, map_batches, texts
+from cartlane.llm.storage import ROW, numbered, stored
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    vocabulary: int = 1 << 15  # hashed words that are predicted
+    slots: int = 1 << 15       # what the network predicts; the upper half is shared
     context: int = 1 << 11     # hashed words that predict
-    classes: int = 64
     side: int = 2              # words seen on each side
     hidden: int = 16
     rounds: int = 2
     batch: int = 8192
     rate: float = 0.05
+    bucket: int = 1_000_000    # words in shared slots that are told apart together
+
+
+class WordNumbers(WordHashes):
+    """A number for each word, whose lowest bits are its slot."""
+
+    def __init__(self, frequent: dict[int, int], slots: int):
+        super().__init__()
+        self.frequent, self.shared = frequent, slots // 2
+
+    def __missing__(self, word: bytes) -> int:
+        found = super().__missing__(word)
+        self[word] = number = self.frequent.get(found) or found | self.shared
+        return number
 
 
-def word_stream(batch: pa.RecordBatch, hashes: WordHashes, settings: NetworkSettings):
-    """All words of a batch as numbers from 1, documents set apart by zeros; words per document."""
-    gap = np.zeros(settings.side, np.int64)
+def word_stream(batch: pa.RecordBatch, numbers: WordNumbers, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all words of a batch, documents set apart by zeros; words per document."""
+    gap = np.zeros(side, np.uint64)
     parts, sizes = [gap], []
     for text in texts(batch):
-        words = (hashes.of(text.lower().split()) % np.uint64(settings.vocabulary)).astype(np.int64) + 1
+        words = numbers.of(text.lower().split())
         parts += [words, gap]
         sizes.append(len(words))
     return np.concatenate(parts), np.array(sizes, np.int64)
 
 
-def count_words(docs: DataFrame, settings: NetworkSettings) -> np.ndarray:
-    """Occurrences of every hashed word in the corpus."""
-    def run(batches):
-        hashes, total = WordHashes(), np.zeros(settings.vocabulary + 1, np.int64)
-        for batch in batches:
-            total += np.bincount(word_stream(batch, hashes, settings)[0], minlength=len(total))
-        words = np.flatnonzero(total[1:])
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(total[1:][words])], names=["word", "n"])
-    counts = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    table = counts.toArrow()  # at most one row per vocabulary entry
-    found = np.zeros(settings.vocabulary, np.int64)
-    found[table.column("word").to_numpy()] = table.column("n").to_numpy()
-    return found
+def count_words(docs: DataFrame) -> DataFrame:
+    """word (its hash) and n, the occurrences of every distinct word in the corpus."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        counts = Counter()
+        for text in texts(batch):
+            counts.update(text.lower().split())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(WordHashes().of(list(counts)).view(np.int64)), pa.array(list(counts.values()), pa.int64())],
+            names=["word", "n"])
+    return stored(map_batches(docs.select("text"), run, "word long, n long")
+                  .groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
-def word_classes(counts: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each word, and its log-probability within the class.
+def assign_slots(words: DataFrame, slots: int) -> tuple[dict[int, int], np.ndarray]:
+    """Slots of the most frequent words by their hashes, and the occurrences in every slot."""
+    shared = slots // 2
+    top = words.orderBy(F.desc("n"), "word").limit(shared - 1).toArrow()
+    hashes, n = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
+    slot = F.col("word").bitwiseOR(F.lit(shared).cast("long")).bitwiseAND(F.lit(slots - 1).cast("long"))
+    sums = words.groupBy(slot.alias("slot")).agg(F.sum("n").alias("n")).toArrow()  # one row per slot
+    counts = np.zeros(slots, np.int64)
+    counts[sums.column("slot").to_numpy()] = sums.column("n").to_numpy()
+    np.subtract.at(counts, ((hashes | np.uint64(shared)) & np.uint64(slots - 1)).astype(np.int64), n)
+    counts[1:len(n) + 1] = n
+    return dict(zip(hashes.tolist(), range(1, len(n) + 1))), counts
 
-    Words are ordered by frequency and cut into classes of equal square-root mass.
-    """
-    order = np.argsort(-counts, kind="stable")
-    mass = np.cumsum(np.sqrt(counts[order] + 1.0))
-    belongs = np.empty(len(counts), np.int64)
-    belongs[order] = np.minimum((mass - mass[0]) / mass[-1] * classes, classes - 1).astype(np.int64)
-    weight = counts + 1.0
-    return belongs, np.log(weight / np.bincount(belongs, weight, classes)[belongs])
+
+class Tree:
+    """Huffman tree over slots: the nodes on the way to each slot, and the turn taken there."""
+
+    def __init__(self, counts: np.ndarray):
+        counts = counts.copy()
+        counts[0] = 1  # a leaf that no word has, so that every way has a turn
+        leaves = np.flatnonzero(counts)
+        size = len(leaves)
+        heap = [(n, i) for i, n in enumerate(counts[leaves].tolist())]
+        heapq.heapify(heap)
+        parent, turn = np.zeros((2, 2 * size), np.int64)
+        self.prior = np.zeros(len(counts), np.float32)  # log-odds of turning to side 1
+        for node in range(size, 2 * size - 1):
+            (n, a), (m, b) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[[a, b]], turn[b] = node, 1
+            self.prior[node - size] = np.log(m / n)
+            heapq.heappush(heap, (n + m, node))
+        at = owner = np.arange(size if size > 1 else 0)
+        steps = []
+        while len(at):
+            steps.append((owner, parent[at] - size, turn[at]))
+            at = parent[at]
+            owner, at = owner[at < 2 * size - 2], at[at < 2 * size - 2]
+        self.length = np.zeros(len(counts), np.uint8)
+        self.nodes = np.zeros((len(steps), len(counts)), np.int32)
+        self.sides = np.zeros((len(steps), len(counts)), np.float32)
+        for owner, _, _ in steps:
+            self.length[leaves[owner]] += 1
+        for up, (owner, node, side) in enumerate(steps, 1):
+            slot = leaves[owner]
+            place = self.length[slot].astype(int) - up, slot  # from the root down
+            self.nodes[place], self.sides[place] = node, 2 * side - 1
+
+    def steps(self, slots: np.ndarray):
+        """Node and side (1 or -1) of one step for all slots at a time; slots come longest way first."""
+        ends = np.searchsorted(-self.length[slots].astype(int), -np.arange(len(self.nodes)))
+        for nodes, sides, end in zip(self.nodes, self.sides, ends):
+            if end:
+                yield nodes.take(slots[:end]), sides.take(slots[:end])
 
 
 class Network:
-    """One hidden layer fed by a table per neighbour position; softmax over word classes."""
+    """One hidden layer fed by a table per neighbour position; it decides the turns in the tree."""
 
-    def __init__(self, settings: NetworkSettings, values: np.ndarray | None = None):
+    def __init__(self, settings: NetworkSettings, tree: Tree, values: np.ndarray | None = None):
         s = self.settings = settings
-        shapes = [(2 * s.side, s.context + 1, s.hidden), (s.hidden,), (s.hidden, s.classes), (s.classes,)]
+        self.tree = tree
+        shapes = [(2 * s.side, s.context + 1, s.hidden), (s.hidden,), (s.slots, s.hidden)]
         ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
         if values is None:
             values = np.random.default_rng(3).normal(0, 0.1, ends[-1]).astype(np.float32)
+            values[ends[1]:] = 0
         self.values = values.copy()
         parts = np.split(self.values, ends[:-1])
-        self.tables, self.bias, self.out, self.base = (p.reshape(x) for p, x in zip(parts, shapes))
-        self.seen = np.full(ends[-1], 1e-4, np.float32)
+        self.tables, self.bias, self.out = (p.reshape(x) for p, x in zip(parts, shapes))
+        self.seen = [np.ones(part.shape, np.float32) for part in (self.tables, self.bias, self.out)]
 
     def context(self, stream: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
         side = self.settings.side
         near = [stream[at + k] for k in range(-side, side + 1) if k]
         return [np.where(words > 0, words % self.settings.context + 1, 0) for words in near]
 
-    def forward(self, near: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and log-probabilities of the classes."""
-        hidden = np.tanh(self.bias + sum(table[words] for table, words in zip(self.tables, near)))
-        scores = hidden @ self.out + self.base
-        scores -= scores.max(1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    def forward(self, near: list[np.ndarray]) -> np.ndarray:
+        return np.tanh(self.bias + sum(table[words] for table, words in zip(self.tables, near)))
 
-    def learn(self, near: list[np.ndarray], target: np.ndarray) -> None:
+    def log_chances(self, near: list[np.ndarray], slots: np.ndarray) -> np.ndarray:
+        """Log-probability of each slot between its neighbours."""
+        order = np.argsort(-self.tree.length[slots].astype(int), kind="stable")
+        hidden, total = self.forward(near)[order], np.zeros(len(slots))
+        for node, side in self.tree.steps(slots[order]):
+            score = side * (np.einsum("ij,ij->i", hidden[:len(node)], self.out.take(node, 0)) + self.tree.prior[node])
+            total[:len(node)] += np.minimum(score, 0) - np.log1p(np.exp(-np.abs(score)))
+        logs = np.empty(len(slots))
+        logs[order] = total
+        return logs
+
+    def learn(self, near: list[np.ndarray], slots: np.ndarray) -> None:
         """One AdaGrad step on the cross-entropy of a batch."""
-        s, n = self.settings, len(target)
-        hidden, logs = self.forward(near)
-        error = np.exp(logs)
-        error[np.arange(n), target] -= 1
-        error /= n
-        back = (error @ self.out.T) * (1 - hidden ** 2)
-        cells = np.arange(s.hidden)
-        tables = [np.bincount((words[:, None] * s.hidden + cells).ravel(), back.ravel(),
-                              (s.context + 1) * s.hidden) for words in near]
-        slope = np.concatenate([*tables, back.sum(0), (hidden.T @ error).ravel(), error.sum(0)]).astype(np.float32)
-        self.seen += slope ** 2
-        self.values -= s.rate * slope / np.sqrt(self.seen)
+        order = np.argsort(-self.tree.length[slots].astype(int), kind="stable")
+        near = [words[order] for words in near]
+        hidden = self.forward(near)
+        back = np.zeros_like(hidden)
+        for node, side in self.tree.steps(slots[order]):
+            above, weights = hidden[:len(node)], self.out.take(node, 0)
+            score = np.einsum("ij,ij->i", above, weights) + self.tree.prior[node]
+            error = (0.5 * np.tanh(0.5 * score) - 0.5 * side)[:, None]
+            back[:len(node)] += error * weights
+            self._step(self.out, self.seen[2], node, error * above)  # a node belongs to one step only
+        back *= 1 - hidden ** 2
+        for table, seen, words in zip(self.tables, self.seen[0], near):
+            self._step(table, seen, words, back)
+        self._step(self.bias[None], self.seen[1][None], np.zeros(len(back), np.int64), back)
+
+    def _step(self, table: np.ndarray, seen: np.ndarray, place: np.ndarray, slopes: np.ndarray) -> None:
+        """Move the rows of a table against the sums of their slopes."""
+        order = np.argsort(place.astype(np.min_scalar_type(len(table))), kind="stable")
+        place = place[order]
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        rows, slope = place[first], np.add.reduceat(slopes.take(order, 0), first, axis=0)
+        seen[rows] += slope ** 2
+        table[rows] -= self.settings.rate * slope / np.sqrt(seen[rows])
 
 
 def _averaged(copies: DataFrame, settings: NetworkSettings) -> np.ndarray | None:
@@ -138,54 +222,109 @@ def _averaged(copies: DataFrame, settings: NetworkSettings) -> np.ndarray | None
     return np.average(networks, axis=0, weights=rows.column("n").to_numpy()).astype(np.float32)
 
 
-def train_network(docs: DataFrame, belongs: np.ndarray, settings: NetworkSettings) -> Network:
-    network = Network(settings)
+def train_network(docs: DataFrame, frequent: dict[int, int], tree: Tree, settings: NetworkSettings) -> np.ndarray:
+    """The values of a network trained on all documents."""
+    values = Network(settings, tree).values
     for turn in range(settings.rounds):
-        start = network.values
-
-        def run(batches, start=start):
+        def run(batches, start=values):
             from pyspark import TaskContext
-            own, hashes, n = Network(settings, start), WordHashes(), 0
+            own, numbers, n = Network(settings, tree, start), WordNumbers(frequent, settings.slots), 0
             for batch in batches:
-                stream, _ = word_stream(batch, hashes, settings)
+                stream = word_stream(batch, numbers, settings.side)[0]
+                stream = (stream & np.uint64(settings.slots - 1)).astype(np.int64)
                 places = np.flatnonzero(stream)
                 for first in range(0, len(places), settings.batch):
                     at = places[first:first + settings.batch]
-                    own.learn(own.context(stream, at), belongs[stream[at] - 1])
+                    own.learn(own.context(stream, at), stream[at])
                 n += len(places)
             if n:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([TaskContext.get().partitionId()]), pa.array([float(n)]),
                      pa.array([own.values.tobytes()], pa.binary())], names=["slot", "n", "network"])
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == turn).select("text")
-        values = _averaged(share.mapInArrow(run, "slot long, n double, network binary"), settings)
-        if values is not None:
-            network = Network(settings, values)
-    return network
+        trained = _averaged(share.mapInArrow(run, "slot long, n double, network binary"), settings)
+        values = values if trained is None else trained
+    return values
+
+
+def log_shares(before: np.ndarray, words: np.ndarray, slots: int) -> np.ndarray:
+    """Log-probability of each word among those of its slot, given the word before it.
+
+    All words of a slot must be there. One occurrence of each pair is set aside; what that
+    leaves open goes to the slot's words by their frequency.
+    """
+    slot = words & np.uint64(slots - 1)
+    mixed = before * _MIX
+    mixed = (mixed ^ (mixed >> np.uint64(31))) * _MIX
+    _, example, pair, pairs = np.unique(mixed + words, return_index=True, return_inverse=True, return_counts=True)
+    _, context, contexts = np.unique(mixed + slot, return_inverse=True, return_counts=True)
+    kinds = np.bincount(context[example], minlength=len(contexts))
+    _, word, n = np.unique(words, return_inverse=True, return_counts=True)
+    share = n[word] / np.bincount(slot.astype(np.int64))[slot.astype(np.int64)]
+    return np.log((pairs[pair] - 1 + kinds[context] * share) / contexts[context])
+
+
+def _shared_slots(scored: DataFrame, s: NetworkSettings) -> DataFrame:
+    """What telling apart the words of shared slots adds to each row's sum: _id and more."""
+    size = scored.agg(F.sum(F.length("rest"))).first()[0] or 0
+    buckets = size // 16 // s.bucket + 1
+
+    def spread(batches):
+        for batch in batches:
+            rest = batch.column("rest")
+            lengths = np.array([len(v.as_py()) // 16 for v in rest], np.int64)
+            if not lengths.sum():
+                continue
+            pairs = np.frombuffer(b"".join(v.as_py() for v in rest), np.uint64).reshape(-1, 2)
+            table = np.column_stack([np.repeat(batch.column(ROW).to_numpy().view(np.uint64), lengths), pairs])
+            bucket = (table[:, 2] & np.uint64(s.slots - 1)).astype(np.int64) % buckets
+            order = np.argsort(bucket, kind="stable")
+            names, starts = np.unique(bucket[order], return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names), pa.array([part.tobytes() for part in np.split(table[order], starts[1:])], pa.binary())],
+                names=["bucket", "packed"])
+
+    def tell_apart(group: pd.DataFrame) -> pd.DataFrame:
+        table = np.concatenate([np.frombuffer(v, np.uint64).reshape(-1, 3) for v in group["packed"]])
+        rows, at = np.unique(table[:, 0], return_inverse=True)
+        return pd.DataFrame({"_id": rows.view(np.int64),
+                             "more": np.bincount(at, log_shares(table[:, 1], table[:, 2], s.slots))})
+    parts = scored.select(ROW, "rest").mapInArrow(spread, "bucket long, packed binary")
+    return parts.groupBy("bucket").applyInPandas(tell_apart, "_id long, more double").groupBy("_id").agg(
+        F.sum("more").alias("more"))
 
 
 def score_documents(docs: DataFrame, settings: NetworkSettings = NetworkSettings()) -> DataFrame:
     """doc_id, n_words, log_likelihood (sum over words) and per_word of every document."""
-    belongs, within = word_classes(count_words(docs, settings), settings.classes)
-    values = train_network(docs, belongs, settings).values
-    hashes = WordHashes()
+    s = settings
+    frequent, counts = assign_slots(count_words(docs), s.slots)
+    tree = Tree(counts)
+    values = train_network(docs, frequent, tree, s)
 
     def run(batches):
-        network = Network(settings, values)
+        network, numbers = Network(s, tree, values), WordNumbers(frequent, s.slots)
 
         def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-            stream, sizes = word_stream(batch, hashes, settings)
+            words, sizes = word_stream(batch, numbers, s.side)
+            stream = (words & np.uint64(s.slots - 1)).astype(np.int64)
             places = np.flatnonzero(stream)
             logs = np.empty(len(places))
-            for first in range(0, len(places), settings.batch):
-                at = places[first:first + settings.batch]
-                word = stream[at] - 1
-                _, classes = network.forward(network.context(stream, at))
-                logs[first:first + len(at)] = classes[np.arange(len(at)), belongs[word]] + within[word]
-            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
+            for first in range(0, len(places), s.batch):
+                at = places[first:first + s.batch]
+                logs[first:first + len(at)] = network.log_chances(network.context(stream, at), stream[at])
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            # Words in shared slots, each after the word before it, to be told apart later.
+            shared = stream[places] >= s.slots // 2
+            rest = np.column_stack([words[places[shared] - 1], words[places[shared]]])
+            ends = np.cumsum(np.bincount(owner[shared], minlength=len(sizes)))[:-1]
+            packed = [part.tobytes() for part in np.split(rest, ends)][:len(sizes)]
             return pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(sums)],
-                names=["doc_id", "n_words", "log_likelihood"])
+                [batch.column("doc_id"), pa.array(sizes), pa.array(np.bincount(owner, logs, len(sizes))),
+                 pa.array(packed, pa.binary())], names=["doc_id", "n_words", "sum", "rest"])
         return map(score, batches)
-    scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
+    scored = numbered(docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n_words long, sum double, rest binary"))
+    total = F.col("sum") + F.coalesce("more", F.lit(0.0))
+    scored = scored.drop("rest").join(_shared_slots(scored, s), F.col(ROW) == F.col("_id"), "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"))
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -218,3 +218,29 @@ def test_language_model_prefers_word_order(spark, empty):
     assert fluent.mean() > shuffled.mean() + 0.3
     assert scores[scores["doc_id"] >= 3000]["log_likelihood"].tolist() == [0.0, 0.0]
     assert language_model.score_documents(empty).count() == 0
+
+
+@pytest.mark.parametrize("slots", [1 << 15, 64])
+def test_language_model_knows_every_word_and_its_neighbours(spark, slots):
+    rng = random.Random(7)
+    pair = lambda i, j: f"a{i} b{j}"
+    rows = [(n, " ".join(pair(i, i) for i in rng.choices(range(300), k=40))) for n in range(1500)]
+    rows += [(5000 + n, " ".join(pair(i, i) for i in rng.choices(range(300), k=40))) for n in range(20)]
+    rows += [(6000 + n, " ".join(pair(i, (i + n + 1) % 300) for i in rng.choices(range(300), k=40))) for n in range(20)]
+    rows += [(7000 + n, " ".join(f"once{n}x{k}" for k in range(80))) for n in range(20)]
+    settings = language_model.NetworkSettings(slots=slots, batch=512)
+    scores = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), settings).toPandas()
+    usual, swapped, once = (scores[scores["doc_id"] // 1000 == k]["per_word"].mean() for k in (5, 6, 7))
+    # All words of the first two groups are equally frequent, about 200 times each.
+    assert usual > swapped + 0.3
+    assert swapped > once + 2
+
+
+def test_shares_within_a_slot_add_up():
+    rng = np.random.default_rng(6)
+    words, before = rng.integers(0, 12, (2, 500)).astype(np.uint64) * np.uint64(4) + np.uint64(2)
+    chances = {(b, w): p for b, w, p in zip(before, words, np.exp(language_model.log_shares(before, words, 4)))}
+    for b in set(before):
+        seen = {w for c, w in chances if c == b}
+        unseen = sum((words == w).sum() for w in set(words) - seen) / 500 * len(seen) / (before == b).sum()
+        assert np.isclose(sum(chances[b, w] for w in seen) + unseen, 1)
