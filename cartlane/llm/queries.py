@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlane.llm import (
     html_text,
+    importance,
     jaccard_join,
     language_model,
     nearest,
@@ -15,13 +16,15 @@ from cartlane.llm import (
     quality_rules,
     repeated_text,
     source_mix,
+    toxicity,
+    whitening,
 )
 from cartlane.sources.tables import read_input
 
 
-def held_out() -> Column:
-    """The third of the documents, by a checksum of doc_id, whose labels only measure the model."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+def held_out(parts: int = 3, part: int = 1) -> Column:
+    """One part of the documents, by a checksum of doc_id, whose labels only measure the model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,3 +77,26 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Which five vectors score highest with every fiftieth vector?"""
     return nearest.nearest_by_product(read_input(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Where does each vector lie on the four main directions, each with unit variance?"""
+    whitened = whitening.whiten_embeddings(read_input(spark, tables, "embeddings"))
+    # Beyond a long, a deviation has no place in this column.
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely is each document toxic, judged by the labelled ones?"""
+    docs, labels = (read_input(spark, tables, name) for name in ("documents", "labels"))
+    unseen = held_out(4, 2)
+    model = toxicity.fit(docs, labels.where(~unseen))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(unseen, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents would a sample that reads like the benchmark texts take?"""
+    docs, target = (read_input(spark, tables, name) for name in ("documents", "benchmark"))
+    return importance.resample(docs, target)
