@@ -6,8 +6,10 @@ Stages:
   gold      publish abandoned carts and hourly statistics from the clean table
   recovery  send pending carts their recovery message and record it in the ledger
 
-Paths may be any Hadoop-compatible location. Use it with spark-submit, e.g.
-`spark-submit -m cartlane gold --silver s3://lake/silver --lake s3://lake/gold ...`.
+Every table NAME has three options: --NAME is its location, --NAME-format its format (parquet
+by default) and --NAME-option KEY=VALUE passes an option on to Spark's reader or writer and may
+be repeated. Locations are Hadoop-compatible paths, or names where the format has them:
+`--warehouse shop --warehouse-format bigquery` writes shop.abandoned_carts and shop.hourly_stats.
 """
 
 from __future__ import annotations
@@ -19,11 +21,25 @@ import logging
 from pyspark.sql import SparkSession
 
 from cartlane.plans import jobs
+from cartlane.schemas import BRONZE
+from cartlane.sources.ledger import Ledger
 from cartlane.sources.tables import Target
 from cartlane.sources.topic import TopicSource
 from cartlane.streaming.bronze import start_bronze
 
 
+def _add_table(parser, name: str, about: str, required: bool = True, location=None) -> None:
+    (location or parser).add_argument(f"--{name}", required=required and location is None, help=about)
+    parser.add_argument(f"--{name}-format", default="parquet", help="its format, e.g. delta or bigquery")
+    parser.add_argument(f"--{name}-option", action="append", default=[], metavar="KEY=VALUE",
+                        help="option for its reader or writer; repeatable")
+
+
+def _table(args: argparse.Namespace, name: str) -> Target:
+    options = dict(option.split("=", 1) for option in getattr(args, f"{name}_option"))
+    return Target(getattr(args, name), getattr(args, f"{name}_format"), options)
+
+
 def _args(argv=None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="cartlane", description=__doc__.splitlines()[0])
     stages = parser.add_subparsers(dest="stage", required=True)
@@ -32,33 +48,27 @@ def _args(argv=None) -> argparse.Namespace:
     bronze.add_argument("--kafka", help="bootstrap servers; omit to read broker-record files")
     bronze.add_argument("--topic", help="topic to subscribe to (with --kafka)")
     bronze.add_argument("--files", help="folder or file of Parquet broker records")
-    bronze.add_argument("--table", required=True, help="bronze table location")
+    _add_table(bronze, "table", "bronze table")
     bronze.add_argument("--checkpoint", required=True, help="checkpoint location")
-    bronze.add_argument("--format", default="parquet", help="table format")
     bronze.add_argument("--once", action="store_true", help="land what is available and stop")
 
     silver = stages.add_parser("silver", help="rebuild the clean table")
     source = silver.add_mutually_exclusive_group(required=True)
-    source.add_argument("--bronze", help="bronze table location")
     source.add_argument("--files", help="Parquet broker records")
-    silver.add_argument("--table", required=True, help="clean table location")
-    silver.add_argument("--format", default="parquet", help="table format")
+    _add_table(silver, "bronze", "bronze table", location=source)
+    _add_table(silver, "table", "clean table")
 
     gold = stages.add_parser("gold", help="publish the gold tables")
-    gold.add_argument("--silver", required=True, help="clean table location")
-    gold.add_argument("--lake", required=True, help="folder of the lake gold tables")
-    gold.add_argument("--warehouse", required=True, help="folder or dataset of warehouse tables")
-    gold.add_argument("--warehouse-format", default="parquet",
-                      help="format of the warehouse copies, e.g. bigquery")
-    gold.add_argument("--warehouse-option", action="append", default=[], metavar="KEY=VALUE",
-                      help="option passed to the warehouse writer; repeatable")
+    _add_table(gold, "silver", "clean table")
+    _add_table(gold, "lake", "folder of the lake gold tables")
+    _add_table(gold, "warehouse", "folder or dataset of the warehouse gold tables")
     gold.add_argument("--min-span-minutes", type=float, default=0,
                       help="keep only carts whose session lasted at least this long")
 
     rec = stages.add_parser("recovery", help="dispatch recovery messages")
-    rec.add_argument("--carts", required=True, help="published abandoned-carts table")
-    rec.add_argument("--ledger", required=True, help="ledger history table")
-    rec.add_argument("--outbox", required=True, help="outbox folder (the ledger's newest part)")
+    _add_table(rec, "carts", "published abandoned-carts table")
+    _add_table(rec, "history", "table of sends from before the ledger", required=False)
+    rec.add_argument("--ledger", required=True, help="folder of the ledger and its outbox")
     rec.add_argument("--run-id", help="run id; default recovery-YYYYMMDD-HHMM")
     return parser.parse_args(argv)
 
@@ -70,34 +80,26 @@ def main(argv=None) -> None:
     if args.stage == "bronze":
         source = (TopicSource(args.kafka, format="kafka", topic=args.topic) if args.kafka
                   else TopicSource(args.files))
-        start_bronze(spark, source, args.table, args.checkpoint, available_now=args.once,
-                     fmt=args.format).awaitTermination()
+        start_bronze(spark, source, _table(args, "table"), args.checkpoint,
+                     available_now=args.once).awaitTermination()
     elif args.stage == "silver":
-        target = Target(args.table, args.format)
+        target = _table(args, "table")
         if args.bronze:
-            _, counts = jobs.refresh_silver_from_bronze(spark, spark.read.parquet(args.bronze),
-                                                        target)
+            bronze = _table(args, "bronze").read(spark, BRONZE)
+            _, counts = jobs.refresh_silver_from_bronze(spark, bronze, target)
         else:
             _, counts = jobs.refresh_silver(spark, spark.read.parquet(args.files), target)
         print(json.dumps(counts))
     elif args.stage == "gold":
-        options = dict(opt.split("=", 1) for opt in args.warehouse_option)
-        lake = args.lake.rstrip("/")
-        warehouse = args.warehouse.rstrip("/")
-        targets = jobs.GoldTargets(
-            Target(f"{lake}/abandoned_carts"),
-            Target(f"{warehouse}/abandoned_carts", args.warehouse_format, options),
-            Target(f"{lake}/hourly_stats"),
-            Target(f"{warehouse}/hourly_stats", args.warehouse_format, options),
-        )
-        silver = jobs.read_silver(spark, Target(args.silver))
+        targets = jobs.GoldTargets.within(_table(args, "lake"), _table(args, "warehouse"))
+        silver = jobs.read_silver(spark, _table(args, "silver"))
         _, _, summary = jobs.run_gold(spark, silver, targets, args.min_span_minutes)
         print(json.dumps(summary.first().asDict()))
     elif args.stage == "recovery":
         now = jobs.utc_now()
-        run_id = args.run_id or f"recovery-{now:%Y%m%d-%H%M}"
-        _, counts = jobs.recovery_run(spark, Target(args.carts), Target(args.ledger),
-                                      jobs.Outbox(args.outbox), run_id, now)
+        history = _table(args, "history") if args.history else None
+        _, counts = jobs.recovery_run(spark, _table(args, "carts"), Ledger(args.ledger.rstrip("/"), history),
+                                      args.run_id or f"recovery-{now:%Y%m%d-%H%M}", now)
         print(json.dumps(counts))
 
 

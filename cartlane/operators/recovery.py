@@ -48,10 +48,9 @@ def pending_carts(carts: DataFrame, ledger: DataFrame, keep: tuple[str, ...] = (
     return pending.select(*PENDING_COLUMNS, *keep).orderBy(*priority_order())
 
 
-def assign_actions(pending: DataFrame, rules: RecoveryRules = DEFAULT_RULES) -> DataFrame:
-    """Tier, channel, message and printable action line for each pending cart."""
-    tier = value_tier(F.col("cart_value"), rules)
-    with_tier = pending.withColumn("tier", tier)
+def choose_actions(carts: DataFrame, rules: RecoveryRules = DEFAULT_RULES) -> DataFrame:
+    """Tier, channel and message for each cart."""
+    with_tier = carts.withColumn("tier", value_tier(F.col("cart_value"), rules))
     return with_tier.select(
         "session_id",
         "user_id",
@@ -59,7 +58,12 @@ def assign_actions(pending: DataFrame, rules: RecoveryRules = DEFAULT_RULES) ->
         "tier",
         tier_channel(F.col("tier")).alias("channel"),
         tier_message(F.col("tier"), rules).alias("message"),
-    ).withColumn(
+    )
+
+
+def assign_actions(pending: DataFrame, rules: RecoveryRules = DEFAULT_RULES) -> DataFrame:
+    """Tier, channel, message and printable action line for each pending cart, most valuable first."""
+    return choose_actions(pending, rules).withColumn(
         "action_line",
         action_line(F.col("cart_value"), F.col("channel"), F.col("message"), F.col("user_id")),
     ).orderBy(*priority_order())
@@ -178,6 +182,27 @@ def engagement_rates(ledger: DataFrame, engagement: DataFrame) -> DataFrame:
     ).orderBy("tier", "channel")
 
 
+def send_history(daily: DataFrame, streamed: DataFrame) -> DataFrame:
+    """The sends of both kinds of run in one ledger, copies once, numbered within each session.
+
+    `other_source_before` marks sends to a session that the other kind of run had already
+    messaged. A session has one row per run that messaged it, so its window stays small.
+    """
+    def rows(ledger: DataFrame, source: str) -> DataFrame:
+        return conform(ledger, RECOVERY_LEDGER).distinct().withColumn("source", F.lit(source))
+
+    sends = rows(daily, "daily").unionByName(rows(streamed, "stream"))
+    order = Window.partitionBy("session_id").orderBy("sent_at", "source", "run_id", F.col("user_id").asc_nulls_last())
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    changed = (F.min("source").over(earlier) != F.col("source")) | (F.max("source").over(earlier) != F.col("source"))
+    return sends.select(
+        "source", "run_id", *CART_KEY, "cart_value", "tier", "channel", "message", "sent_at",
+        F.row_number().over(order).cast("bigint").alias("send_number"),
+        F.lag("sent_at").over(order).alias("previous_sent_at"),
+        F.coalesce(changed, F.lit(False)).alias("other_source_before"),
+    )
+
+
 def ledger_duplicates(ledger: DataFrame) -> DataFrame:
     """Per recovery run: ledger rows, carts, copies of rows and carts sent again.
 

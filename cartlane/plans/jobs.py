@@ -12,7 +12,6 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +20,10 @@ from cartlane.schemas import (
     ABANDONED_CARTS,
     HOURLY_STATS,
     HOURLY_STATS_WAREHOUSE,
-    RECOVERY_LEDGER,
     SILVER,
     conform,
 )
+from cartlane.sources.ledger import Ledger
 from cartlane.sources.tables import Target, overwrite
 from cartlane.sources.workspace import Workspace
 
@@ -107,14 +106,15 @@ class GoldTargets:
     hourly_lake: Target
     hourly_warehouse: Target
 
+    @classmethod
+    def within(cls, lake: Target, warehouse: Target) -> GoldTargets:
+        """Both tables in a lake folder and in a warehouse folder or dataset."""
+        return cls(lake.member("abandoned_carts"), warehouse.member("abandoned_carts"),
+                   lake.member("hourly_stats"), warehouse.member("hourly_stats"))
+
     @classmethod
     def in_workspace(cls, ws: Workspace) -> GoldTargets:
-        return cls(
-            Target(ws.path("lake", "abandoned_carts")),
-            Target(ws.path("warehouse", "abandoned_carts")),
-            Target(ws.path("lake", "hourly_stats")),
-            Target(ws.path("warehouse", "hourly_stats")),
-        )
+        return cls.within(Target(ws.path("lake")), Target(ws.path("warehouse")))
 
 
 def publish_carts(spark: SparkSession, carts: DataFrame, targets: GoldTargets) -> DataFrame:
@@ -163,95 +163,21 @@ def run_gold(spark: SparkSession, silver: DataFrame, targets: GoldTargets,
 # --- recovery ---------------------------------------------------------------
 
 
-@dataclass(frozen=True)
-class Outbox:
-    """Messages sent by recovery runs, one folder per run, partitioned by channel.
-
-    The outbox doubles as the ledger's newest part: one write both dispatches
-    a run's messages and records them, so the two cannot disagree. A run
-    whose write did not commit leaves only hidden temporary files, which
-    readers skip.
-    """
-
-    root: str
-    format: str = "parquet"
-
-    def run_location(self, run_id: str) -> str:
-        return f"{self.root}/run_id={run_id}"
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every committed run's rows, or an empty ledger when nothing was sent."""
-        try:
-            df = (spark.read.format(self.format).schema(RECOVERY_LEDGER)
-                  .option("basePath", self.root).load(self.root))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            return spark.createDataFrame([], RECOVERY_LEDGER)
-        return conform(df, RECOVERY_LEDGER)
+def dispatch(spark: SparkSession, carts: DataFrame, ledger: Ledger, run_id: str,
+             sent_at: dt.datetime | None = None, rules=None) -> tuple[DataFrame, dict[str, int]]:
+    """Send each priced cart that the ledger does not know its message, and record it there.
 
-    def read_run(self, spark: SparkSession, run_id: str) -> DataFrame:
-        return self.read(spark).filter(F.col("run_id") == run_id)
-
-
-def full_ledger(spark: SparkSession, history: DataFrame, outbox: Outbox) -> DataFrame:
-    """Earlier runs' ledger plus every run committed to the outbox."""
-    return conform(history, RECOVERY_LEDGER).unionByName(outbox.read(spark))
-
-
-def dispatch(spark: SparkSession, carts: DataFrame, history: DataFrame, outbox: Outbox,
-             run_id: str, sent_at: dt.datetime | None = None,
-             rules=None) -> tuple[DataFrame, dict[str, int]]:
-    """Send each pending priced cart its message once, recording it in the ledger.
-
-    Returns the rows sent now and their counts by channel and tier. A run id
-    that already committed sends and returns nothing.
+    Returns the rows sent now and their counts by channel and tier. A run id that already
+    committed sends and returns nothing.
     """
-    sent_at = sent_at or utc_now()
-    done = outbox.read_run(spark, run_id)
-    if done.limit(1).count() > 0:
-        log.info("recovery run %s already committed; nothing sent again", run_id)
-        nothing = done.limit(0)
-        return nothing, _dispatch_counts(nothing)
-    ledger = full_ledger(spark, history, outbox)
-    pending = recovery.pending_carts(carts, ledger)
-    actions = recovery.assign_actions(pending, *([rules] if rules else []))
-    rows = recovery.dispatchable(actions, run_id, sent_at)
-    tally = Observation("recovery_run")
-    rows = rows.observe(
-        tally,
-        F.count(F.lit(1)).alias("total"),
-        *[F.count_if(F.col("channel") == c).alias(c) for c in ("email", "push")],
-        *[F.count_if(F.col("tier") == t).alias(t) for t in ("discount", "standard", "urgency")],
-    )
-    (
-        rows.drop("run_id")
-        .write.format(outbox.format)
-        .mode("overwrite")  # an earlier attempt under this id left no rows
-        .partitionBy("channel")
-        .save(outbox.run_location(run_id))
-    )
-    counts = {k: int(v) for k, v in tally.get.items()}
+    actions = recovery.choose_actions(carts, *([rules] if rules else []))
+    rows = recovery.dispatchable(actions, run_id, sent_at or utc_now())
+    sent, counts = ledger.send(spark, rows, run_id)
     log.info("recovery run %s: %s", run_id, counts)
-    return outbox.read_run(spark, run_id), counts
+    return sent, counts
 
 
-def recovery_run(spark: SparkSession, carts: Target, history: Target, outbox: Outbox,
-                 run_id: str, sent_at: dt.datetime | None = None) -> tuple[DataFrame, dict[str, int]]:
-    """A scheduled recovery run against the published tables.
-
-    Reads the abandoned carts from the warehouse (or lake) target and the
-    ledger history from its own target, then dispatches as `dispatch` does.
-    """
-    published = carts.read(spark, ABANDONED_CARTS)
-    ledger = history.read(spark, RECOVERY_LEDGER)
-    return dispatch(spark, published, ledger, outbox, run_id, sent_at)
-
-
-def _dispatch_counts(rows: DataFrame) -> dict[str, int]:
-    row = rows.agg(
-        F.count(F.lit(1)).alias("total"),
-        *[F.count_if(F.col("channel") == c).alias(c) for c in ("email", "push")],
-        *[F.count_if(F.col("tier") == t).alias(t) for t in ("discount", "standard", "urgency")],
-    ).first()
-    return {k: int(v or 0) for k, v in row.asDict().items()}
+def recovery_run(spark: SparkSession, carts: Target, ledger: Ledger, run_id: str,
+                 sent_at: dt.datetime | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """A scheduled recovery run: `dispatch` for the carts of a published table."""
+    return dispatch(spark, carts.read(spark, ABANDONED_CARTS), ledger, run_id, sent_at)

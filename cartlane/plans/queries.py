@@ -28,7 +28,8 @@ from cartlane.operators import (
 )
 from cartlane.operators.ingest import raw_sample as sample_records
 from cartlane.plans import jobs
-from cartlane.sources.tables import Target, overwrite, read_input, read_messages
+from cartlane.sources.ledger import Ledger
+from cartlane.sources.tables import Target, overwrite, read_input, read_messages, table_path
 from cartlane.sources.topic import publish
 from cartlane.sources.workspace import Workspace
 
@@ -50,8 +51,14 @@ def complete_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.drop_incomplete(clean.parse_events(raw))
 
 
-def ledger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_input(spark, tables_dir, "recovery_log")
+def ledger(spark: SparkSession, tables_dir: str) -> Ledger:
+    """The ledger of all recovery runs, which takes over the folder's `recovery_log`."""
+    return Ledger.of_session(spark, Target(table_path(tables_dir, "recovery_log")))
+
+
+def sends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message sent so far."""
+    return ledger(spark, tables_dir).read(spark)
 
 
 def engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,7 +227,7 @@ def cart_value_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFra
 
 def _pending(spark: SparkSession, tables_dir: str) -> DataFrame:
     carts = sessions.abandoned_carts(silver(spark, tables_dir))
-    return recovery.pending_carts(carts, ledger_history(spark, tables_dir))
+    return recovery.pending_carts(carts, sends(spark, tables_dir))
 
 
 def recovery_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,47 +244,45 @@ def recovery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recovery_marked(spark: SparkSession, tables_dir: str) -> DataFrame:
     carts = sessions.abandoned_carts(silver(spark, tables_dir))
-    return recovery.with_sent_flag(carts, ledger_history(spark, tables_dir))
+    return recovery.with_sent_flag(carts, sends(spark, tables_dir))
 
 
 def recovery_dispatch(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Run recovery once against the ledger; returns the messages this run sent."""
-    ws = Workspace.fresh(spark, "recovery_dispatch")
     now = jobs.utc_now()
     run_id = run_id or f"recovery-{now:%Y%m%d-%H%M}"
     carts = sessions.abandoned_carts(silver(spark, tables_dir))
-    sent, _ = jobs.dispatch(spark, carts, ledger_history(spark, tables_dir),
-                            jobs.Outbox(ws.path("outbox")), run_id, now)
+    sent, _ = jobs.dispatch(spark, carts, ledger(spark, tables_dir), run_id, now)
     return sent
 
 
 def checkout_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     carts = sessions.abandoned_carts(silver(spark, tables_dir), extra=("checkout_start_count",))
     flagged = carts.withColumn("checkout_started", F.col("checkout_start_count") > 0)
-    pending = recovery.pending_carts(flagged, ledger_history(spark, tables_dir),
+    pending = recovery.pending_carts(flagged, sends(spark, tables_dir),
                                      keep=("checkout_started",))
     return recovery.checkout_dropoff(pending)
 
 
 def channel_escalation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recovery.channel_escalation(ledger_history(spark, tables_dir), engagement(spark, tables_dir))
+    return recovery.channel_escalation(sends(spark, tables_dir), engagement(spark, tables_dir))
 
 
 def recovery_engagement_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recovery.engagement_rates(ledger_history(spark, tables_dir), engagement(spark, tables_dir))
+    return recovery.engagement_rates(sends(spark, tables_dir), engagement(spark, tables_dir))
 
 
 def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each open cart's modelled chance of converting."""
     return propensity.conversion_propensity(
-        silver(spark, tables_dir), ledger_history(spark, tables_dir), engagement(spark, tables_dir)
+        silver(spark, tables_dir), sends(spark, tables_dir), engagement(spark, tables_dir)
     )
 
 
 def recovery_attribution(spark: SparkSession, tables_dir: str, window_days: int = 7) -> DataFrame:
     """Per tier and channel, the carts whose shopper checked out within a week of a message."""
     return attribution.recovery_attribution(
-        ledger_history(spark, tables_dir), silver(spark, tables_dir), window_days
+        sends(spark, tables_dir), silver(spark, tables_dir), window_days
     )
 
 
@@ -288,12 +293,20 @@ def category_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ledger_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per recovery run, copies written by retried appends and carts sent again."""
-    return recovery.ledger_duplicates(ledger_history(spark, tables_dir))
+    return recovery.ledger_duplicates(sends(spark, tables_dir))
+
+
+def ledger_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sends of daily and streaming runs as one history, stored as a table that either can start from."""
+    target = Target(Workspace.fresh(spark, "ledger_merged").path("recovery_log"))
+    streamed = read_input(spark, tables_dir, "stream_recovery_log")
+    overwrite(recovery.send_history(sends(spark, tables_dir), streamed), target, count_as="merged_ledger")
+    return target.read(spark)
 
 
 def contact_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shoppers who must get no more messages on a channel; logs opt-outs of unknown shoppers."""
-    stops = outreach.opt_outs(engagement(spark, tables_dir), ledger_history(spark, tables_dir))
+    stops = outreach.opt_outs(engagement(spark, tables_dir), sends(spark, tables_dir))
     unknown = stops.filter(F.col("user_id").isNull()).select("callback_id").distinct().count()
     log.info("contact suppression: %d opt-outs have no known shopper", unknown)
     return outreach.contact_suppression(stops, recovery_actions(spark, tables_dir))

@@ -8,7 +8,7 @@ connector is on the classpath.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,11 @@ class Target:
     options: dict[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
 
+    def member(self, table: str) -> Target:
+        """A table in this place: `folder/table` in a folder, `dataset.table` in a dataset."""
+        place = self.location.rstrip("/")
+        return replace(self, location=f"{place}/{table}" if "/" in place else f"{place}.{table}")
+
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         reader = spark.read.format(self.format).options(**self.options)
         if schema is not None and self.format in ("parquet", "json", "csv", "orc"):

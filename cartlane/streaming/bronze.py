@@ -13,23 +13,24 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlane.operators.ingest import land_raw
+from cartlane.sources.tables import Target
 from cartlane.sources.topic import TopicSource
 
 
-def start_bronze(spark: SparkSession, source: TopicSource, bronze_path: str, checkpoint: str,
-                 interval: str = "30 seconds", available_now: bool = False,
-                 fmt: str = "parquet") -> StreamingQuery:
-    """Start landing `source` into the bronze table at `bronze_path`.
+def start_bronze(spark: SparkSession, source: TopicSource, table: Target, checkpoint: str,
+                 interval: str = "30 seconds", available_now: bool = False) -> StreamingQuery:
+    """Start landing `source` into the bronze table `table`.
 
     By default a micro-batch runs every `interval`; with `available_now` the
     query lands everything available and stops (backfills, tests).
     """
     landed = land_raw(source.read_stream(spark))
     writer = (
-        landed.writeStream.format(fmt)
+        landed.writeStream.format(table.format)
         .outputMode("append")
+        .options(**table.options)
         .option("checkpointLocation", checkpoint)
-        .option("path", bronze_path)
+        .option("path", table.location)
         .partitionBy("ingestion_date")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

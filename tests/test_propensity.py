@@ -10,7 +10,7 @@ from cartlane.plans import queries
 
 def test_held_out_ranking(spark, medium_tables):
     events = queries.silver(spark, medium_tables)
-    features = propensity.cart_features(events, queries.ledger_history(spark, medium_tables),
+    features = propensity.cart_features(events, queries.sends(spark, medium_tables),
                                         queries.engagement(spark, medium_tables)).cache()
     training, held = propensity.held_out(features)
     assert training.join(held, ["session_id", "user_id"], "left_semi").count() == 0

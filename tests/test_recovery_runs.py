@@ -5,16 +5,21 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from cartlane.operators import sessions
+from cartlane.operators import recovery, sessions
 from cartlane.plans import jobs, queries
-from cartlane.sources.tables import read_input
+from cartlane.sources.ledger import LEDGER_SETTING, Ledger
+from cartlane.sources.tables import Target, table_path
+from cartlane.streaming import jobs as stream_jobs
+
+
+def new_ledger(folder, tables) -> Ledger:
+    return Ledger(os.path.join(folder, "ledger"), Target(table_path(tables, "recovery_log")))
 
 
 def test_dispatch_twice_sends_nothing_the_second_time(spark, small_tables, scratch):
-    outbox = jobs.Outbox(os.path.join(scratch, "outbox"))
-    history = read_input(spark, small_tables, "recovery_log")
+    ledger = new_ledger(scratch, small_tables)
     carts = sessions.abandoned_carts(queries.silver(spark, small_tables))
-    first, counts = jobs.dispatch(spark, carts, history, outbox, "run-1", dt.datetime(2026, 3, 2, 6))
+    first, counts = jobs.dispatch(spark, carts, ledger, "run-1", dt.datetime(2026, 3, 2, 6))
     n = first.count()
     assert n > 0 and counts["total"] == n
     assert counts["email"] + counts["push"] == n
@@ -22,12 +27,75 @@ def test_dispatch_twice_sends_nothing_the_second_time(spark, small_tables, scrat
     assert first.select("sent_at").distinct().count() == 1
 
     rebuilt = sessions.abandoned_carts(queries.silver(spark, small_tables))
-    second, counts2 = jobs.dispatch(spark, rebuilt, history, outbox, "run-2")
-    assert second.count() == 0 and counts2["total"] == 0
+    for run_id in ("run-2", "run-1"):
+        again, counts = jobs.dispatch(spark, rebuilt, ledger, run_id)
+        assert again.count() == 0 and counts["total"] == 0
+    assert ledger.sent(spark).count() == n
+
+
+def carts_of(spark, *names):
+    return spark.createDataFrame([(name, "u", 50.0) for name in names], "session_id string, user_id string, cart_value double")
+
+
+def sessions_in(rows):
+    return sorted(r.session_id for r in rows.collect())
+
+
+def test_a_run_that_meets_another_leaves_its_carts_out(spark, scratch):
+    ledger = Ledger(os.path.join(scratch, "ledger"))
+
+    class Late(Ledger):
+        """A ledger in which another run commits between this run's look and its own commit."""
 
-    again, counts3 = jobs.dispatch(spark, rebuilt, history, outbox, "run-1")
-    assert again.count() == 0 and counts3["total"] == 0
-    assert outbox.read(spark).count() == n
+        def _write(self, rows):
+            if len(Ledger.commits(self, spark)) == 0:
+                jobs.dispatch(spark, carts_of(spark, "a", "b"), ledger, "other")
+            return super()._write(rows)
+
+    sent, counts = jobs.dispatch(spark, carts_of(spark, "b", "c"), Late(ledger.root), "mine")
+    assert sessions_in(sent) == ["c"] and counts["total"] == 1
+    assert sessions_in(ledger.read(spark)) == ["a", "b", "c"]
+
+
+def test_messages_without_a_marker_were_never_sent(spark, scratch):
+    ledger = Ledger(os.path.join(scratch, "ledger"))
+    rows = recovery.dispatchable(recovery.choose_actions(carts_of(spark, "a")), "stopped", dt.datetime(2026, 3, 2))
+    ledger._write(rows)
+    assert ledger.read(spark).count() == 0
+    sent, _ = jobs.dispatch(spark, carts_of(spark, "a"), ledger, "next")
+    assert sessions_in(sent) == ["a"]
+
+
+def test_merging_the_ledger_keeps_every_send(spark, scratch):
+    ledger = Ledger(os.path.join(scratch, "ledger"))
+    for name in "abc":
+        jobs.dispatch(spark, carts_of(spark, name), ledger, f"run-{name}")
+    before = sorted(map(tuple, ledger.read(spark).collect()))
+    ledger.merge(spark)
+    assert len(ledger.commits(spark)) == 1
+    jobs.dispatch(spark, carts_of(spark, "c", "d"), ledger, "run-d")
+    assert jobs.dispatch(spark, carts_of(spark, "e"), ledger, "run-a")[1]["total"] == 0
+    after = sorted(map(tuple, ledger.read(spark).collect()))
+    assert [r for r in after if r[-1] != "run-d"] == before and len(after) == 4
+
+
+def test_daily_and_streamed_runs_share_the_ledger(spark, small_tables, scratch):
+    spark.conf.set(LEDGER_SETTING, os.path.join(scratch, "ledger"))
+    try:
+        half = queries.abandoned_carts(spark, small_tables).where("crc32(encode(session_id, 'utf-8')) % 2 = 0")
+        early, _ = jobs.dispatch(spark, half, queries.ledger(spark, small_tables), "early")
+        streamed = stream_jobs.recovery_stream_dispatch(spark, small_tables)
+        assert early.count() > 0 and streamed.count() > 0
+        # A later daily run and a new stream, without the old one's checkpoint, find every cart messaged.
+        queries.recovery_dispatch(spark, small_tables, "late")
+        stream_jobs.recovery_stream_dispatch(spark, small_tables)
+        sent = queries.ledger(spark, small_tables).sent(spark)
+        assert sent.groupBy("session_id", "user_id").count().where("count > 1").count() == 0
+        assert queries.recovery_pending(spark, small_tables).where("cart_value IS NOT NULL").count() == 0
+        earlier = spark.read.parquet(table_path(small_tables, "recovery_log"))
+        assert sent.join(earlier, ["session_id", "user_id"], "left_semi").count() == 0
+    finally:
+        spark.conf.unset(LEDGER_SETTING)
 
 
 def test_dispatch_matches_pending_priced_actions(spark, small_tables):
@@ -49,11 +117,9 @@ def test_engagement_rates_between_zero_and_one(spark, small_tables):
 
 
 def test_numeric_looking_run_ids_stay_text(spark, small_tables, scratch):
-    outbox = jobs.Outbox(os.path.join(scratch, "outbox"))
-    history = read_input(spark, small_tables, "recovery_log")
-    carts = sessions.abandoned_carts(queries.silver(spark, small_tables))
-    jobs.dispatch(spark, carts, history, outbox, "0000123", dt.datetime(2026, 3, 2, 6))
-    ids = {r.run_id for r in outbox.read(spark).select("run_id").distinct().collect()}
+    ledger = new_ledger(scratch, small_tables)
+    jobs.dispatch(spark, carts_of(spark, "a"), ledger, "0000123", dt.datetime(2026, 3, 2, 6))
+    ids = {r.run_id for r in ledger.sent(spark).select("run_id").distinct().collect()}
     assert ids == {"0000123"}
 
 

@@ -7,6 +7,7 @@ import os
 
 from cartlane.plans import jobs, queries
 from cartlane.schemas import ABANDONED_CARTS, HOURLY_STATS_WAREHOUSE
+from cartlane.sources.ledger import Ledger
 from cartlane.sources.tables import Target, overwrite, read_input
 from cartlane.sources.topic import TopicSource
 
@@ -46,7 +47,13 @@ def test_recovery_run_reads_published_carts(spark, small_tables, scratch):
     target = Target(os.path.join(scratch, "warehouse_carts"))
     overwrite(carts, target, ABANDONED_CARTS)
     history = Target(os.path.join(small_tables, "recovery_log.parquet"))
-    outbox = jobs.Outbox(os.path.join(scratch, "outbox"))
-    sent, counts = jobs.recovery_run(spark, target, history, outbox, "r1", dt.datetime(2026, 3, 2))
+    ledger = Ledger(os.path.join(scratch, "ledger"), history)
+    sent, counts = jobs.recovery_run(spark, target, ledger, "r1", dt.datetime(2026, 3, 2))
     assert sent.count() == counts["total"] == queries.recovery_summary(
         spark, small_tables).first().total_actioned
+
+
+def test_tables_in_folders_and_datasets():
+    assert Target("s3://lake/gold/").member("hourly_stats").location == "s3://lake/gold/hourly_stats"
+    in_dataset = Target("shop", "bigquery", {"temporaryGcsBucket": "staging"}).member("hourly_stats")
+    assert in_dataset == Target("shop.hourly_stats", "bigquery", {"temporaryGcsBucket": "staging"})

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from builders import event, records
 from cartlane.operators import clean, reports
-from cartlane.plans.jobs import Outbox
 from cartlane.schemas import DEDUP_KEY
-from cartlane.sources.tables import read_input
+from cartlane.sources.ledger import Ledger
+from cartlane.sources.tables import Target, read_input
 from cartlane.sources.topic import TopicSource, exact_glob
 from cartlane.streaming import abandonment, bronze, hourly_live, silver
 
@@ -37,7 +37,7 @@ def test_bronze_restart_lands_each_record_once(spark, small_tables, scratch):
     source = TopicSource(os.path.join(small_tables, "cart_messages.parquet"))
     path, checkpoint = os.path.join(scratch, "bronze"), os.path.join(scratch, "ck")
     for _ in range(2):
-        query = bronze.start_bronze(spark, source, path, checkpoint, available_now=True)
+        query = bronze.start_bronze(spark, source, Target(path), checkpoint, available_now=True)
         query.awaitTermination()
     landed = spark.read.parquet(path)
     total = read_input(spark, small_tables, "cart_messages").count()
@@ -150,12 +150,12 @@ def test_detection_waits_for_the_gap_and_drops_late_rows(spark, scratch):
 def test_stream_dispatch_sends_each_cart_once(spark, small_tables, scratch):
     source = TopicSource(os.path.join(small_tables, "cart_messages.parquet"))
     history = read_input(spark, small_tables, "recovery_log")
-    outbox = Outbox(os.path.join(scratch, "outbox"))
+    ledger = Ledger(os.path.join(scratch, "ledger"), Target(os.path.join(small_tables, "recovery_log.parquet")))
     checkpoint = os.path.join(scratch, "ck")
     for _ in range(2):
-        abandonment.start_stream_dispatch(spark, source, history, outbox, checkpoint,
+        abandonment.start_stream_dispatch(spark, source, ledger, checkpoint,
                                           available_now=True).awaitTermination()
-    sent = outbox.read(spark)
+    sent = ledger.sent(spark)
     assert sent.count() > 0
     assert sent.groupBy("session_id", "user_id").count().filter("count > 1").count() == 0
     already = history.select("session_id", "user_id")
