@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlane.schemas import EVENT_PAYLOAD, PAYLOAD_FIELDS
+from cartlane.schemas import PAYLOAD_FIELDS
 
-# Parse options. A timestamp without a zone is read as UTC, whatever the
-# session zone; a malformed record yields NULL fields instead of failing.
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
+# Only standard JSON counts: no single quotes and no bare NaN.
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Numbers and times keep their JSON type until it has been checked.
+_UNCHECKED = {"price", "quantity", "timestamp"}
+_FIELDS = ", ".join(f"`{name}`: {'variant' if name in _UNCHECKED else 'string'}" for name in PAYLOAD_FIELDS)
+
+# A date and a time of day, with optional seconds, fraction and zone.
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
 
 # Encode options: ISO-8601 in UTC with six fractional digits and "+00:00",
 # so that a message parsed back gives the same microseconds.
@@ -25,21 +31,50 @@ def as_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_payload(raw: Column) -> Column:
-    """Permissive parse of one JSON object into the nine payload fields.
+def _objects(raw: Column, fields: str) -> Column:
+    """`raw` as an array of one struct, which is NULL unless all of `raw` is one JSON object.
 
-    Field names match exactly. A field that is missing, null or of the wrong
-    JSON type is NULL, the rest of the record is kept. A numeric value for a
-    text field keeps its text; the string "NaN" is a valid price; a time is
-    ISO-8601 text or epoch seconds. Input that is not a JSON object gives a
-    struct of NULLs.
+    Spark reads the first JSON value of a text and ignores what follows. Inside an array that
+    ends with a marker, anything that follows moves the marker or breaks the array.
     """
-    return F.from_json(raw, EVENT_PAYLOAD, PARSE_OPTIONS)
+    marked = F.from_json(F.concat(F.lit("["), raw, F.lit(', {"_end": true}]')),
+                         f"array<struct<{fields}, _end: boolean>>", PARSE_OPTIONS)
+    # The lambda reads the parsed array several times but parses once.
+    return F.transform(F.array(marked), lambda found: F.when(
+        (F.size(found) == 2) & F.get(found, F.lit(1))["_end"], F.get(found, F.lit(0))))
+
+
+def payload_structs(raw: Column) -> Column:
+    """An array of one struct with the payload's fields, numbers and times not yet checked."""
+    return _objects(raw, _FIELDS)
 
 
 def is_json_object(raw: Column) -> Column:
-    """True when `raw` is a readable JSON object."""
-    return F.json_object_keys(raw).isNotNull()
+    """True when `raw` is one readable JSON object and nothing else."""
+    return F.get(_objects(raw, "_any: string"), F.lit(0)).isNotNull()
+
+
+def json_price(value: Column) -> Column:
+    """A JSON number, or the string "NaN", as a double."""
+    kind = F.schema_of_variant(value)
+    number = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double"))
+    nan = (kind == "STRING") & (F.try_variant_get(value, "$", "string") == "NaN")
+    return F.when(nan, F.lit(float("nan"))).when(F.abs(number) < F.lit(float("inf")), number)
+
+
+def json_quantity(value: Column) -> Column:
+    """A JSON integer within 32 bits."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+
+
+def json_time(value: Column) -> Column:
+    """ISO-8601 text, in UTC where it names no zone, or a JSON number of epoch seconds."""
+    kind = F.schema_of_variant(value)
+    text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    seconds = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "decimal(18,6)"))
+    return F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp")).otherwise(
+        F.timestamp_micros((seconds * F.lit(1_000_000)).cast("bigint")))
 
 
 def encode_payload(*, timestamp: Column, **fields: Column) -> Column:

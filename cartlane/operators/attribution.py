@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlane.functions.money import line_amount, money
+from cartlane.functions.money import line_amount, money, total
 from cartlane.functions.timecols import MICROS_PER_DAY
 from cartlane.operators.reports import percentage
 from cartlane.operators.sessions import ADD, COMPLETE, SESSION_KEY, is_abandoned, session_totals
@@ -114,13 +114,13 @@ def category_abandonment(events: DataFrame) -> DataFrame:
     """
     flags = session_totals(events).select(*SESSION_KEY, is_abandoned().alias("_abandoned"))
     adds = events.filter(F.col("event_type") == ADD).groupBy(*SESSION_KEY, "category").agg(
-        F.sum(line_amount(F.col("price"), F.col("quantity"))).alias("_value")
+        total(line_amount(F.col("price"), F.col("quantity"))).alias("_value")
     )
     joined = adds.join(flags, SESSION_KEY, "inner")
     counted = joined.groupBy("category").agg(
         F.count(F.lit(1)).alias("carts"),
         F.count_if(F.col("_abandoned")).alias("abandoned_carts"),
-        F.sum(F.when(F.col("_abandoned"), F.col("_value"))).alias("_left"),
+        total(F.when(F.col("_abandoned"), F.col("_value"))).alias("_left"),
     )
     return counted.select(
         "category", "carts", "abandoned_carts",

@@ -3,7 +3,7 @@
 The clean ("silver") table holds one row per distinct shopper event, keyed by
 user, session, event type and event time. The rules:
 
-* the payload is parsed permissively (see `cartlane.functions.payload`);
+* the payload is parsed by fixed rules (see `cartlane.functions.payload`);
 * an event without a user, session or event type is dropped; empty strings
   and missing prices, quantities or times pass;
 * duplicates of a key collapse to the row whose product id, product name,
@@ -22,7 +22,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlane.functions.payload import as_text, is_json_object, parse_payload
+from cartlane.functions.payload import (
+    as_text,
+    is_json_object,
+    json_price,
+    json_quantity,
+    json_time,
+    payload_structs,
+)
 from cartlane.schemas import (
     DEDUP_KEY,
     EVENT_COLUMNS,
@@ -51,8 +58,10 @@ def parse_events(raw: DataFrame, raw_column: str = "raw_event") -> DataFrame:
     fields stay above it: otherwise the optimizer would copy the JSON parse
     into every pushed-down predicate and parse each record several times.
     """
-    parsed = raw.select(*raw.columns, F.inline(F.array(parse_payload(F.col(raw_column)))))
-    return parsed.withColumnRenamed("timestamp", "event_timestamp")
+    parsed = raw.select(*raw.columns, F.inline(payload_structs(F.col(raw_column))))
+    checked = {"price": json_price(F.col("price")), "quantity": json_quantity(F.col("quantity")),
+               "event_timestamp": json_time(F.col("timestamp"))}
+    return parsed.select(*raw.columns, *[checked.get(c, F.col(c)).alias(c) for c in EVENT_COLUMNS])
 
 
 def has_required_fields() -> Column:

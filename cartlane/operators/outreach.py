@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlane.functions.money import PRICE_DECIMAL, money
+from cartlane.functions.money import difference, line_amount, money
 from cartlane.operators.sessions import ADD, SESSION_KEY, is_abandoned, session_totals
 
 
@@ -54,7 +54,7 @@ def price_drop_offers(events: DataFrame) -> DataFrame:
     current = priced.groupBy("product_id").agg(
         (-F.max(F.struct("event_timestamp", (-price).alias("_p")))["_p"]).alias("current_price"))
     abandoned = session_totals(events).filter(is_abandoned()).select(*SESSION_KEY)
-    saving = F.col("cart_price").try_cast(PRICE_DECIMAL) - F.col("current_price").try_cast(PRICE_DECIMAL)
+    saving = difference(line_amount(F.col("cart_price")), line_amount(F.col("current_price")))
     return items.join(abandoned, SESSION_KEY, "left_semi").join(current, "product_id").filter(
         F.col("current_price") < F.col("cart_price")).select(
         *SESSION_KEY, "product_id", "cart_price", "current_price", money(saving).alias("saving"))

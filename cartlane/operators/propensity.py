@@ -24,7 +24,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlane.functions.money import line_amount, money
+from cartlane.functions.money import line_amount, money, total
 from cartlane.operators.sessions import ADD, COMPLETE, SESSION_KEY
 
 FEATURES = [
@@ -50,11 +50,11 @@ def cart_features(events: DataFrame, ledger: DataFrame, engagement: DataFrame) -
         F.count_if(F.col("event_type") == ADD).alias("adds"),
         F.count_if(F.col("event_type") == "cart_view").alias("cart_views"),
         F.count_if(F.col("event_type") == "checkout_start").alias("checkout_starts"),
-        F.sum(F.when(F.col("event_type") == ADD, amount)).alias("_added"),
+        total(F.when(F.col("event_type") == ADD, amount)).alias("_added"),
         F.min(F.when(before, F.col("event_timestamp"))).alias("_first"),
         F.max(F.when(before, F.col("event_timestamp"))).alias("_last"),
         F.bool_or(F.col("event_type") == COMPLETE).alias("_done"),
-        F.sum(amount).alias("_value"),
+        total(amount).alias("_value"),
     )
     kinds = engagement.groupBy("session_id").agg(
         F.min(F.when(F.col("kind") == "open", F.col("ts"))).alias("_opened"),
@@ -86,7 +86,7 @@ def cart_features(events: DataFrame, ledger: DataFrame, engagement: DataFrame) -
         *SESSION_KEY,
         *[F.col(c).cast("double").alias(c) for c in
           ("events_before", "adds", "cart_views", "checkout_starts")],
-        F.log1p(F.coalesce(F.col("_added").cast("double"), F.lit(0.0))).alias("log_value_added"),
+        F.log1p(F.coalesce(money(F.col("_added")), F.lit(0.0))).alias("log_value_added"),
         F.log1p(F.coalesce(seconds / 60.0, F.lit(0.0))).alias("log_minutes"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in
           happened],

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlane.functions.money import line_amount, money
+from cartlane.functions.money import line_amount, money, round_as_stored, total
 from cartlane.functions.timecols import (
     MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
@@ -32,11 +32,16 @@ HOURLY_COLUMNS = [
 ]
 
 
-def percentage(part: Column, whole: Column, digits: int = 2, ties_to_even: bool = False) -> Column:
-    """part / whole x 100 on exact decimals, rounded; 0.0 when `whole` is 0."""
+def percentage(part: Column, whole: Column, digits: int = 2) -> Column:
+    """part / whole x 100 on exact decimals, rounded half up; 0.0 when `whole` is 0."""
     ratio = F.try_divide(part.cast("decimal(20,0)") * F.lit(100), whole.cast("decimal(20,0)"))
-    rounded = F.bround(ratio, digits) if ties_to_even else F.round(ratio, digits)
-    return F.coalesce(rounded.cast("double"), F.lit(0.0))
+    return F.coalesce(F.round(ratio, digits).cast("double"), F.lit(0.0))
+
+
+def summary_rate(part: Column, whole: Column) -> Column:
+    """part / whole x 100 in doubles, rounded by the exact value of that double; 0.0 when `whole` is 0."""
+    rate = F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)
+    return F.coalesce(round_as_stored(rate), F.lit(0.0))
 
 
 def bucket_column(grain: str) -> tuple[str, Column]:
@@ -63,11 +68,20 @@ def session_buckets(events: DataFrame, grain: str = "hour_of_day") -> DataFrame:
         .agg(
             F.bool_or("_add").alias("has_add"),
             F.bool_or("_done").alias("has_complete"),
-            F.sum("_amount").alias("value_exact"),
+            total(F.col("_amount")).alias("value_exact"),
         )
     )
 
 
+def buckets_from_hours(hours: DataFrame) -> DataFrame:
+    """`session_buckets` by hour of day from the rollup `session_hours`."""
+    return hours.groupBy("session_id", "hour").agg(
+        F.bool_or(F.col("add_count") > 0).alias("has_add"),
+        F.bool_or(F.col("checkout_count") > 0).alias("has_complete"),
+        total(F.col("value_exact")).alias("value_exact"),
+    )
+
+
 def hourly_from_buckets(buckets: DataFrame, name: str = "hour") -> DataFrame:
     """Roll session-buckets up into the hourly table, NULL bucket first.
 
@@ -82,7 +96,7 @@ def hourly_from_buckets(buckets: DataFrame, name: str = "hour") -> DataFrame:
         F.count(F.lit(1)).alias("total_sessions"),
         F.count_if(abandoned).alias("abandoned_sessions"),
         F.count_if(converted).alias("converted_sessions"),
-        F.sum(F.when(abandoned, F.col("value_exact"))).alias("_lost"),
+        total(F.when(abandoned, F.col("value_exact"))).alias("_lost"),
     )
     return hourly.select(
         name,
@@ -117,7 +131,7 @@ def run_summary(totals: DataFrame) -> DataFrame:
     abandoned_sessions counts the abandoned-cart rows (session and user);
     converted_sessions is total minus abandoned, so browse-only sessions
     count as converted; completed_sessions counts session ids with a
-    checkout. The rate rounds ties to even. With no events every figure is 0.
+    checkout. The rate is rounded as its double is stored. With no events every figure is 0.
     """
     per_session = totals.groupBy("session_id").agg(
         F.count_if(is_abandoned()).alias("_abandoned"),
@@ -128,12 +142,12 @@ def run_summary(totals: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_abandoned"), F.lit(0)).cast("bigint").alias("abandoned_sessions"),
         F.count_if(F.col("_done")).alias("completed_sessions"),
     )
-    total, abandoned = F.col("total_sessions"), F.col("abandoned_sessions")
+    sessions, abandoned = F.col("total_sessions"), F.col("abandoned_sessions")
     return figures.select(
-        total,
+        sessions,
         abandoned,
-        (total - abandoned).alias("converted_sessions"),
-        percentage(abandoned, total, ties_to_even=True).alias("abandonment_rate"),
+        (sessions - abandoned).alias("converted_sessions"),
+        summary_rate(abandoned, sessions).alias("abandonment_rate"),
         "completed_sessions",
     )
 

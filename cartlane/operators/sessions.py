@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlane.functions.money import line_amount, money
+from cartlane.functions.money import line_amount, money, total
 from cartlane.functions.timecols import (
     exact_span_minutes,
     micros_between,
     minutes_between_micros,
     span_minutes,
+    utc_hour,
     MICROS_PER_MINUTE,
 )
 from cartlane.schemas import ABANDONED_CARTS
@@ -40,10 +41,30 @@ def session_totals(events: DataFrame) -> DataFrame:
     `value_exact` and `add_value_exact` are unrounded decimal sums of
     price x quantity over all events and over adds only.
     """
+    return _measured(events.groupBy(*SESSION_KEY))
+
+
+def session_hours(events: DataFrame) -> DataFrame:
+    """`session_totals` split by UTC hour of day: one rollup from which both gold tables follow."""
+    return _measured(events.groupBy(*SESSION_KEY, utc_hour(F.col("event_timestamp")).alias("hour")))
+
+
+def totals_from_hours(hours: DataFrame) -> DataFrame:
+    """`session_totals` from `session_hours`."""
+    counts = ("event_count", "add_count", "cart_view_count", "checkout_start_count", "checkout_count", "add_quantity")
+    merged = {name: F.sum(name) for name in counts} | {
+        "value_exact": total(F.col("value_exact")), "add_value_exact": total(F.col("add_value_exact")),
+        "first_event_time": F.min("first_event_time"), "last_event_time": F.max("last_event_time"),
+        "first_add_event_time": F.min("first_add_event_time")}
+    return hours.groupBy(*SESSION_KEY).agg(*[
+        merged[name].alias(name) for name in hours.columns if name in merged])
+
+
+def _measured(groups) -> DataFrame:
     amount = line_amount(F.col("price"), F.col("quantity"))
     adds = _is(ADD)
-    return events.groupBy(*SESSION_KEY).agg(
-        F.sum(amount).alias("value_exact"),
+    return groups.agg(
+        total(amount).alias("value_exact"),
         F.count(F.lit(1)).alias("event_count"),
         F.count_if(adds).alias("add_count"),
         F.count_if(_is("cart_view")).alias("cart_view_count"),
@@ -51,7 +72,7 @@ def session_totals(events: DataFrame) -> DataFrame:
         F.count_if(_is(COMPLETE)).alias("checkout_count"),
         F.min("event_timestamp").alias("first_event_time"),
         F.max("event_timestamp").alias("last_event_time"),
-        F.sum(F.when(adds, amount)).alias("add_value_exact"),
+        total(F.when(adds, amount)).alias("add_value_exact"),
         F.coalesce(F.sum(F.when(adds, F.col("quantity").cast("bigint"))), F.lit(0))
         .alias("add_quantity"),
         F.min(F.when(adds, F.col("event_timestamp"))).alias("first_add_event_time"),
@@ -214,5 +235,5 @@ def shopper_summary(events: DataFrame) -> DataFrame:
         F.sum("event_count").cast("bigint").alias("events"),
         F.min("first_event_time").alias("first_seen"),
         F.max("last_event_time").alias("last_seen"),
-        money(F.sum("value_exact")).alias("total_value"),
+        money(total(F.col("value_exact"))).alias("total_value"),
     )

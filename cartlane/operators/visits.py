@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlane.functions.money import line_amount, money
+from cartlane.functions.money import line_amount, money, total
 from cartlane.functions.timecols import MICROS_PER_MINUTE
 from cartlane.operators.sessions import ADD, COMPLETE, SESSION_KEY
 
@@ -78,7 +78,7 @@ def gap_visits(events: DataFrame, gap_minutes: float = 30, chunk_minutes: int =
         F.count(F.lit(1)).alias("events"),
         F.bool_or(F.col("event_type") == ADD).alias("_add"),
         F.bool_or(F.col("event_type") == COMPLETE).alias("_done"),
-        F.sum("_amount").alias("_value"),
+        total(F.col("_amount")).alias("_value"),
     )
     return grouped.select(
         *SESSION_KEY,

@@ -140,23 +140,22 @@ def run_gold(spark: SparkSession, silver: DataFrame, targets: GoldTargets,
              min_span_minutes: float = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The gold job: both gold tables from one clean table, then the run summary.
 
-    Only the six columns the gold tables use are kept in memory, once, for the
-    two publishes; they are released when both are written. Returns the
-    published carts, the published hourly table and the summary row.
+    The events are read once and rolled up per session and hour. Only that rollup is kept, on
+    disk where memory is short, until both tables are written. Returns the published carts,
+    the published hourly table and the summary row.
     """
-    used = silver.select(
-        "session_id", "user_id", "event_type", "event_timestamp", "price", "quantity"
-    ).persist()
+    hours = sessions.session_hours(silver).persist()
     try:
+        totals = sessions.totals_from_hours(hours)
         carts = publish_carts(
-            spark, sessions.abandoned_carts(used, min_span_minutes=min_span_minutes), targets
+            spark, sessions.carts_from_totals(totals, min_span_minutes=min_span_minutes), targets
         )
-        hourly = publish_hourly(spark, reports.hourly_stats(used), targets)
-        summary = reports.run_summary(sessions.session_totals(used))
+        hourly = publish_hourly(spark, reports.hourly_from_buckets(reports.buckets_from_hours(hours)), targets)
+        summary = reports.run_summary(totals)
         summary_row = summary.first()
         log.info("gold run summary: %s", summary_row.asDict() if summary_row else {})
     finally:
-        used.unpersist()
+        hours.unpersist()
     return carts, hourly, spark.createDataFrame([summary_row], summary.schema)
 
 

@@ -26,19 +26,19 @@ obj AS (
 typed AS (
     SELECT "partition", "offset", kafka_timestamp, raw_event,
         CASE WHEN json_type(j->'user_id') = 'VARCHAR' THEN j->>'user_id'
-             WHEN json_type(j->'user_id') IN ('BIGINT','UBIGINT','HUGEINT','DOUBLE')
+             WHEN json_type(j->'user_id') <> 'NULL'
              THEN CAST(j->'user_id' AS VARCHAR) END AS user_id,
         CASE WHEN json_type(j->'session_id') = 'VARCHAR' THEN j->>'session_id'
-             WHEN json_type(j->'session_id') IN ('BIGINT','UBIGINT','HUGEINT','DOUBLE')
+             WHEN json_type(j->'session_id') <> 'NULL'
              THEN CAST(j->'session_id' AS VARCHAR) END AS session_id,
         CASE WHEN json_type(j->'product_id') = 'VARCHAR' THEN j->>'product_id'
-             WHEN json_type(j->'product_id') IN ('BIGINT','UBIGINT','HUGEINT','DOUBLE')
+             WHEN json_type(j->'product_id') <> 'NULL'
              THEN CAST(j->'product_id' AS VARCHAR) END AS product_id,
         CASE WHEN json_type(j->'product_name') = 'VARCHAR' THEN j->>'product_name'
-             WHEN json_type(j->'product_name') IN ('BIGINT','UBIGINT','HUGEINT','DOUBLE')
+             WHEN json_type(j->'product_name') <> 'NULL'
              THEN CAST(j->'product_name' AS VARCHAR) END AS product_name,
         CASE WHEN json_type(j->'category') = 'VARCHAR' THEN j->>'category'
-             WHEN json_type(j->'category') IN ('BIGINT','UBIGINT','HUGEINT','DOUBLE')
+             WHEN json_type(j->'category') <> 'NULL'
              THEN CAST(j->'category' AS VARCHAR) END AS category,
         CASE WHEN json_type(j->'price') IN ('BIGINT','UBIGINT','HUGEINT','DOUBLE')
              THEN CAST(j->>'price' AS DOUBLE)
@@ -48,10 +48,10 @@ typed AS (
                   AND try_cast(j->>'quantity' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
              THEN CAST(j->>'quantity' AS INTEGER) END AS quantity,
         CASE WHEN json_type(j->'event_type') = 'VARCHAR' THEN j->>'event_type'
-             WHEN json_type(j->'event_type') IN ('BIGINT','UBIGINT','HUGEINT','DOUBLE')
+             WHEN json_type(j->'event_type') <> 'NULL'
              THEN CAST(j->'event_type' AS VARCHAR) END AS event_type,
-        CASE WHEN json_type(j->'timestamp') IN ('BIGINT','UBIGINT')
-             THEN make_timestamp(CAST(j->>'timestamp' AS BIGINT) * 1000000)
+        CASE WHEN json_type(j->'timestamp') IN ('BIGINT','UBIGINT','HUGEINT','DOUBLE')
+             THEN make_timestamp(CAST(CAST(j->>'timestamp' AS DECIMAL(30,6)) * 1000000 AS BIGINT))
              WHEN json_type(j->'timestamp') = 'VARCHAR'
                   AND regexp_full_match(j->>'timestamp',
                       '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?')
@@ -265,8 +265,9 @@ SELECT CAST(total_sessions AS BIGINT) AS total_sessions,
        CAST(abandoned_sessions AS BIGINT) AS abandoned_sessions,
        CAST(total_sessions - abandoned_sessions AS BIGINT) AS converted_sessions,
        CAST(CASE WHEN total_sessions = 0 THEN 0
-                 ELSE round_even(CAST(abandoned_sessions AS DECIMAL(20,0)) * 100
-                                 / total_sessions, 2) END AS DOUBLE) AS abandonment_rate,
+                 -- printf rounds by the exact value of the double, a tie to the even digit.
+                 ELSE CAST(printf('%.2f', CAST(abandoned_sessions AS DOUBLE) / total_sessions * 100)
+                           AS DOUBLE) END AS DOUBLE) AS abandonment_rate,
        CAST(completed_sessions AS BIGINT) AS completed_sessions
 FROM figures"""
 
@@ -471,6 +472,23 @@ SELECT a.category, CAST(count(*) AS BIGINT) AS carts,
 FROM adds a JOIN sess s USING (session_id, user_id)
 GROUP BY a.category"""
 
+LEDGER_MERGED_SQL = """
+WITH sends AS (
+    SELECT DISTINCT 'daily' AS source, * FROM recovery_log
+    UNION ALL SELECT DISTINCT 'stream' AS source, * FROM stream_recovery_log
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY session_id
+                                 ORDER BY sent_at, source, run_id, user_id NULLS LAST) AS n
+    FROM sends
+)
+SELECT s.source, s.run_id, s.session_id, s.user_id, s.cart_value, s.tier, s.channel, s.message,
+       timezone('UTC', s.sent_at) AS sent_at, CAST(s.n AS BIGINT) AS send_number,
+       timezone('UTC', p.sent_at) AS previous_sent_at,
+       EXISTS (SELECT 1 FROM numbered o WHERE o.session_id = s.session_id AND o.n < s.n
+                                          AND o.source <> s.source) AS other_source_before
+FROM numbered s LEFT JOIN numbered p ON p.session_id = s.session_id AND p.n = s.n - 1"""
+
 LEDGER_DUPLICATES_REPORT_SQL = """
 WITH per_cart AS (
     SELECT run_id, session_id, user_id, count(*) AS n FROM recovery_log
@@ -599,6 +617,7 @@ FROM steps GROUP BY "partition\""""
 
 # Query name -> reference SQL, for the queries whose result SQL can state.
 BY_QUERY = {
+    "ledger_merged": LEDGER_MERGED_SQL,
     "events_parsed": EVENTS_PARSED_SQL,
     "cleaning_audit": CLEANING_AUDIT_SQL,
     "rejected_messages": REJECTED_MESSAGES_SQL,

@@ -38,6 +38,20 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(target)) if fs.exists(target) else []
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder its final name in one step; nobody sees it half filled."""
+    fs, folder = _hadoop(spark, source)
+    _, final = _hadoop(spark, target)
+    fs.mkdirs(final.getParent())
+    if not fs.rename(folder, final):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, target = _hadoop(spark, path)
+    fs.mkdirs(target)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small text file."""
     fs, target = _hadoop(spark, path)

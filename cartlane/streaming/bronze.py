@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlane.operators.ingest import land_raw
 from cartlane.sources.tables import Target
 from cartlane.sources.topic import TopicSource
+from cartlane.streaming.start import start_stream
 
 
 def start_bronze(spark: SparkSession, source: TopicSource, table: Target, checkpoint: str,
@@ -33,7 +34,4 @@ def start_bronze(spark: SparkSession, source: TopicSource, table: Target, checkp
         .option("path", table.location)
         .partitionBy("ingestion_date")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=interval
-    )
-    return writer.start()
+    return start_stream(spark, writer, interval, available_now)

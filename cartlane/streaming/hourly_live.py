@@ -1,161 +1,74 @@
 """Keeping the hourly abandonment table current from the topic stream.
 
-Two streaming queries, chained through an append-only table:
-
-1. The event stage reads the topic. Each micro-batch is parsed, filtered
-   and deduplicated within itself; its rows are compared with the survivors
-   already recorded for the same event keys (a table partitioned by the
-   event's hour, with only the folders of the batch's hours listed and read,
-   sorted by session so row-group statistics narrow the scan further). Winners are range-split by
-   (hour, session) before writing, so a busy hour is written by several tasks
-   and each task writes only a few hour folders. A key that is new, or whose
-   new copy becomes the survivor (smallest product id, name, category,
-   price, quantity), is a winner. The batch writes its winners and, per
-   (session, hour of day), the change they bring: flags of new event types
-   and the value difference. Each batch writes its own folders once; a
-   replayed batch finds them committed and writes nothing again.
-2. The session-hour stage streams those changes. Spark's state store keeps
-   one small row per (session, hour): whether it has an add, a completion,
-   and its exact value. For every session-hour it touches, a batch emits how
-   its contribution to its hour changed (a new session, abandoned becoming
-   converted, a new value), and the 25-row hourly counters are advanced by
-   those differences into a new version. State restores with the checkpoint,
-   so a replayed batch produces the same version again.
-
-A batch therefore costs what it touches: the hours of its events and the
-session-hours they fall in. No record is dropped for being late.
+Two streaming queries, chained through a table of changes:
+
+1. The event stage reads the topic. Each micro-batch is parsed, filtered and deduplicated
+   within itself. Its rows are compared with the survivors already recorded for the same
+   event keys: a table partitioned by the event's day and sorted by its hour, of which a
+   batch reads the parts that hold its own hours. A key that is new, or whose new copy
+   becomes the survivor (smallest product id, name, category, price, quantity), is a winner.
+   The batch records its winners and writes, per (session, hour of day), the change they
+   bring: new event types and the difference in value. The changes of a batch become
+   visible in one step and are written once; a replayed batch finds them and does nothing.
+2. The hour stage streams those changes into Spark's state store, which keeps one row per
+   (session, hour): the batches in which it appeared, first had an add and first had a
+   completion, and its exact value. From these batch numbers follows what each session-hour
+   touched now counted for before, so the hourly counters advance by the differences. Every
+   version of the counters says up to which batch it is complete; a replayed batch starts
+   from the version before it and gives the same result.
+
+A batch costs what it touches: the hours of its events and the session-hours they fall in. No
+record is dropped for being late.
 """
 
 from __future__ import annotations
 
-import decimal
-import pandas as pd
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cartlane.functions.money import line_amount, money
+from cartlane.functions.money import difference, line_amount, money, total
 from cartlane.functions.timecols import hours_since_epoch, utc_hour
 from cartlane.operators.reports import percentage
 from cartlane.operators.sessions import ADD, COMPLETE
-from cartlane.schemas import DEDUP_KEY, HOURLY_STATS, SURVIVOR_ORDER, conform
-from cartlane.sources.files import read_or_empty
+from cartlane.schemas import DEDUP_KEY, HOURLY_STATS, SURVIVOR_ORDER, conform, struct_of
+from cartlane.sources.files import exists, make_folder, move_folder, read_or_empty
 from cartlane.sources.topic import TopicSource
 from cartlane.streaming.silver import batch_events
+from cartlane.streaming.start import start_stream
 
-_ROW = T.StructType([
-    T.StructField("product_id", T.StringType()),
-    T.StructField("product_name", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("quantity", T.IntegerType()),
-])
-
-SURVIVORS = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("session_id", T.StringType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("event_timestamp", T.TimestampType()),
-    T.StructField("row", _ROW),
-    T.StructField("event_hour", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
-CHANGES = T.StructType([
-    T.StructField("session_id", T.StringType()),
-    T.StructField("hour", T.IntegerType()),
-    T.StructField("has_add", T.BooleanType()),
-    T.StructField("has_complete", T.BooleanType()),
-    T.StructField("value_change", T.DecimalType(38, 6)),
-])
-
-# State of one (session, hour): the value is exact decimal text.
-SESSION_HOUR_STATE = "has_add boolean, has_complete boolean, value string"
-
-# How one session-hour's contribution to its hour changed.
-HOUR_CHANGES = ("hour int, d_total bigint, d_abandoned bigint, d_converted bigint, "
-                "d_lost string")
-
-COUNTERS = T.StructType([
-    T.StructField("hour", T.IntegerType()),
-    T.StructField("total_sessions", T.LongType()),
-    T.StructField("abandoned_sessions", T.LongType()),
-    T.StructField("converted_sessions", T.LongType()),
-    T.StructField("lost_exact", T.DecimalType(38, 6)),
-    T.StructField("batch_id", T.LongType()),
-])
-
+_AMOUNT = T.StructType().add("units", T.DecimalType(38, 0)).add("rest", T.DecimalType(38, 18))
 
-def _zero() -> Column:
-    return F.lit(0).cast("decimal(38,6)")
+_ROW = struct_of("product_id string, product_name string, category string, price double, quantity int")
 
+SURVIVORS = (struct_of("user_id string, session_id string, event_type string, event_timestamp timestamp")
+             .add("row", _ROW).add("event_hour", "long").add("batch_id", "long").add("event_day", "long"))
 
-def _amount(row: Column) -> Column:
-    return F.coalesce(line_amount(row["price"], row["quantity"]), _zero())
-
-
-def _session_hour_updater():
-    """Build the state function; it is self-contained so that it ships to Python workers by value."""
-
-    def contribution(exists, hour, has_add, has_complete, value):
-        # (sessions, abandoned, converted, revenue lost) one session-hour adds to its hour.
-        if not exists:
-            return 0, 0, 0, decimal.Decimal(0)
-        timed = hour is not None
-        abandoned = timed and has_add and not has_complete
-        converted = timed and has_complete
-        return 1, int(abandoned), int(converted), value if abandoned else decimal.Decimal(0)
-
-    def update(key, frames, state):
-        _, hour = key
-        if hour is not None and pd.isna(hour):
-            hour = None
-        if state.exists:
-            has_add, has_complete, text = state.get
-            value, existed = decimal.Decimal(text), True
-        else:
-            has_add, has_complete, value, existed = False, False, decimal.Decimal(0), False
-        before = contribution(existed, hour, has_add, has_complete, value)
-        for frame in frames:
-            has_add = has_add or bool(frame["has_add"].any())
-            has_complete = has_complete or bool(frame["has_complete"].any())
-            for change in frame["value_change"].dropna():
-                value += decimal.Decimal(change)
-        after = contribution(True, hour, has_add, has_complete, value)
-        state.update((has_add, has_complete, str(value)))
-        yield pd.DataFrame({
-            "hour": [hour],
-            "d_total": [after[0] - before[0]],
-            "d_abandoned": [after[1] - before[1]],
-            "d_converted": [after[2] - before[2]],
-            "d_lost": [str(after[3] - before[3])],
-        })
-
-    return update
+CHANGES = (struct_of("session_id string, hour int, has_add boolean, has_complete boolean")
+           .add("value", _AMOUNT).add("batch_id", "long"))
 
+# One version of the hourly counters, complete up to the event stage's batch `through`.
+COUNTERS = (struct_of("hour int, total_sessions bigint, abandoned_sessions bigint, converted_sessions bigint")
+            .add("lost", _AMOUNT).add("version", "long").add("through", "long"))
 
-# Fold a session-hour's new changes into its state and emit how its
-# contribution to its hour changed: (key, frames, state) -> one-row frames.
-session_hour_update = _session_hour_updater()
+# Versions take turns in this many folders, so the last ones stay readable and files do not pile up.
+KEPT_VERSIONS = 3
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists in the session's file system."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(target))
+def _zero() -> Column:
+    return F.struct(F.lit(0).cast("decimal(38,0)").alias("units"), F.lit(0).cast("decimal(38,18)").alias("rest"))
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """True when a write job has committed the folder at `path`."""
-    return _exists(spark, path + "/_SUCCESS")
+def _amount(row: Column) -> Column:
+    amount = F.coalesce(line_amount(row["price"], row["quantity"]), _zero())
+    return amount.cast(_AMOUNT)
 
 
 class LiveHourly:
-    """The state folders of one live hourly table."""
+    """The folders of one live hourly table."""
 
     def __init__(self, root: str):
         self.root = root
@@ -163,166 +76,152 @@ class LiveHourly:
         self.changes = f"{root}/session_hour_changes"
         self.versions = f"{root}/hourly"
 
-    def _earlier(self, spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
-        return read_or_empty(spark, path, schema).filter(F.col("batch_id") < F.lit(batch_id))
-
     # --- event stage ---------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Event stage, one micro-batch of broker records."""
         spark = batch.sparkSession
-        marker = f"{self.survivors}/_batches/batch_id={batch_id}"
-        changes_out = f"{self.changes}/batch_id={batch_id}"
-        if _committed(spark, marker) and _committed(spark, changes_out):
+        final = f"{self.changes}/batch_id={batch_id}"
+        if exists(spark, final):
             return
-        cand = batch_events(batch).select(
-            *DEDUP_KEY,
-            hours_since_epoch(F.col("event_timestamp")).alias("event_hour"),
-            F.struct(*SURVIVOR_ORDER).alias("row"),
-        ).persist()
+        hour = hours_since_epoch(F.col("event_timestamp"))
+        found = batch_events(batch).select(
+            *DEDUP_KEY, hour.alias("event_hour"), F.floor(hour / 24).alias("event_day"),
+            F.struct(*SURVIVOR_ORDER).alias("row")).persist()
+        winners = self._winners(spark, found, batch_id).persist()
         try:
-            winners = self._winners(spark, cand, batch_id).persist()
-            try:
-                if not _committed(spark, marker):
-                    # A retried batch may append its survivors again; repeated
-                    # survivor rows change no minimum, so that is harmless.
-                    (winners.select(*DEDUP_KEY, "row", "event_hour",
-                                    F.lit(batch_id).cast("bigint").alias("batch_id"))
-                     .repartitionByRange("event_hour", "session_id")
-                     .sortWithinPartitions("event_hour", "session_id")
-                     .write.mode("append").partitionBy("event_hour", "batch_id")
-                     .parquet(self.survivors))
-                    spark.createDataFrame([], "batch_id bigint").write.mode("overwrite").parquet(
-                        marker)
-                self._session_hour_changes(winners).write.mode("overwrite").parquet(changes_out)
-            finally:
-                winners.unpersist()
+            # A retried batch may record its survivors again; that changes no minimum.
+            (winners.select(*DEDUP_KEY, "row", "event_hour", F.lit(batch_id).cast("bigint").alias("batch_id"), "event_day")
+             .repartitionByRange("event_hour", "session_id").sortWithinPartitions("event_hour", "session_id")
+             .write.mode("append").partitionBy("event_day").parquet(self.survivors))
+            draft = f"{self.root}/drafts/{uuid.uuid4().hex}"
+            self._session_hour_changes(winners).write.parquet(draft)
+            move_folder(spark, draft, final)
         finally:
-            cand.unpersist()
-
-    def _survivors_of_hours(self, spark: SparkSession, hours: list, batch_id: int) -> DataFrame:
-        """Survivors recorded by earlier batches for the given event hours.
-
-        Only the folders of those hours are listed and read, so the cost does
-        not grow with the number of hours the table holds.
-        """
-        names = ["__HIVE_DEFAULT_PARTITION__" if h is None else str(h) for h in hours]
-        paths = [f"{self.survivors}/event_hour={n}" for n in names]
-        present = [p for p in paths if _exists(spark, p)]
-        if not present:
-            return spark.createDataFrame([], SURVIVORS)
-        table = (spark.read.schema(SURVIVORS).option("basePath", self.survivors)
-                 .parquet(*present))
-        return table.filter(F.col("batch_id") < F.lit(batch_id))
-
-    def _winners(self, spark: SparkSession, cand: DataFrame, batch_id: int) -> DataFrame:
+            winners.unpersist()
+            found.unpersist()
+
+    def _winners(self, spark: SparkSession, found: DataFrame, batch_id: int) -> DataFrame:
         """Rows of the batch that are new event keys or new survivors of known keys."""
-        hours = [r[0] for r in cand.select("event_hour").distinct().collect()]
-        earlier = self._survivors_of_hours(spark, hours, batch_id)
-        old = earlier.groupBy(*DEDUP_KEY, "event_hour").agg(F.min("row").alias("old_row"))
-
-        c, o = cand.alias("c"), old.alias("o")
-        cond = [F.col("c." + k) == F.col("o." + k) for k in ("user_id", "session_id", "event_type")]
-        cond += [F.col("c.event_timestamp").eqNullSafe(F.col("o.event_timestamp")),
-                 F.col("c.event_hour").eqNullSafe(F.col("o.event_hour"))]
-        joined = c.join(o, cond, "left").select("c.*", "o.old_row")
+        # The hours of one micro-batch: a few in steady operation, those of the backlog after a stop.
+        places = found.select("event_day", "event_hour").distinct().collect()
+        earlier = read_or_empty(spark, self.survivors, SURVIVORS).where(F.col("batch_id") < batch_id)
+        timed = F.col("event_hour").isin([p.event_hour for p in places if p.event_hour is not None]) & F.col(
+            "event_day").isin(sorted({p.event_day for p in places if p.event_day is not None}))
+        earlier = earlier.where(timed | (F.col("event_day").isNull() if any(p.event_day is None for p in places)
+                                         else F.lit(False)))
+        old = earlier.groupBy(*DEDUP_KEY).agg(F.min("row").alias("old_row"))
+
+        c, o = found.alias("c"), old.alias("o")
+        same = [F.col("c." + k) == F.col("o." + k) for k in ("user_id", "session_id", "event_type")]
+        same.append(F.col("c.event_timestamp").eqNullSafe(F.col("o.event_timestamp")))
+        joined = c.join(o, same, "left").select("c.*", "o.old_row")
         is_new = F.col("old_row").isNull()
-        changed = is_new | (F.col("row") < F.col("old_row"))
-        return joined.filter(changed).withColumns({
+        value = _amount(F.col("row"))
+        return joined.where(is_new | (F.col("row") < F.col("old_row"))).withColumns({
             "_new": is_new,
-            "_change": F.when(is_new, _amount(F.col("row"))).otherwise(
-                _amount(F.col("row")) - _amount(F.col("old_row"))),
+            "_change": F.when(is_new, value).otherwise(difference(value, _amount(F.col("old_row")))),
         })
 
     @staticmethod
     def _session_hour_changes(winners: DataFrame) -> DataFrame:
-        """Per (session, hour): event types first seen in this batch and the value change."""
-        return winners.groupBy(
-            "session_id", utc_hour(F.col("event_timestamp")).alias("hour")
-        ).agg(
+        """Per (session, hour): event types first seen in this batch and the change in value."""
+        return winners.groupBy("session_id", utc_hour(F.col("event_timestamp")).alias("hour")).agg(
             F.bool_or(F.col("_new") & (F.col("event_type") == ADD)).alias("has_add"),
             F.bool_or(F.col("_new") & (F.col("event_type") == COMPLETE)).alias("has_complete"),
-            F.coalesce(F.sum("_change"), _zero()).cast("decimal(38,6)").alias("value_change"),
+            total(F.col("_change")).cast(_AMOUNT).alias("value"),
         )
 
-    # --- session-hour stage --------------------------------------------------
+    # --- hour stage ----------------------------------------------------------
 
-    def hour_changes(self, spark: SparkSession) -> DataFrame:
-        """Stream of per-hour contribution changes, from the session-hour state."""
+    def session_hours(self, spark: SparkSession) -> DataFrame:
+        """Stream of the session-hours that a batch of changes touches, as they are now."""
         changes = spark.readStream.schema(CHANGES).parquet(self.changes)
-        return changes.groupBy("session_id", "hour").applyInPandasWithState(
-            session_hour_update,
-            outputStructType=HOUR_CHANGES,
-            stateStructType=SESSION_HOUR_STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+        batch = F.col("batch_id")
+        return changes.groupBy("session_id", "hour").agg(
+            F.min(batch).alias("seen_in"),
+            F.min(F.when(F.col("has_add"), batch)).alias("added_in"),
+            F.min(F.when(F.col("has_complete"), batch)).alias("completed_in"),
+            F.max(batch).alias("latest"),
+            total(F.col("value")).alias("value"),
         )
 
-    def advance(self, changes: DataFrame, batch_id: int) -> None:
-        """Add one batch of contribution changes to the previous hourly version."""
-        spark = changes.sparkSession
-        summed = changes.groupBy("hour").agg(
-            F.sum("d_total").alias("c_total"),
-            F.sum("d_abandoned").alias("c_abandoned"),
-            F.sum("d_converted").alias("c_converted"),
-            F.sum(F.col("d_lost").cast("decimal(38,6)")).alias("c_lost"),
-        )
-        previous = self._earlier(spark, self.versions, COUNTERS, batch_id)
-        latest = previous.agg(F.max("batch_id")).scalar()
-        prev = previous.filter(F.col("batch_id") == latest).alias("v")
-        merged = prev.join(summed.alias("x"), F.col("v.hour").eqNullSafe(F.col("x.hour")),
-                           "full_outer")
-        version = merged.select(
-            F.coalesce("v.hour", "x.hour").alias("hour"),
-            *[(F.coalesce(F.col("v." + k + "_sessions"), F.lit(0))
-               + F.coalesce(F.col("x.c_" + k), F.lit(0))).cast("bigint").alias(k + "_sessions")
-              for k in ("total", "abandoned", "converted")],
-            (F.coalesce("v.lost_exact", _zero()) + F.coalesce("x.c_lost", _zero()))
-            .cast("decimal(38,6)").alias("lost_exact"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        ).filter(F.col("total_sessions") > 0)
-        version.write.mode("overwrite").parquet(f"{self.versions}/batch_id={batch_id}")
+    def _changes_between(self, spark: SparkSession, after: int, through: int) -> DataFrame:
+        """Change in value per session-hour over the event stage's batches after `after`."""
+        folders = [f"{self.changes}/batch_id={n}" for n in range(after + 1, through + 1)]
+        rows = spark.read.schema(CHANGES).option("basePath", self.changes).parquet(*folders)
+        return rows.groupBy("session_id", "hour").agg(total(F.col("value")).alias("change"))
+
+    def advance(self, touched: DataFrame, version: int) -> None:
+        """Hour stage, one micro-batch: add what the touched session-hours changed to the counters."""
+        spark = touched.sparkSession
+        touched = touched.persist()
+        try:
+            through = touched.agg(F.max("latest")).first()[0]
+            if through is None:
+                return
+            previous = self._latest(spark, version)
+            after = previous[0].through if previous else -1
+            c, r = touched.alias("c"), self._changes_between(spark, after, through).alias("r")
+            joined = c.join(r, F.col("c.session_id").eqNullSafe(F.col("r.session_id"))
+                            & F.col("c.hour").eqNullSafe(F.col("r.hour"))).select("c.*", "r.change")
+
+            timed = F.col("hour").isNotNull()
+            before = lambda name: F.coalesce(F.col(name) <= after, F.lit(False))
+            now = lambda name: F.col(name).isNotNull()
+            abandoned = lambda at: timed & at("added_in") & ~at("completed_in")
+            count = lambda state: state.cast("int")
+            lost = difference(F.when(abandoned(now), F.col("value")).otherwise(_zero()),
+                              F.when(abandoned(before), difference(F.col("value"), F.col("change"))).otherwise(_zero()))
+            moved = joined.select(
+                "hour", count(~before("seen_in")).alias("total_sessions"),
+                (count(abandoned(now)) - count(abandoned(before))).alias("abandoned_sessions"),
+                (count(timed & now("completed_in")) - count(timed & before("completed_in"))).alias("converted_sessions"),
+                lost.cast(_AMOUNT).alias("lost"))
+            counters = moved.unionByName(spark.createDataFrame(previous, COUNTERS).select(moved.columns))
+            summed = counters.groupBy("hour").agg(
+                *[F.sum(f"{name}_sessions").alias(f"{name}_sessions") for name in ("total", "abandoned", "converted")],
+                total(F.col("lost")).alias("lost"), F.lit(version).alias("version"), F.lit(through).alias("through"))
+            conform(summed, COUNTERS).coalesce(1).write.mode("overwrite").parquet(
+                f"{self.versions}/slot={version % KEPT_VERSIONS}")
+        finally:
+            touched.unpersist()
+
+    def _latest(self, spark: SparkSession, before: int | None = None) -> list:
+        """The last version of the counters, or the last one before a given version: at most 25 rows."""
+        rows = conform(read_or_empty(spark, self.versions, COUNTERS), COUNTERS).collect()
+        numbers = [r.version for r in rows if before is None or r.version < before]
+        return [r for r in rows if numbers and r.version == max(numbers)]
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The hourly table as of the last committed batch."""
-        versions = read_or_empty(spark, self.versions, COUNTERS)
-        latest = versions.agg(F.max("batch_id")).scalar()
-        table = versions.filter(F.col("batch_id") == latest).select(
+        """The hourly table as of the last finished batch."""
+        table = spark.createDataFrame(self._latest(spark), COUNTERS).select(
             "hour",
             "total_sessions",
             "abandoned_sessions",
             "converted_sessions",
-            percentage(F.col("abandoned_sessions"), F.col("total_sessions"))
-            .alias("abandonment_rate"),
-            F.coalesce(money(F.col("lost_exact")), F.lit(0.0)).alias("revenue_lost"),
+            percentage(F.col("abandoned_sessions"), F.col("total_sessions")).alias("abandonment_rate"),
+            money(F.col("lost")).alias("revenue_lost"),
         )
         return conform(table, HOURLY_STATS).orderBy(F.col("hour").asc_nulls_first())
 
 
-def _trigger(writer, interval: str, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=interval
-    )
-
-
 def start_event_stage(spark: SparkSession, source: TopicSource, root: str, checkpoint: str,
                       interval: str = "30 seconds", available_now: bool = False) -> StreamingQuery:
     """Start the event stage: topic records to survivors and session-hour changes."""
-    live = LiveHourly(root)
-    writer = source.read_stream(spark).writeStream.foreachBatch(live.process).option(
-        "checkpointLocation", checkpoint
-    )
-    return _trigger(writer, interval, available_now).start()
+    writer = source.read_stream(spark).writeStream.foreachBatch(LiveHourly(root).process).option(
+        "checkpointLocation", checkpoint)
+    return start_stream(spark, writer, interval, available_now)
 
 
 def start_hour_stage(spark: SparkSession, root: str, checkpoint: str,
                      interval: str = "30 seconds", available_now: bool = False) -> StreamingQuery:
-    """Start the session-hour stage: session-hour changes to hourly versions."""
+    """Start the hour stage: session-hour changes to versions of the hourly table."""
     live = LiveHourly(root)
-    writer = live.hour_changes(spark).writeStream.outputMode("append").foreachBatch(
-        live.advance
-    ).option("checkpointLocation", checkpoint)
-    return _trigger(writer, interval, available_now).start()
+    make_folder(spark, live.changes)
+    writer = live.session_hours(spark).writeStream.outputMode("update").foreachBatch(live.advance).option(
+        "checkpointLocation", checkpoint)
+    return start_stream(spark, writer, interval, available_now)
 
 
 def start_hourly_live(spark: SparkSession, source: TopicSource, root: str, checkpoint: str,
@@ -336,13 +235,5 @@ def start_hourly_live(spark: SparkSession, source: TopicSource, root: str, check
 
 def catch_up(spark: SparkSession, source: TopicSource, root: str, checkpoint: str) -> None:
     """Run both stages until everything available is in the hourly table, then stop."""
-    for query in (
-        start_event_stage(spark, source, root, f"{checkpoint}/events", available_now=True),
-        None,
-    ):
-        if query is None:
-            query = start_hour_stage(spark, root, f"{checkpoint}/session_hours",
-                                     available_now=True)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    start_event_stage(spark, source, root, f"{checkpoint}/events", available_now=True).awaitTermination()
+    start_hour_stage(spark, root, f"{checkpoint}/session_hours", available_now=True).awaitTermination()

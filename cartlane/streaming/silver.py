@@ -25,6 +25,7 @@ from cartlane.operators.clean import dedupe_events, drop_incomplete, parse_event
 from cartlane.schemas import DEDUP_KEY, EVENT_COLUMNS, SILVER, conform
 from cartlane.sources.files import read_or_empty
 from cartlane.sources.topic import TopicSource
+from cartlane.streaming.start import start_stream
 
 STREAMED_SILVER = T.StructType([*SILVER.fields, T.StructField("event_date", T.DateType())])
 
@@ -59,10 +60,7 @@ def start_silver_stream(spark: SparkSession, source: TopicSource, path: str, che
         .option("checkpointLocation", checkpoint)
         .partitionBy("event_date")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=interval
-    )
-    return writer.start()
+    return start_stream(spark, writer, interval, available_now)
 
 
 def read_streamed_silver(spark: SparkSession, path: str) -> DataFrame:

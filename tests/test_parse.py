@@ -8,6 +8,7 @@ from collections import Counter
 
 from builders import records
 from cartlane.operators import clean
+from cartlane.schemas import EVENT_COLUMNS
 
 BASE = ('"user_id": "u", "session_id": "s", "price": 1.5, "quantity": 2, '
         '"event_type": "add_to_cart", "timestamp": "2024-03-01T10:00:00.123456+00:00"')
@@ -52,6 +53,25 @@ def test_wrong_types_null_only_that_field(spark):
     assert parse_one(spark, with_field("event_type", '"wish"')).event_type == "wish"
 
 
+def test_only_whole_timestamps_count(spark):
+    half = parse_one(spark, with_field("timestamp", "1709287200.5"))
+    assert half.event_timestamp == dt.datetime(2024, 3, 1, 10, 0, 0, 500000)
+    for text in ('"12:30:00"', '"2024"', '"1709287200"', "true", '"2024-02-31T10:00:00"', '""', "1e300"):
+        assert parse_one(spark, with_field("timestamp", text)).event_timestamp is None, text
+
+
+def test_prices_are_json_numbers(spark):
+    for text in ('"Infinity"', '"-Infinity"', "true", '"1e3"', "[1]", "1e999"):
+        assert parse_one(spark, with_field("price", text)).price is None, text
+    assert parse_one(spark, with_field("price", "1e3")).price == 1000.0
+    assert parse_one(spark, with_field("price", "7")).price == 7.0
+
+
+def test_other_values_of_text_fields_keep_their_json_text(spark):
+    assert parse_one(spark, with_field("user_id", "true")).user_id == "true"
+    assert parse_one(spark, with_field("user_id", '{"a":[1]}')).user_id == '{"a":[1]}'
+
+
 def test_case_of_names_matters(spark):
     row = parse_one(spark, "{" + BASE.replace('"user_id"', '"USER_ID"') + "}")
     assert row.user_id is None and row.session_id == "s"
@@ -59,9 +79,14 @@ def test_case_of_names_matters(spark):
 
 def test_unreadable_values_give_null_fields(spark):
     # Made-up junk payloads: truncated JSON, plain text, an array, empty and missing values.
-    for junk in ['{"user_id": "u", "sess', "healthcheck ok", "[{" + BASE + "}]", "", None]:
-        row = clean.parse_events(clean.raw_records(records(spark, [junk]))).first()
-        assert all(row[c] is None for c in ("user_id", "session_id", "event_type", "price"))
+    whole = "{" + BASE + "}"
+    junk = ['{"user_id": "u", "sess', "healthcheck ok", f"[{whole}]", "", None, whole + " and more", whole + whole,
+            f"{whole}, {whole}", whole + "]", whole + ",", whole.replace('"', "'"), whole.replace("1.5", "NaN"), "null", "7"]
+    rows = clean.parse_events(clean.raw_records(records(spark, junk))).collect()
+    assert len(rows) == len(junk)
+    assert all(row[c] is None for row in rows for c in EVENT_COLUMNS)
+    assert {r.reason for r in clean.rejected_messages(records(spark, junk)).collect()} == {"unreadable"}
+    assert parse_one(spark, f" {whole}\n").user_id == "u"
 
 
 def test_required_fields_and_reasons(spark):

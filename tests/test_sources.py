@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from cartlane.operators import reports, sessions
 from cartlane.plans import jobs, queries
 from cartlane.schemas import ABANDONED_CARTS, HOURLY_STATS_WAREHOUSE
 from cartlane.sources.ledger import Ledger
@@ -35,6 +36,9 @@ def test_gold_job_publishes_both_tables_and_summary(spark, small_tables, scratch
                                  ("cl", "cw", "hl", "hw")))
     carts, hourly, summary = jobs.run_gold(spark, silver, targets)
     assert summary.first().abandoned_sessions == carts.count()
+    same = lambda a, b: sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert same(carts, sessions.abandoned_carts(silver)) and same(hourly, reports.hourly_stats(silver))
+    assert same(summary, reports.run_summary(sessions.session_totals(silver)))
     warehouse_hourly = spark.read.parquet(os.path.join(scratch, "hw"))
     assert warehouse_hourly.schema["hour"].dataType == HOURLY_STATS_WAREHOUSE["hour"].dataType
     assert warehouse_hourly.count() == hourly.count()

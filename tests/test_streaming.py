@@ -16,6 +16,7 @@ from cartlane.sources.ledger import Ledger
 from cartlane.sources.tables import Target, read_input
 from cartlane.sources.topic import TopicSource, exact_glob
 from cartlane.streaming import abandonment, bronze, hourly_live, silver
+from cartlane.streaming.start import start_stream
 
 
 def split_topic(spark, tables_dir: str, folder: str, pieces: int = 4) -> TopicSource:
@@ -73,52 +74,75 @@ def test_live_hourly_equals_batch_hourly(spark, request, scratch, tables):
     assert live == [tuple(r) for r in batch.collect()]
 
 
-def test_live_hourly_replayed_batch_counts_once(spark, small_tables, scratch):
-    split_topic(spark, small_tables, os.path.join(scratch, "topic"), pieces=2)
-    root = os.path.join(scratch, "live")
-    live = hourly_live.LiveHourly(root)
-    pieces = [spark.read.parquet(os.path.join(scratch, "topic", f"part{i}")) for i in range(2)]
-    live.process(pieces[0], 0)
-    live.process(pieces[1], 1)
-    live.process(pieces[1], 1)
-    checkpoint = os.path.join(scratch, "ck")
-    hourly_live.start_hour_stage(spark, root, checkpoint, available_now=True).awaitTermination()
-    first = [tuple(r) for r in live.current(spark).collect()]
+def test_live_hourly_counts_replayed_batches_once(spark, small_tables, scratch):
+    split_topic(spark, small_tables, os.path.join(scratch, "topic"), pieces=3)
+    live = hourly_live.LiveHourly(os.path.join(scratch, "live"))
+    piece = lambda i: spark.read.parquet(os.path.join(scratch, "topic", f"part{i}"))
+    advanced = []
+
+    def advance(touched, version):
+        # Every batch of the hour stage fails once after it has written its version, and runs again.
+        live.advance(touched, version)
+        live.advance(touched, version)
+        advanced.append(version)
+
+    def hour_stage():
+        writer = live.session_hours(spark).writeStream.outputMode("update").foreachBatch(advance)
+        writer.option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start().awaitTermination()
+
+    live.process(piece(0), 0)
+    live.process(piece(0), 0)
+    hour_stage()
+    live.process(piece(1), 1)
+    live.process(piece(2), 2)
+    live.process(piece(1), 1)
+    hour_stage()
+    hour_stage()
+    assert advanced == [0, 1]
     batch = reports.hourly_stats(clean.clean_events(read_input(spark, small_tables, "cart_messages")))
-    assert first == [tuple(r) for r in batch.collect()]
-    hourly_live.start_hour_stage(spark, root, checkpoint, available_now=True).awaitTermination()
-    assert [tuple(r) for r in live.current(spark).collect()] == first
-
-
-def test_session_hour_state_emits_contribution_changes():
-    import decimal
-
-    import pandas as pd
-
-    class State:
-        def __init__(self):
-            self.value, self.exists = None, False
-
-        @property
-        def get(self):
-            return self.value
-
-        def update(self, value):
-            self.value, self.exists = value, True
-
-    state = State()
-    first = pd.DataFrame({"has_add": [True], "has_complete": [False],
-                          "value_change": [decimal.Decimal("12.50")]})
-    out = next(hourly_live.session_hour_update(("s", 10), iter([first]), state))
-    assert out.iloc[0][["d_total", "d_abandoned", "d_converted"]].tolist() == [1, 1, 0]
-    assert out.iloc[0]["d_lost"] == "12.50"
-    done = pd.DataFrame({"has_add": [False], "has_complete": [True],
-                         "value_change": [decimal.Decimal("1.00")]})
-    out = next(hourly_live.session_hour_update(("s", 10), iter([done]), state))
-    assert out.iloc[0][["d_total", "d_abandoned", "d_converted"]].tolist() == [0, -1, 1]
-    assert decimal.Decimal(out.iloc[0]["d_lost"]) == decimal.Decimal("-12.50")
-    untimed = next(hourly_live.session_hour_update(("s", None), iter([first]), State()))
-    assert untimed.iloc[0][["d_total", "d_abandoned", "d_converted"]].tolist() == [1, 0, 0]
+    assert [tuple(r) for r in live.current(spark).collect()] == [tuple(r) for r in batch.collect()]
+
+
+def test_live_hourly_follows_a_session_through_its_states(spark, scratch):
+    live = hourly_live.LiveHourly(os.path.join(scratch, "live"))
+    at = lambda day, minute: dt.datetime(2024, 3, day, 10, minute)
+    # One session, on two days at the same hour of day, batch by batch; the last copy replaces a dearer one.
+    steps = [
+        ([event("u", "s", "page_view", at(1, 0), 5, 1)], (1, 0, 0, 0.0)),
+        ([event("u", "s", "add_to_cart", at(2, 0), 7.255, 1, product_id="b")], (1, 1, 0, 12.26)),
+        ([event("u", "s", "add_to_cart", at(2, 0), 2, 1, product_id="a")], (1, 1, 0, 7.0)),
+        ([event("u", "s", "checkout_complete", at(1, 5), 1, 1)], (1, 0, 1, 0.0)),
+    ]
+    for n, (payloads, expected) in enumerate(steps):
+        live.process(records(spark, payloads), n)
+        hourly_live.start_hour_stage(spark, live.root, os.path.join(scratch, "ck"), available_now=True).awaitTermination()
+        row = live.current(spark).first()
+        assert (row.total_sessions, row.abandoned_sessions, row.converted_sessions, row.revenue_lost) == expected
+
+
+def streaming_plan(spark, frame, scratch, mode) -> str:
+    """The plan that a stream's last micro-batch ran with."""
+    writer = frame.writeStream.format("memory").queryName("planned").outputMode(mode).option(
+        "checkpointLocation", os.path.join(scratch, "plan"))
+    query = start_stream(spark, writer, available_now=True)
+    query.awaitTermination()
+    return query._jsq.explainInternal(False)
+
+
+def test_live_hourly_needs_no_python_workers(spark, small_tables, scratch):
+    live = hourly_live.LiveHourly(os.path.join(scratch, "live"))
+    live.process(read_input(spark, small_tables, "cart_messages"), 0)
+    plan = streaming_plan(spark, live.session_hours(spark), scratch, "update")
+    assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_sessions_are_merged_before_they_meet(spark, small_tables, scratch):
+    source = TopicSource(os.path.join(small_tables, "cart_messages.parquet"))
+    plan = streaming_plan(spark, abandonment.closed_sessions(source.read_stream(spark)), scratch, "append")
+    # From the scan up: the windows are merged within each task before the shuffle by session.
+    after_dedup = plan[:plan.index("DeduplicateWithinWatermark")]
+    shuffle = after_dedup.rindex("Exchange hashpartitioning(session_id")
+    assert "MergingSessions" in after_dedup[shuffle:]
 
 
 def _write_piece(spark, folder, name, payloads):
