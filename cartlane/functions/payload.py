@@ -10,9 +10,8 @@ from cartlane.schemas import PAYLOAD_FIELDS
 # Only standard JSON counts: no single quotes and no bare NaN.
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Numbers and times keep their JSON type until it has been checked.
-_UNCHECKED = {"price", "quantity", "timestamp"}
-_FIELDS = ", ".join(f"`{name}`: {'variant' if name in _UNCHECKED else 'string'}" for name in PAYLOAD_FIELDS)
+# A price or quantity of another JSON type is NULL; a time is text until it has been checked.
+_FIELDS = ", ".join(f"`{name}`: {({'price': 'double', 'quantity': 'int'}).get(name, 'string')}" for name in PAYLOAD_FIELDS)
 
 # A date and a time of day, with optional seconds, fraction and zone.
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
@@ -45,7 +44,7 @@ def _objects(raw: Column, fields: str) -> Column:
 
 
 def payload_structs(raw: Column) -> Column:
-    """An array of one struct with the payload's fields, numbers and times not yet checked."""
+    """An array of one struct with the payload's fields; price and timestamp are not yet finished."""
     return _objects(raw, _FIELDS)
 
 
@@ -54,27 +53,27 @@ def is_json_object(raw: Column) -> Column:
     return F.get(_objects(raw, "_any: string"), F.lit(0)).isNotNull()
 
 
-def json_price(value: Column) -> Column:
-    """A JSON number, or the string "NaN", as a double."""
-    kind = F.schema_of_variant(value)
-    number = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double"))
-    nan = (kind == "STRING") & (F.try_variant_get(value, "$", "string") == "NaN")
-    return F.when(nan, F.lit(float("nan"))).when(F.abs(number) < F.lit(float("inf")), number)
+def _field(raw: Column, name: str) -> Column:
+    """One field of a JSON object with its JSON type, for the few records that need a second look."""
+    return F.get(_objects(raw, f"`{name}`: variant"), F.lit(0))[name]
 
 
-def json_quantity(value: Column) -> Column:
-    """A JSON integer within 32 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+def full_price(price: Column, raw: Column) -> Column:
+    """The parsed price; the string "NaN", which standard JSON has no number for, counts too."""
+    nan = price.isNull() & raw.contains('"NaN"')
+    text = F.try_variant_get(_field(raw, "price"), "$", "string")
+    return F.when(nan, F.when(text == "NaN", F.lit(float("nan")))).when(F.abs(price) < F.lit(float("inf")), price)
 
 
-def json_time(value: Column) -> Column:
+def event_time(text: Column, raw: Column) -> Column:
     """ISO-8601 text, in UTC where it names no zone, or a JSON number of epoch seconds."""
-    kind = F.schema_of_variant(value)
-    text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
-    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
-    seconds = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "decimal(18,6)"))
-    return F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp")).otherwise(
-        F.timestamp_micros((seconds * F.lit(1_000_000)).cast("bigint")))
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    iso = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    number = _field(raw, "timestamp")
+    seconds = F.when(F.schema_of_variant(number) != "STRING", F.try_variant_get(number, "$", "decimal(18,6)"))
+    # Digits may come from a number or from a string, which is no time.
+    epoch = F.when(text.rlike("^-?[0-9]"), F.timestamp_micros((seconds * F.lit(1_000_000)).cast("bigint")))
+    return F.when(text.rlike(_ISO_TIME), iso).otherwise(epoch)
 
 
 def encode_payload(*, timestamp: Column, **fields: Column) -> Column:

@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from cartlane.functions.payload import (
     as_text,
+    event_time,
+    full_price,
     is_json_object,
-    json_price,
-    json_quantity,
-    json_time,
     payload_structs,
 )
 from cartlane.schemas import (
@@ -59,8 +58,8 @@ def parse_events(raw: DataFrame, raw_column: str = "raw_event") -> DataFrame:
     into every pushed-down predicate and parse each record several times.
     """
     parsed = raw.select(*raw.columns, F.inline(payload_structs(F.col(raw_column))))
-    checked = {"price": json_price(F.col("price")), "quantity": json_quantity(F.col("quantity")),
-               "event_timestamp": json_time(F.col("timestamp"))}
+    text = F.col(raw_column)
+    checked = {"price": full_price(F.col("price"), text), "event_timestamp": event_time(F.col("timestamp"), text)}
     return parsed.select(*raw.columns, *[checked.get(c, F.col(c)).alias(c) for c in EVENT_COLUMNS])
 
 
