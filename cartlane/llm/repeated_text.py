@@ -43,7 +43,7 @@ _BYTES = np.random.default_rng(11).integers(1, 2 ** 63, 256, np.uint64)
 class RepeatSettings:
     length: int = 400          # bytes of the shortest repeat that is removed
     anchor: int = 200
-    index_bytes: int = 1 << 20  # text of one index, about
+    index_bytes: int = 1 << 18  # text of one index, about; building it takes some 100 times that
     most_stretches: int = 500   # of one anchor that an index takes
 
 
@@ -109,7 +109,8 @@ def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Suffix array by prefix doubling, and the ranks after each doubling (of 1, 2, 4, ... symbols)."""
     n = len(symbols)
     rank = symbols.astype(np.int64) + 1
-    ranks, width = [rank], 1
+    # Kept as 32-bit numbers, since all of them stay in memory.
+    ranks, width = [rank.astype(np.int32)], 1
     while True:
         after = np.zeros(n, np.int64)
         after[:max(0, n - width)] = rank[width:]
@@ -118,7 +119,7 @@ def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         new = np.empty(n, np.int64)
         new[order] = np.cumsum(np.concatenate([[1], key[order][1:] != key[order][:-1]]))
         rank, width = new, 2 * width
-        ranks.append(rank)
+        ranks.append(rank.astype(np.int32))
         if n == 0 or rank[order[-1]] == n:
             return order, ranks
 

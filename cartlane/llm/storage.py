@@ -6,14 +6,20 @@ also cuts the lineage: a lost executor costs the tasks it ran, not the whole pla
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlane.sources.workspace import Workspace
 
 
-# Number of a row, for tables whose doc_id may be NULL or occur more than once.
+# Number of a row, for tables whose doc_id may be NULL or occur more than once. The mark tells it
+# from a column of the same name that came with the table.
 ROW = "_row"
+MARK = {"numbers": "rows"}
+
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -26,6 +32,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def numbered(docs: DataFrame) -> DataFrame:
     """`docs` with a number per row that every later read gives again; numbered rows keep theirs."""
-    if ROW in docs.columns:
+    if is_numbered(docs):
         return docs
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id().alias(ROW, metadata=MARK)), "numbered")
+
+
+def is_numbered(docs: DataFrame) -> bool:
+    return ROW in docs.columns and docs.schema[ROW].metadata == MARK
+
+
+def with_any_columns(step: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """Apply a step that keeps documents' columns to a table with further columns of any name.
+
+    The further columns travel as one, so none can clash with a name that the step uses itself.
+    """
+    known = [c for c in docs.columns if c in DOCUMENT or (c == ROW and is_numbered(docs))]
+    further = [c for c in docs.columns if c not in known]
+    if not further:
+        return step(docs)
+    done = step(docs.select(*known, F.struct(*[F.col(f"`{c}`") for c in further]).alias("further")))
+    return done.select(*[F.col("further")[c].alias(c) if c in further else F.col(c)
+                         for c in [*docs.columns, *(c for c in done.columns if c == ROW and c not in docs.columns)]
+                         if c in further or c in done.columns])

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cartlane.llm import jaccard_join
 from cartlane.llm.storage import stored
@@ -18,7 +20,7 @@ def invented_text(rng: random.Random, words: int = 120) -> str:
 
 
 def documents(spark, rows):
-    return spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in rows], SCHEMA)
+    return spark.createDataFrame([(i, text, "en", "a", len(text or "")) for i, text in rows], SCHEMA)
 
 
 def test_one_copy_of_a_repeated_row_stays(spark):
@@ -49,3 +51,29 @@ def test_the_mix_repeats_each_row_by_itself(spark):
     # One source alone is taken whole, every row once.
     mixed = corpus_pipeline.mix_to_weights(spark, documents(spark, rows), "")
     assert Counter((r.doc_id, r.text) for r in mixed.collect()) == Counter(rows)
+
+
+def test_all_stages_with_clashing_columns(spark):
+    rng = random.Random(4)
+    passage = invented_text(rng, 55)
+    texts = [invented_text(rng) for _ in range(12)]
+    texts += [f"{invented_text(rng)} {passage} {invented_text(rng)}" for _ in range(3)] + [texts[0], "poor", None, ""]
+    extra = ["_id", "_kept", "kept", "n_removed", "copies", "_taken", "_row", "further", "key", "a.b"]
+    docs = documents(spark, list(enumerate(texts)))
+    for name in extra:
+        docs = docs.withColumn(name, F.lit(1))
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stored(stage(spark, docs, ""), "stage")
+        assert set(columns) <= set(docs.columns), name
+        if name == "repeated text":
+            left = [r.text for r in docs.collect()]
+            assert len(left) == 15 and not any(passage in text for text in left)
+            assert all(any(text in whole for whole in left) for text in texts[1:12])
+    pieces = corpus_pipeline.STAGES[4][1](spark, docs, "").collect()
+    assert sum(p.length for p in pieces) == sum({p.doc_id: p.doc_tokens for p in pieces}.values())
+
+
+def test_the_whole_pipeline_on_an_empty_table(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
