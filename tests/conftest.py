@@ -26,7 +26,6 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
         session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     yield session
     session.stop()
