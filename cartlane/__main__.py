@@ -23,9 +23,10 @@ from pyspark.sql import SparkSession
 from cartlane.plans import jobs
 from cartlane.schemas import BRONZE
 from cartlane.sources.ledger import Ledger
+from cartlane.sources.merged_table import MergedTable
 from cartlane.sources.tables import Target
 from cartlane.sources.topic import TopicSource
-from cartlane.streaming.bronze import start_bronze
+from cartlane.streaming.bronze import start_bronze, start_merged_bronze
 
 
 def _add_table(parser, name: str, about: str, required: bool = True, location=None) -> None:
@@ -50,11 +51,14 @@ def _args(argv=None) -> argparse.Namespace:
     bronze.add_argument("--files", help="folder or file of Parquet broker records")
     _add_table(bronze, "table", "bronze table")
     bronze.add_argument("--checkpoint", required=True, help="checkpoint location")
+    bronze.add_argument("--merge-every", type=int, metavar="BATCHES",
+                        help="keep --table as a merged table and merge its small files this often")
     bronze.add_argument("--once", action="store_true", help="land what is available and stop")
 
     silver = stages.add_parser("silver", help="rebuild the clean table")
     source = silver.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", help="Parquet broker records")
+    source.add_argument("--merged-bronze", help="bronze table landed with --merge-every")
     _add_table(silver, "bronze", "bronze table", location=source)
     _add_table(silver, "table", "clean table")
 
@@ -80,12 +84,17 @@ def main(argv=None) -> None:
     if args.stage == "bronze":
         source = (TopicSource(args.kafka, format="kafka", topic=args.topic) if args.kafka
                   else TopicSource(args.files))
-        start_bronze(spark, source, _table(args, "table"), args.checkpoint,
-                     available_now=args.once).awaitTermination()
+        if args.merge_every:
+            landing = start_merged_bronze(spark, source, MergedTable(args.table), args.checkpoint,
+                                          available_now=args.once, merge_every=args.merge_every)
+        else:
+            landing = start_bronze(spark, source, _table(args, "table"), args.checkpoint, available_now=args.once)
+        landing.awaitTermination()
     elif args.stage == "silver":
         target = _table(args, "table")
-        if args.bronze:
-            bronze = _table(args, "bronze").read(spark, BRONZE)
+        if args.bronze or args.merged_bronze:
+            bronze = (MergedTable(args.merged_bronze).read(spark) if args.merged_bronze
+                      else _table(args, "bronze").read(spark, BRONZE))
             _, counts = jobs.refresh_silver_from_bronze(spark, bronze, target)
         else:
             _, counts = jobs.refresh_silver(spark, spark.read.parquet(args.files), target)

@@ -85,3 +85,20 @@ def create_once(spark: SparkSession, path: str, text: str) -> bool:
             raise
         fs.delete(source, False)
         return False
+
+
+def files_below(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Sizes of the data files in each folder directly below `path`, by folder name."""
+    fs, target = _hadoop(spark, path)
+    found = {}
+    for folder in fs.listStatus(target) if fs.exists(target) else []:
+        if folder.isDirectory():
+            sizes = [s.getLen() for s in fs.listStatus(folder.getPath()) if not s.getPath().getName().startswith(("_", "."))]
+            found[folder.getPath().getName()] = sizes
+    return found
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has made itself."""
+    fs, target = _hadoop(spark, path)
+    fs.delete(target, True)
