@@ -103,8 +103,7 @@ def nearest_by_product(vectors: DataFrame, queries: Column, k: int = 5,
                                               "vector binary"), "cells")
     # One row per pivot.
     summary = {r["cell"]: r for r in placed.groupBy("cell").agg(
-        F.count(F.lit(1)).alias("n"), F.max("distance").alias("radius"), F.sum(F.col("asks").cast("long")).alias("q")
-    ).collect()}
+        F.count(F.lit(1)).alias("n"), F.max("distance").alias("radius")).collect()}
     cells = sorted(summary)
     if not cells:
         return placed.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id",
@@ -140,15 +139,18 @@ def nearest_by_product(vectors: DataFrame, queries: Column, k: int = 5,
                 if go.any():
                     yield pa.RecordBatch.from_pandas(
                         asking[go].assign(cell=np.int32(cell), block=np.int32(part), least=least[go])
-                        [["vec_id", "twin", "vector", "least", "cell", "block", "part"]], preserve_index=False)
-    parts = -(-sum(r["q"] for r in summary.values()) // settings.query_rows)
+                        [["vec_id", "twin", "vector", "least", "cell", "block"]], preserve_index=False)
     asking = placed.where("asks").join(
         reached, (F.col("vec_id") == F.col("_q")) & (F.col("twin") == F.col("_t")), "left").drop("_q", "_t")
-    asking = asking.withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(max(1, parts))).cast("int"))
-    sent = asking.select("vec_id", "twin", "vector", "least", "cell", "block", "part").mapInArrow(
-        send, "vec_id long, twin long, vector binary, least double, cell int, block int, part int")
-    offered = placed.select("vec_id", "vector", "cell", "block",
-                            F.explode(F.sequence(F.lit(0), F.lit(max(0, parts - 1)))).alias("part"))
+    sent = asking.select("vec_id", "twin", "vector", "least", "cell", "block").mapInArrow(
+        send, "vec_id long, twin long, vector binary, least double, cell int, block int")
+    # A block is copied once for every `query_rows` queries sent to it, and not at all if none are.
+    parts = stored(sent.groupBy("cell", "block").agg(
+        F.ceil(F.count(F.lit(1)) / settings.query_rows).cast("int").alias("parts")), "parts")
+    sent = sent.join(parts, ["cell", "block"]).withColumn(
+        "part", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.col("parts")).cast("int")).drop("parts")
+    offered = placed.join(parts, ["cell", "block"]).select(
+        "vec_id", "vector", "cell", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
 
     def across(asked: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
         return best_matches(asked, data, k) if len(asked) and len(data) else none
