@@ -11,14 +11,17 @@ nearest to the present centre, then take mean and covariance of those. Each step
 grouped aggregation, so a source holding most of the corpus is combined map-side and
 never gathered. Everything is built-in column expressions.
 
+A group's estimate is blended with the one over all documents, as if `shared_rows` of those
+had joined the group: that decides in a group of few documents and fades as the group grows.
+
 Defined cases: NULL or blank text has no words and fails the fixed limits; NULL lang and
-source form groups of their own; groups under `min_group` rows are judged by the estimate
-over all documents; repeated rows are judged alike; extra columns are ignored; an empty
+source form groups of their own; repeated rows are judged alike; extra columns are ignored; an empty
 table gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +41,7 @@ class OutlierRule:
     core_share: float = 0.75     # rows each concentration step keeps
     steps: int = 3
     max_distance2: float = 60.0  # squared Mahalanobis distance a kept document may have
-    min_group: int = 100
+    shared_rows: int = 100       # weight of all documents in each group's estimate
 
 
 # Transformed statistics and the smallest standard deviation each is taken to have: most
@@ -113,6 +116,17 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _with_factor(rows: DataFrame, covariance: Callable[[int, int], Column]) -> DataFrame:
+    """Add the lower Cholesky factor l of the matrix with the entries covariance(i, j), i >= j."""
+    for j, floor in enumerate(FEATURES.values()):
+        inner = lambda i, j=j: sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
+        least = F.lit(floor * floor * 0.01)
+        rows = rows.withColumn(f"l{j}{j}", F.sqrt(F.greatest(covariance(j, j) - inner(j), least)))
+        below = {f"l{i}{j}": (covariance(i, j) - inner(i)) / F.col(f"l{j}{j}") for i in range(j + 1, len(_NAMES))}
+        rows = rows.withColumns(below) if below else rows
+    return rows
+
+
 def _moments(rows: DataFrame, *by: str) -> DataFrame:
     """Mean and lower Cholesky factor of the covariance of the given rows, by group."""
     p = len(_NAMES)
@@ -122,14 +136,11 @@ def _moments(rows: DataFrame, *by: str) -> DataFrame:
         *[F.avg(F.col(_NAMES[i]) * F.col(_NAMES[j])).alias(f"s{i}{j}") for i, j in _PAIRS],
     )
     floor = [v * v for v in FEATURES.values()]
-    for j in range(p):
-        inner = lambda i, j=j: sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
-        cov = lambda i, j=j: F.col(f"s{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")
-        diagonal = F.greatest(cov(j), F.lit(0.0)) + floor[j] - inner(j)
-        sums = sums.withColumn(f"l{j}{j}", F.sqrt(F.greatest(diagonal, F.lit(floor[j] * 0.01))))
-        if j + 1 < p:
-            sums = sums.withColumns(
-                {f"l{i}{j}": (cov(i) - inner(i)) / F.col(f"l{j}{j}") for i in range(j + 1, p)})
+
+    def covariance(i: int, j: int) -> Column:
+        value = F.col(f"s{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")
+        return F.greatest(value, F.lit(0.0)) + floor[i] if i == j else value
+    sums = _with_factor(sums, covariance)
     return sums.select(*by, "n", *[f"m{i}" for i in range(p)], *[f"l{i}{j}" for i, j in _PAIRS])
 
 
@@ -153,12 +164,31 @@ def _beside(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(named, _same_group(rows, named), "left").drop("_o", "_l", "_s")
 
 
+def _blended(estimates: DataFrame, rule: OutlierRule) -> DataFrame:
+    """Each group's centre and covariance after `shared_rows` of all documents have joined it."""
+    whole = estimates.where("overall").first()
+    groups = estimates.where("NOT overall")
+    if whole is None:
+        return groups
+    own = F.col("n") / (F.col("n") + rule.shared_rows * rule.core_share)
+    apart = lambda i: F.col(f"m{i}") - whole[f"m{i}"]
+
+    def covariance(i: int, j: int) -> Column:
+        group = sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j + 1)), F.lit(0.0)) * F.col("spread")
+        everyone = sum(whole[f"l{i}{k}"] * whole[f"l{j}{k}"] for k in range(j + 1)) * whole["spread"]
+        return own * group + (1 - own) * everyone + own * (1 - own) * apart(i) * apart(j)
+    places = range(len(_NAMES))
+    mixed = groups.select(
+        "overall", "lang", "source", *[(whole[f"m{i}"] + own * apart(i)).alias(f"m{i}") for i in places],
+        *[covariance(i, j).alias(f"c{i}{j}") for i, j in _PAIRS])
+    return _with_factor(mixed, lambda i, j: F.col(f"c{i}{j}")).drop(*[f"c{i}{j}" for i, j in _PAIRS])
+
+
 def robust_estimates(stats: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFrame:
-    """Minimum covariance determinant estimates, one row per (lang, source) and one overall.
+    """Minimum covariance determinant estimate of every (lang, source), blended with the overall one.
 
-    `stats` has lang, source and the feature columns. The row with `overall` set covers
-    all documents. The column `spread` holds the factor that brings the core's distances
-    to the size a normal cloud would have.
+    `stats` has lang, source and the feature columns. Each core's covariance is widened by the
+    factor that brings the core's distances to the size a normal cloud would have.
     """
     by = ("overall", "lang", "source")
     scopes = F.array(
@@ -179,7 +209,8 @@ def robust_estimates(stats: DataFrame, rule: OutlierRule = OutlierRule()) -> Dat
         if step < rule.steps:
             core = _beside(rows, bounded).where(_distance2() <= F.col("cut"))
             estimates = stored(_moments(core, *by), "estimates")
-    return bounded.withColumn("spread", F.greatest(F.col("cut") / _CHI2_75, F.lit(1.0))).drop("cut")
+    spread = F.greatest(F.col("cut") / _CHI2_75, F.lit(1.0))
+    return stored(_blended(bounded.withColumn("spread", spread).drop("cut"), rule), "blended")
 
 
 def judge_quality(docs: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFrame:
@@ -193,18 +224,8 @@ def judge_quality(docs: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFra
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stats = stored(stats.withColumn("base_failed", failed).withColumns(_features()), "statistics")
     estimates = robust_estimates(stats.where(~F.col("base_failed")), rule)
-    # Documents of small groups, and those whose group failed as a whole, use the overall estimate.
-    own = estimates.where(~F.col("overall") & (F.col("n") >= rule.min_group * rule.core_share))
-    groups = own.select("lang", "source", F.lit(False).alias("_own"))
-    named = groups.withColumnsRenamed({"lang": "_l", "source": "_s"})
-    scoped = stats.join(named, stats.lang.eqNullSafe(named["_l"]) & stats.source.eqNullSafe(named["_s"]),
-                        "left").drop("_l", "_s")
-    overall = F.coalesce("_own", F.lit(True))
-    scoped = scoped.select(
-        "*", overall.alias("overall")).withColumns(
-        {c: F.when(~F.col("overall"), F.col(c)) for c in ("lang", "source")})
-    judged = _beside(scoped, estimates.drop("n")).withColumn(
-        "distance2", F.when(~F.col("base_failed"), _distance2() / F.col("spread")))
+    judged = _beside(stats.withColumn("overall", F.lit(False)), estimates).withColumn(
+        "distance2", F.when(~F.col("base_failed"), _distance2()))
     kept = ~F.col("base_failed") & (F.coalesce("distance2", F.lit(0.0)) <= rule.max_distance2)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", kept.alias("kept"), "distance2")

@@ -133,6 +133,39 @@ def test_outliers_are_rejected_and_their_like_kept(spark):
     assert {r.doc_id for r in got.where("NOT kept").collect()} == set(range(5))
 
 
+def robust_cloud(rows: np.ndarray, rule: quality_rules.OutlierRule) -> tuple[np.ndarray, np.ndarray, int]:
+    """Centre, widened covariance and size of the densest part of `rows`, step by step."""
+    floor = np.diag(np.square(list(quality_rules.FEATURES.values())))
+    at = lambda values, share: np.sort(values, axis=0)[max(1, int(np.ceil(share * len(values)))) - 1]
+    distance2 = lambda m, c: np.einsum("ri,ij,rj->r", rows - m, np.linalg.inv(c), rows - m)
+    centre, covariance = at(rows, 0.5), floor
+    for _ in range(rule.steps):
+        apart = distance2(centre, covariance)
+        core = rows[apart <= at(apart, rule.core_share) * (1 + 1e-9)]
+        centre, covariance, n = core.mean(0), np.cov(core.T, bias=True) + floor, len(core)
+    spread = max(at(distance2(centre, covariance), rule.core_share) / 6.626, 1)
+    return centre, covariance * spread, n
+
+
+def test_each_group_has_its_own_blended_estimate(spark):
+    rng, rule, names = np.random.default_rng(5), quality_rules.OutlierRule(), list(quality_rules.FEATURES)
+    groups = {("en", "a"): 150, ("en", None): 40, (None, "b"): 3, ("de", "b"): 1}
+    rows = {g: rng.normal(i, 0.2 + 0.1 * i, (n, 5)) for i, (g, n) in enumerate(groups.items())}
+    stats = spark.createDataFrame([(*g, *map(float, z)) for g, own in rows.items() for z in own],
+                                  "lang string, source string, " + ", ".join(f"{z} double" for z in names))
+    got = {(r.lang, r.source): r for r in quality_rules.robust_estimates(stats, rule).collect()}
+    assert set(got) == set(groups)
+    all_centre, all_covariance, _ = robust_cloud(np.concatenate(list(rows.values())), rule)
+    for group, own in rows.items():
+        centre, covariance, n = robust_cloud(own, rule) if len(own) > 1 else (
+            own[0], np.diag(np.square(list(quality_rules.FEATURES.values()))), 1)
+        w = n / (n + rule.shared_rows * rule.core_share)
+        mixed = w * covariance + (1 - w) * all_covariance + w * (1 - w) * np.outer(centre - all_centre, centre - all_centre)
+        factor = np.array([[got[group][f"l{i}{j}"] if j <= i else 0 for j in range(5)] for i in range(5)])
+        assert np.allclose([got[group][f"m{i}"] for i in range(5)], w * centre + (1 - w) * all_centre)
+        assert np.allclose(factor @ factor.T, mixed)
+
+
 def test_mix_comes_near_its_targets(spark, empty):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randint(1, 200), "abcd"[i % 4] if i % 10 else None) for i in range(800)]
