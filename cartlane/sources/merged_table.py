@@ -27,10 +27,19 @@ log = logging.getLogger("cartlane")
 
 TARGET_BYTES = 128 * 1024 * 1024
 
+# Merged files can take this much less room than the small files they come from. Planning for it
+# leaves files a little larger than asked for, and saves writing them again.
+_LEAST_SIZE = 0.85
+
 # Neighbouring offsets that stay together when a date is split over several files.
 _RUN_OF_OFFSETS = 4096
 
 
+def _files_for(size: int, target_bytes: int) -> int:
+    """Files that small files of `size` bytes together still fill after they have shrunk."""
+    return max(1, int(size * _LEAST_SIZE) // target_bytes)
+
+
 @dataclass(frozen=True)
 class Part:
     """The files that one write left for one ingestion date."""
@@ -144,7 +153,7 @@ class MergedTable:
             if not (part.merged and part.files * target_bytes <= part.size):
                 small.setdefault(part.day, []).append(part)
         for day, parts in list(small.items()):
-            if sum(p.files for p in parts) == 1 and parts[0].size < 2 * target_bytes:
+            if sum(p.files for p in parts) == 1 == _files_for(parts[0].size, target_bytes):
                 del small[day]
         replaced = [part for parts in small.values() for part in parts]
         after = before
@@ -161,8 +170,8 @@ class MergedTable:
     def _fill_files(self, spark: SparkSession, parts: list[Part], target_bytes: int) -> list[Part]:
         """Write the rows of `parts` again, each date in as many files as it fills.
 
-        Large files compress better than the small ones they come from. A date that fills fewer
-        files than planned is therefore written once more with the size now known.
+        Large files compress better than the small ones they come from. A date that shrinks by more
+        than planned for is written once more with the size now known.
         """
         done: list[Part] = []
         while parts:
@@ -170,7 +179,7 @@ class MergedTable:
             for part in parts:
                 size[part.day] = size.get(part.day, 0) + part.size
             written = self._write(spark, self._dealt(spark, parts, {
-                day: max(1, n // target_bytes) for day, n in size.items()}), merged=True)
+                day: _files_for(n, target_bytes) for day, n in size.items()}), merged=True)
             parts = [part for part in written if part.files > max(1, part.size // target_bytes)]
             done += [part for part in written if part not in parts]
             self._own(parts)

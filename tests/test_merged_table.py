@@ -67,6 +67,24 @@ def test_file_count_follows_the_bytes_not_the_batches(spark, scratch):
     assert len(counts) == 1
 
 
+def test_a_merge_writes_the_rows_once_though_they_shrink(spark, scratch, monkeypatch):
+    table = MergedTable(scratch)
+    for i in range(24):
+        table.land(batch(spark, i * 4_096, 4_096), "stream", i)
+    size = sum(p.size for p in table.state(spark).parts)
+    write, written = table._write, []
+
+    def noted(*args, **options):
+        written.append(write(*args, **options))
+        return written[-1]
+
+    monkeypatch.setattr(table, "_write", noted)
+    # Unmerged, the files hold just enough for four of these; merged, they no longer do.
+    table.merge(spark, size // 4)
+    assert len(written) == 1 and sum(p.size for p in written[0]) < size // 4 * 4
+    assert table.read(spark).select("offset").distinct().count() == 24 * 4_096
+
+
 def test_a_reader_from_before_the_merge_finishes(spark, scratch):
     table = landed(spark, scratch, 3, 30)
     reader = table.read(spark)
