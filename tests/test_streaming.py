@@ -184,3 +184,18 @@ def test_stream_dispatch_sends_each_cart_once(spark, small_tables, scratch):
     assert sent.groupBy("session_id", "user_id").count().filter("count > 1").count() == 0
     already = history.select("session_id", "user_id")
     assert sent.join(already, ["session_id", "user_id"], "left_semi").count() == 0
+
+
+def test_stream_dispatch_keeps_only_what_messages_need(spark, small_tables, scratch, monkeypatch):
+    send, batches = abandonment.dispatch_closed, []
+
+    def noted(batch, *args):
+        batches.append(batch.columns)
+        send(batch, *args)
+
+    monkeypatch.setattr(abandonment, "dispatch_closed", noted)
+    abandonment.start_stream_dispatch(
+        spark, TopicSource(f"{small_tables}/cart_messages.parquet"), Ledger(f"{scratch}/ledger"), f"{scratch}/ck",
+        available_now=True).awaitTermination()
+    assert batches
+    assert all(columns == ["session_id", "user_id", "session_end", "cart_value"] for columns in batches)
