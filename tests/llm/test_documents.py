@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 from zlib import crc32
 
@@ -21,6 +22,7 @@ from cartlane.llm import (
     repeated_text,
     source_mix,
 )
+from cartlane.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, place string"
 
@@ -96,6 +98,34 @@ def test_repeats_match_every_window(docs, texts, most_stretches):
         assert got[i].n_spans == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
+def test_only_stretches_with_a_recurring_anchor_are_written(spark):
+    rng = random.Random(8)
+    # Made-up texts of random letters, the last two sharing their middle.
+    texts = ["".join(rng.choices("abcdefgh ", k=3000)) for _ in range(40)]
+    texts[-1] = texts[-1][:999] + "1" + texts[-2][1000:2000] + "2" + texts[-1][2001:]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    settings = repeated_text.RepeatSettings()
+    found = {r.key for r in repeated_text._find_stretches(docs, settings).collect()}
+    assert {38, 39} <= found and len(found) < 5
+    spans = repeated_text.repeated_spans(docs, settings).collect()
+    assert {(r.key, p) for r in spans for p in range(r.first, r.last + 1)} == {
+        (key, p) for key in (38, 39) for p in range(1000, 1601)}
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f.getPath() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disk.getAllFiles())
+                     if f.getName().startswith("shuffle_")}
+    before = files()
+    table = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "groups")
+    for _ in range(50):  # files are removed in the background
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before
+    assert table.count() == 7
+
+
 def test_repeats_of_an_empty_table(empty):
     assert repeated_text.without_repeats(empty).columns == empty.columns
     assert repeated_text.without_repeats(empty).count() == 0
