@@ -10,6 +10,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -299,6 +300,27 @@ def test_language_model_knows_every_word_and_its_neighbours(spark, slots):
     assert swapped > once + 2
 
 
+def test_each_word_in_a_shared_slot_gets_one_number():
+    rng = np.random.default_rng(8)
+    tables = [np.column_stack([rng.integers(0, 5, n), rng.integers(0, 9, n), 4 * rng.integers(0, 9, n)]).astype(np.uint64)
+              for n in (30, 50)]
+    group = pd.DataFrame({"bucket": 0, "batch": [7, 9], "packed": [t.tobytes() for t in tables]})
+    told = language_model.tell_apart(group, 4)
+    whole = np.concatenate(tables)
+    assert told["batch"].tolist() == [7, 9]
+    assert [len(v) // 8 for v in told["logs"]] == [30, 50]
+    assert np.array_equal(np.frombuffer(b"".join(told["logs"])), language_model.log_shares(whole[:, 1], whole[:, 2], 4))
+
+
+def test_scores_do_not_depend_on_the_number_of_buckets(spark):
+    rng = random.Random(9)
+    rows = [(n, " ".join(f"w{rng.randrange(400)}" for _ in range(n % 50))) for n in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    one, many = (language_model.score_documents(docs, language_model.NetworkSettings(slots=64, bucket=size))
+                 .toPandas().sort_values("doc_id") for size in (1_000_000, 200))
+    assert np.allclose(one["log_likelihood"], many["log_likelihood"])
+
+
 def test_shares_within_a_slot_add_up():
     rng = np.random.default_rng(6)
     words, before = rng.integers(0, 12, (2, 500)).astype(np.uint64) * np.uint64(4) + np.uint64(2)
