@@ -11,6 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from cartlane.llm import (
     repeated_text,
     source_mix,
 )
+from cartlane.llm.batches import WordHashes
 from cartlane.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, place string"
@@ -321,6 +323,43 @@ def test_scores_do_not_depend_on_the_number_of_buckets(spark):
     assert np.allclose(one["log_likelihood"], many["log_likelihood"])
 
 
+def test_texts_are_read_only_to_count_and_to_encode_their_words(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    docs = spark.createDataFrame([(n, f"a b{n}") for n in range(50)], "doc_id long, text string")
+    assert len(language_model.score_documents(docs.mapInArrow(watched, docs.schema)).collect()) == 50
+    assert read.value == 2 * 50
+
+
+def test_words_of_a_batch_are_those_of_its_texts():
+    found = [" A  b\x0b\x0ca ", None, "", "\t\n", "\u00c9a\u00a0B\x1cc \u00e9 a", "b"]
+    whole = pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["text"])
+    for batch, values in ((whole, found), (whole.slice(2, 3), found[2:5]), (whole.slice(1, 3), found[1:4])):
+        words = [(text or "").encode().lower().split() for text in values]
+        hashes, place, sizes = language_model.split_words(batch)
+        assert sizes.tolist() == [len(w) for w in words]
+        assert hashes[place].tolist() == WordHashes().of(sum(words, [])).tolist()
+        assert len(hashes) == len(set(hashes.tolist())) == len(set(sum(words, [])))
+
+
+def test_tree_gives_every_slot_its_own_turns():
+    rng = np.random.default_rng(4)
+    for counts in (rng.zipf(1.5, 3000).clip(0, 10 ** 6), np.array([0, 5, 0, 3]), np.array([0, 0]), 2 ** np.arange(20)):
+        tree = language_model.Tree(counts)
+        slots = np.flatnonzero(np.append(1, counts[1:]))
+        ways = {tuple((tree.nodes[k, slot], tree.sides[k, slot]) for k in range(tree.length[slot])) for slot in slots}
+        assert len(ways) == len(slots) == len(tree.prior) + 1
+        # The turns that are learnt together are the first ones of every way.
+        near = language_model._CROWN + language_model._BRANCH
+        crown, branch = tree.subtree_sides()
+        turns = np.count_nonzero(crown, 1) + np.count_nonzero(branch, 1)
+        assert np.array_equal(turns[slots], np.minimum(tree.length[slots], near))
+
+
 def test_shares_within_a_slot_add_up():
     rng = np.random.default_rng(6)
     words, before = rng.integers(0, 12, (2, 500)).astype(np.uint64) * np.uint64(4) + np.uint64(2)
